@@ -1,15 +1,18 @@
-"""Reference SQL for jobs whose result SQL can state, used to test the jobs against DuckDB.
+"""Reference SQL for the jobs whose result SQL can state exactly, used to test the jobs against DuckDB.
 
-Each ``plans/sql/<job>.sql`` file is DuckDB SQL over the input tables,
-registered as views under their table names, and computes what the job of the
-same name returns.
+The constants live beside the plans they check (``plans/*_sql.py``); a
+constant ``NAME_SQL`` is the reference for the job ``name``. Each is DuckDB SQL
+over the input tables registered as views under their table names.
 """
 from __future__ import annotations
 
-from importlib import resources
+from modaflow.plans import market_sql, products_sql, sales_sql, shop_sql
 
 
 def all_sql() -> dict[str, str]:
-    folder = resources.files("modaflow.plans").joinpath("sql")
-    return {p.name[:-4]: p.read_text(encoding="utf-8")
-            for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}
+    out: dict[str, str] = {}
+    for module in (shop_sql, products_sql, sales_sql, market_sql):
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                out[attr[:-4].lower()] = value
+    return out

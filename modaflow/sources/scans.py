@@ -12,33 +12,33 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-_LINE = (
-    "STRUCT<nome: STRING, preco_cheio: STRING, preco_promocional: STRING, preco_subtotal: STRING, "
-    "preco_venda: STRING, produto: STRING, produto_pai: STRING, quantidade: STRING>"
-)
-_PAYMENT = "STRUCT<id: BIGINT, forma_pagamento: STRUCT<codigo: STRING, nome: STRING>, valor: STRING>"
-_SHIPMENT = "STRUCT<id: BIGINT, forma_envio: STRUCT<codigo: STRING, nome: STRING>, valor: STRING>"
-_ADDRESS = (
-    "STRUCT<id: BIGINT, nome: STRING, cpf: STRING, cep: STRING, cidade: STRING, estado: STRING, "
-    "logradouro: STRING>"
-)
+def _struct(**fields) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields.items()])
+
+
+_S, _L = StringType(), LongType()
+_CODE_NAME = _struct(codigo=_S, nome=_S)
+_LINE = _struct(nome=_S, preco_cheio=_S, preco_promocional=_S, preco_subtotal=_S, preco_venda=_S,
+                produto=_S, produto_pai=_S, quantidade=_S)
+_PAYMENT = _struct(id=_L, forma_pagamento=_CODE_NAME, valor=_S)
+_SHIPMENT = _struct(id=_L, forma_envio=_CODE_NAME, valor=_S)
+_ADDRESS = _struct(id=_L, nome=_S, cpf=_S, cep=_S, cidade=_S, estado=_S, logradouro=_S)
 
-DOCUMENT_SCHEMA = StructType.fromDDL(
-    "numero BIGINT, data_criacao STRING, valor_desconto STRING, valor_envio STRING, "
-    "valor_subtotal STRING, valor_total STRING, cliente STRUCT<id: BIGINT, resource_uri: STRING>, "
-    f"situacao STRUCT<codigo: STRING, nome: STRING>, itens ARRAY<{_LINE}>, "
-    f"pagamentos ARRAY<{_PAYMENT}>, envios ARRAY<{_SHIPMENT}>, endereco_entrega {_ADDRESS}, "
-    "received_at TIMESTAMP_NTZ"
+DOCUMENT_SCHEMA = _struct(
+    numero=_L, data_criacao=_S, valor_desconto=_S, valor_envio=_S, valor_subtotal=_S, valor_total=_S,
+    cliente=_struct(id=_L, resource_uri=_S), situacao=_CODE_NAME, itens=ArrayType(_LINE),
+    pagamentos=ArrayType(_PAYMENT), envios=ArrayType(_SHIPMENT), endereco_entrega=_ADDRESS,
+    received_at=TimestampNTZType(),
 )
-RETRY_SCHEMA = StructType(DOCUMENT_SCHEMA.fields + StructType.fromDDL("tentativa BIGINT").fields)
+RETRY_SCHEMA = StructType(DOCUMENT_SCHEMA.fields + [StructField("tentativa", _L)])
 
-_SUMMARY = "STRUCT<numero: BIGINT, resource_uri: STRING, situacao_codigo: STRING>"
-PAGE_SCHEMA = StructType.fromDDL(
-    "pagina BIGINT, fetched_at TIMESTAMP_NTZ, "
-    "meta STRUCT<`limit`: BIGINT, offset: BIGINT, total_count: BIGINT, next: STRING>, "
-    f"objects ARRAY<{_SUMMARY}>, results ARRAY<{_SUMMARY}>"
+_SUMMARY = _struct(numero=_L, resource_uri=_S, situacao_codigo=_S)
+PAGE_SCHEMA = _struct(
+    pagina=_L, fetched_at=TimestampNTZType(),
+    meta=_struct(limit=_L, offset=_L, total_count=_L, next=_S),
+    objects=ArrayType(_SUMMARY), results=ArrayType(_SUMMARY),
 )
 
 

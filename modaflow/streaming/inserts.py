@@ -18,11 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-INSERT_SCHEMA = StructType.fromDDL(
-    "lote BIGINT, seq BIGINT, id_pedido BIGINT, id_cliente BIGINT, id_produto BIGINT, "
-    "inserted_at TIMESTAMP_NTZ")
+INSERT_SCHEMA = StructType([
+    StructField("lote", LongType()), StructField("seq", LongType()), StructField("id_pedido", LongType()),
+    StructField("id_cliente", LongType()), StructField("id_produto", LongType()),
+    StructField("inserted_at", TimestampNTZType()),
+])
 
 BATCH_STRIDE = 1 << 40
 
