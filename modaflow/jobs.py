@@ -25,7 +25,7 @@ from modaflow.operators.forecast import forecast_components as _components
 from modaflow.operators.forecast import forecast_fit as _fit
 from modaflow.operators.forecast import forecast_predict as _predict
 from modaflow.sources import (
-    append_table, checkpoint_root, land_json_blocks, read_table, replace_table, scan_order_details,
+    append_table, checkpoint_root, land_json_blocks, read_json_blocks, read_table, replace_table, scan_order_details,
     scan_order_pages, scan_order_retries, stage_tables, warehouse_root, with_file_order, with_line_numbers,
 )
 from modaflow.sources.scans import DOCUMENT_SCHEMA
@@ -129,7 +129,7 @@ def land_order_blocks(spark, tables_dir):
     """Lands the documents as JSON-lines files of at most 500 records and reads them back."""
     path = _work(spark, tables_dir, "landing")
     land_json_blocks(scan_order_details(spark, tables_dir), path, 500)
-    return spark.read.schema(DOCUMENT_SCHEMA).json(path).select("numero")
+    return read_json_blocks(spark, path, DOCUMENT_SCHEMA).select("numero")
 
 
 def landing_duplicates(spark, tables_dir):

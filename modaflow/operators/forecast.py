@@ -32,7 +32,7 @@ YEAR_DAYS = 365.25
 Z80 = 1.2815515655446004  # standard normal quantile at 0.9: two-sided 80% interval
 
 MODEL_FIELDS = (
-    "t0 date, t_scale double, y_scale double, k double, m double, "
+    "t0 date, t_scale double, y_scale double, slope double, intercept double, "
     "changepoints array<double>, deltas array<double>, fourier_cos array<double>, "
     "fourier_sin array<double>, sigma double, t_last double, delta_scale double, n_obs bigint"
 )
@@ -96,8 +96,8 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
         "t0": frame["ds"].iloc[0].date(),
         "t_scale": float(t_scale),
         "y_scale": y_scale,
-        "k": float(beta[1]),
-        "m": float(beta[0]),
+        "slope": float(beta[1]),
+        "intercept": float(beta[0]),
         "changepoints": [float(s) for s in cps],
         "deltas": [float(d) for d in deltas],
         "fourier_cos": [float(v) for v in beta[2 + len(cps):2 + len(cps) + fourier_order]],
@@ -116,6 +116,9 @@ def forecast_fit(series: DataFrame, by: Sequence[str] = (), ds: str = "ds", y: s
     Series with fewer than two points get no row.
     """
     keys = list(by)
+    clash = set(keys) & {f.split(" ")[0] for f in MODEL_FIELDS.split(", ")}
+    if clash:
+        raise ValueError(f"series keys {sorted(clash)} clash with model fields")
     data = series.select(*keys, F.col(ds).alias("ds"), F.col(y).cast("double").alias("y"))
     if not keys:
         data = data.withColumn("_serie", F.lit(0))
@@ -146,7 +149,7 @@ def _components(ds: Column) -> tuple[Column, Column, Column]:
     hinge = F.aggregate(
         F.zip_with("changepoints", "deltas", lambda s, d: d * F.greatest(t - s, F.lit(0.0))),
         F.lit(0.0), lambda acc, x: acc + x)
-    trend = (F.col("m") + F.col("k") * t + hinge) * F.col("y_scale")
+    trend = (F.col("intercept") + F.col("slope") * t + hinge) * F.col("y_scale")
     days = F.datediff(ds, F.lit("1970-01-01").cast("date")).cast("double")
     order = F.size("fourier_cos")
     terms = F.transform(

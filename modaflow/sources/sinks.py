@@ -63,9 +63,21 @@ def append_table(df: DataFrame, name: str, spark: SparkSession | None = None) ->
         spark.catalog.refreshTable(qualified)
 
 
+# Timestamps keep all six fractional digits in landed JSON (the writer's default keeps three).
+JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def land_json_blocks(df: DataFrame, path: str, block_size: int = 500) -> None:
     """Lands rows as JSON-lines files of at most ``block_size`` records; a rerun replaces the folder."""
-    df.write.mode("overwrite").option("maxRecordsPerFile", block_size).json(path)
+    df.write.mode("overwrite").options(**JSON_OPTIONS).option("maxRecordsPerFile", block_size).json(path)
+
+
+def read_json_blocks(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads landed JSON blocks back with a declared schema."""
+    return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
 def stage_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
