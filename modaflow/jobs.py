@@ -36,17 +36,17 @@ from modaflow.streaming.inserts import read_latest_per_order
 
 # ---------------------------------------------------------------- inputs
 
-def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reconciled order documents: first extract plus the first retry round that returned
-    each missing listed order, one document per order number."""
-    details = scan_order_details(spark, tables_dir)
+def documents(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The reconciled order documents, one per order number: the first extract plus the first
+    retry round that returned each missing listed order. ``columns`` limits what is read."""
+    details = read_table(spark, tables_dir, "order_details", DOCUMENT_SCHEMA)
     retries = scan_order_retries(spark, tables_dir)
     rounds = rc.reconcile(scan_order_pages(spark, tables_dir), details, retries)
-    return rc.reconciled_documents(details, retries, rounds)
+    return rc.reconciled_documents(details, retries, rounds, columns)
 
 
 def _fact(spark, tables_dir, fan_out=True):
-    return od.fact_order_items(documents(spark, tables_dir), fan_out)
+    return od.fact_order_items(documents(spark, tables_dir, od.FACT_SOURCE), fan_out)
 
 
 def _products(spark, tables_dir):
@@ -152,51 +152,51 @@ def landing_row_counts(spark, tables_dir):
 # ---------------------------------------------------------------- order views
 
 def order_headers(spark, tables_dir):
-    return od.order_headers(documents(spark, tables_dir))
+    return od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE))
 
 
 def order_lines(spark, tables_dir):
-    return od.order_lines(documents(spark, tables_dir))
+    return od.order_lines(documents(spark, tables_dir, od.LINE_SOURCE))
 
 
 def order_payments(spark, tables_dir):
-    return od.order_payments(documents(spark, tables_dir))
+    return od.order_payments(documents(spark, tables_dir, od.PAYMENT_SOURCE))
 
 
 def order_shipments(spark, tables_dir):
-    return od.order_shipments(documents(spark, tables_dir))
+    return od.order_shipments(documents(spark, tables_dir, od.SHIPMENT_SOURCE))
 
 
 def delivery_addresses(spark, tables_dir):
-    return od.delivery_addresses(documents(spark, tables_dir))
+    return od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE))
 
 
 def lines_with_order(spark, tables_dir):
-    docs = documents(spark, tables_dir)
+    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE)
     return od.lines_with_order(od.order_lines(docs), od.order_headers(docs))
 
 
 def lines_first_payment(spark, tables_dir):
-    docs = documents(spark, tables_dir)
+    docs = documents(spark, tables_dir, od.LINE_SOURCE + od.PAYMENT_SOURCE)
     return od.lines_first_payment(od.order_lines(docs), od.order_payments(docs))
 
 
 def customer_id_from_uri(spark, tables_dir):
     from modaflow.functions import id_from_uri_tail
-    return documents(spark, tables_dir).select(
+    return documents(spark, tables_dir, ["cliente"]).select(
         F.col("numero").alias("id_pedido"), F.col("cliente.resource_uri").alias("resource_uri"),
         id_from_uri_tail("cliente.resource_uri").alias("id_cliente_uri"))
 
 
 def product_id_from_uri(spark, tables_dir):
     from modaflow.functions import id_from_uri_regex
-    return od.order_lines(documents(spark, tables_dir)).select(
+    return od.order_lines(documents(spark, tables_dir, od.LINE_SOURCE)).select(
         "id_pedido", "posicao", id_from_uri_regex("produto_filho").alias("id_produto"))
 
 
 def order_amount_check(spark, tables_dir):
     """Orders failing the amount checks, written as a quarantine table."""
-    docs = documents(spark, tables_dir)
+    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE)
     failing = sl.order_amount_check(od.order_headers(docs), od.order_lines(docs))
     return replace_table(failing, "quarentena_valores_pedido")
 
@@ -204,12 +204,12 @@ def order_amount_check(spark, tables_dir):
 # ---------------------------------------------------------------- customers
 
 def first_address_per_cpf(spark, tables_dir):
-    first = cust.first_address_per_cpf(od.delivery_addresses(documents(spark, tables_dir)))
+    first = cust.first_address_per_cpf(od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE)))
     return first.select("cpf", "numero_pedido", "cep", "cidade", "estado")
 
 
 def customers_with_address(spark, tables_dir):
-    first = cust.first_address_per_cpf(od.delivery_addresses(documents(spark, tables_dir)))
+    first = cust.first_address_per_cpf(od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE)))
     joined = cust.customers_with_address(_customers(spark, tables_dir), first)
     return joined.select("pagina", "posicao", "id", F.col("nome").alias("nome_cliente"), "cpf",
                          "id_endereco", "nome_endereco", "cep", "cidade", "estado")
@@ -217,7 +217,7 @@ def customers_with_address(spark, tables_dir):
 
 def _dim_customers(spark, tables_dir, null_keys_match=True):
     return cust.dim_customers(_customers(spark, tables_dir),
-                              od.delivery_addresses(documents(spark, tables_dir)), null_keys_match)
+                              od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE)), null_keys_match)
 
 
 def build_customer_dimension(spark, tables_dir):
@@ -233,7 +233,7 @@ def customers_by_state(spark, tables_dir):
 
 
 def customer_order_summary(spark, tables_dir):
-    return sl.customer_order_summary(od.order_headers(documents(spark, tables_dir)))
+    return sl.customer_order_summary(od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE)))
 
 
 # ---------------------------------------------------------------- products
@@ -322,7 +322,7 @@ def revenue_by_category_month(spark, tables_dir):
 
 
 def revenue_by_payment_method(spark, tables_dir):
-    docs = documents(spark, tables_dir)
+    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.PAYMENT_SOURCE)
     return sl.revenue_by_payment_method(od.order_payments(docs), od.order_headers(docs))
 
 
@@ -331,7 +331,8 @@ def revenue_by_payment_method(spark, tables_dir):
 def stage_shop_tables(spark, tables_dir):
     """Stages the three shop tables, reads them back and checks the round trip."""
     def built():
-        return build_shop_tables(documents(spark, tables_dir), _customers(spark, tables_dir),
+        return build_shop_tables(documents(spark, tables_dir, od.FACT_SOURCE + od.ADDRESS_SOURCE),
+                                 _customers(spark, tables_dir),
                                  _products(spark, tables_dir), _prices(spark, tables_dir))
     staged = stage_tables(built(), _work(spark, tables_dir, "stage"))
     fresh = built()
@@ -458,7 +459,8 @@ def revenue_forecast_by_category(spark, tables_dir):
 
 
 def revenue_forecast_by_state(spark, tables_dir):
-    docs = documents(spark, tables_dir).where(F.col("endereco_entrega.estado").isNotNull())
+    docs = documents(spark, tables_dir, ["data_criacao", "valor_subtotal", "endereco_entrega"])
+    docs = docs.where(F.col("endereco_entrega.estado").isNotNull())
     headers = docs.select(F.col("endereco_entrega.estado").alias("estado"),
                           parse_iso_timestamp("data_criacao").alias("data_pedido"),
                           parse_decimal("valor_subtotal").alias("valor_subtotal"))

@@ -14,6 +14,15 @@ from modaflow.functions import id_from_uri_regex, id_from_uri_tail, parse_decima
 from modaflow.operators import non_empty_struct
 from modaflow.sources.scans import DOCUMENT_SCHEMA
 
+# Document columns each view reads, so a job can ask for only those.
+HEADER_SOURCE = ["data_criacao", "valor_desconto", "valor_envio", "valor_subtotal", "valor_total", "cliente",
+                 "situacao"]
+LINE_SOURCE = ["itens"]
+PAYMENT_SOURCE = ["pagamentos"]
+SHIPMENT_SOURCE = ["envios"]
+ADDRESS_SOURCE = ["endereco_entrega"]
+FACT_SOURCE = HEADER_SOURCE + LINE_SOURCE + PAYMENT_SOURCE
+
 FACT_COLUMNS = [
     "data_pedido", "id_pedido", "id_cliente", "id_produto", "nome_produto", "preco_produto",
     "qtd_produto", "valor_envio_pedido", "valor_subtotal_pedido", "valor_total_pedido",

@@ -47,11 +47,19 @@ def reconcile(summaries: DataFrame, details: DataFrame, retries: DataFrame,
             .select("numero", F.coalesce("_landed", "_round").alias("rodada")))
 
 
-def reconciled_documents(details: DataFrame, retries: DataFrame, rounds: DataFrame) -> DataFrame:
+def reconciled_documents(details: DataFrame, retries: DataFrame, rounds: DataFrame,
+                         columns: list[str] | None = None) -> DataFrame:
     """First-extract documents (one per numero) plus, for each order completed by a retry round,
-    that round's document. Copies of one order are identical, so any copy may stand for it."""
-    first = details.where(F.col("numero").isNotNull()).dropDuplicates(["numero"])
+    that round's document.
+
+    Copies of one order are identical, so one per numero is a plain
+    ``distinct`` over the kept columns: a hash aggregate whose map side already
+    collapses copies, even when one order was landed very many times. With
+    ``columns`` only ``numero`` and those columns are read, shuffled and
+    returned, so each view moves no more than it needs.
+    """
+    cols = ["numero"] + [c for c in (columns or details.columns) if c != "numero"]
+    first = details.where(F.col("numero").isNotNull()).select(*cols)
     chosen = rounds.where(F.col("rodada") >= 1).select("numero", F.col("rodada").alias("tentativa"))
-    recovered = (retries.join(chosen, ["numero", "tentativa"], "left_semi")
-                 .dropDuplicates(["numero"]).select(*details.columns))
-    return first.unionByName(recovered)
+    recovered = retries.join(chosen, ["numero", "tentativa"], "left_semi").select(*cols)
+    return first.unionByName(recovered).distinct()
