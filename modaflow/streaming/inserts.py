@@ -10,9 +10,10 @@ overwrite, so a batch replayed after a failure replaces its own output instead
 of appending a copy. Ids are ``batch_id * 2**40`` plus a dense position within
 the batch: unique over the log, rising with later batches, gaps allowed.
 
-The per-order counts are a stateful aggregation in update mode: each batch
-emits only the orders it changed, written to ``batch=<id>``; the current value
-of an order is its row from the latest batch.
+The per-order counts are a stateful aggregation in update mode keyed by
+(order, insert batch): each micro-batch emits only the pairs it changed,
+written to ``batch=<id>``; reading takes each pair's latest row and sums per
+order.
 """
 from __future__ import annotations
 
@@ -70,11 +71,13 @@ def run_insert_audit_log(inserts: DataFrame, log_path: str, checkpoint: str) ->
 
 
 def run_inserts_per_order(inserts: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Maintains per order: inserted rows, distinct batches and the latest insert time."""
-    counts = inserts.groupBy("id_pedido").agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.size(F.collect_set("lote")).cast("bigint").alias("lotes"),
-        F.max("inserted_at").alias("ultimo"))
+    """Maintains, per order and insert batch (``lote``), the inserted rows and the latest insert time.
+
+    State is one small row per (order, batch), never a growing set, so even an
+    order with a huge share of the feed keeps bounded state per key.
+    """
+    counts = inserts.groupBy("id_pedido", "lote").agg(
+        F.count(F.lit(1)).alias("linhas"), F.max("inserted_at").alias("ultimo"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
@@ -85,7 +88,14 @@ def run_inserts_per_order(inserts: DataFrame, out_path: str, checkpoint: str) ->
 
 
 def read_latest_per_order(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current per-order values: each order's row from the latest batch that changed it."""
+    """Current per-order values: rows, distinct batches and latest insert time.
+
+    Each (order, batch) pair takes its row from the latest micro-batch that
+    changed it; the per-order totals are then a plain aggregate.
+    """
     rows = spark.read.parquet(out_path)
-    latest = F.max_by(F.struct("linhas", "lotes", "ultimo"), "batch").alias("_v")
-    return rows.groupBy("id_pedido").agg(latest).select("id_pedido", "_v.*")
+    latest = (rows.groupBy("id_pedido", "lote")
+              .agg(F.max_by(F.struct("linhas", "ultimo"), "batch").alias("_v"))
+              .select("id_pedido", "lote", "_v.*"))
+    return latest.groupBy("id_pedido").agg(
+        F.sum("linhas").alias("linhas"), F.count(F.lit(1)).alias("lotes"), F.max("ultimo").alias("ultimo"))
