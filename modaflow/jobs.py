@@ -28,7 +28,7 @@ from modaflow.sources import (
     append_table, checkpoint_root, land_json_blocks, read_json_blocks, read_table, replace_table, scan_order_details,
     scan_order_pages, scan_order_retries, stage_tables, warehouse_root, with_file_order, with_line_numbers,
 )
-from modaflow.sources.scans import DOCUMENT_SCHEMA
+from modaflow.sources.scans import DOCUMENT_SCHEMA, table_path
 from modaflow.sources.sinks import source_tag
 from modaflow.streaming import read_insert_stream, run_insert_audit_log, run_inserts_per_order
 from modaflow.streaming.inserts import read_latest_per_order
@@ -481,16 +481,27 @@ def _stream_paths(spark, tables_dir, what):
     return (f"{warehouse_root(spark)}/_streams/{what}_{tag}", f"{checkpoint_root(spark)}/{what}_{tag}")
 
 
+def _insert_feed(spark, tables_dir):
+    """The insert feed as a stream: the ``order_inserts`` folder itself, or the single file of that name."""
+    path = table_path(tables_dir, "order_inserts")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return read_insert_stream(spark, path)
+    return read_insert_stream(spark, tables_dir, "order_inserts.parquet")
+
+
 def order_insert_audit_log(spark, tables_dir):
     """Drains the insert feed into ``log_pedidos`` and returns the whole log."""
     out, checkpoint = _stream_paths(spark, tables_dir, "log_pedidos")
-    stream = read_insert_stream(spark, tables_dir, "order_inserts.parquet")
+    stream = _insert_feed(spark, tables_dir)
     run_insert_audit_log(stream, out, checkpoint)
     return spark.read.parquet(out).select("id", "pedido_id", "cliente_id", "data_log")
 
 
 def streaming_inserts_per_order(spark, tables_dir):
     out, checkpoint = _stream_paths(spark, tables_dir, "insercoes_por_pedido")
-    stream = read_insert_stream(spark, tables_dir, "order_inserts.parquet")
+    stream = _insert_feed(spark, tables_dir)
     run_inserts_per_order(stream, out, checkpoint)
     return read_latest_per_order(spark, out)

@@ -4,7 +4,10 @@ from modaflow.sources.scans import (
     PAGE_SCHEMA,
     RETRY_SCHEMA,
     read_table,
+    NULL_TOKENS,
+    null_tokens,
     scan_csv_strings,
+    with_csv_order,
     scan_documents,
     scan_order_details,
     scan_order_pages,
@@ -18,12 +21,13 @@ from modaflow.sources.sinks import (
     land_json_blocks,
     read_json_blocks,
     replace_table,
+    scan_table,
     stage_tables,
     warehouse_root,
 )
 
 __all__ = [
-    "DOCUMENT_SCHEMA", "PAGE_SCHEMA", "RETRY_SCHEMA", "read_table", "scan_csv_strings",
+    "DOCUMENT_SCHEMA", "NULL_TOKENS", "null_tokens", "with_csv_order", "scan_table", "PAGE_SCHEMA", "RETRY_SCHEMA", "read_table", "scan_csv_strings",
     "scan_documents", "scan_order_details", "scan_order_pages", "scan_order_retries",
     "with_file_order", "with_line_numbers", "append_table", "checkpoint_root",
     "land_json_blocks", "read_json_blocks", "replace_table", "stage_tables", "warehouse_root",

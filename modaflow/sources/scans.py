@@ -106,6 +106,25 @@ def _quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+# Texts a spreadsheet export uses for a missing value, as pandas' CSV reader treats them.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def null_tokens(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Turns missing-value tokens of a text table into nulls, column by column."""
+    return df.select(*[F.when(_quoted(c).isin(*tokens), F.lit(None)).otherwise(_quoted(c)).alias(c)
+                       for c in df.columns])
+
+
+def with_csv_order(df: DataFrame, file_col: str = "_file", row_col: str = "_row") -> DataFrame:
+    """File order for CSV scans, which have no row index: the file, the split's start offset and
+    an id that rises within a split, taken at the scan."""
+    order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return df.select(F.col("_metadata.file_path").alias(file_col), order.alias(row_col),
+                     *[_quoted(c) for c in df.columns])
+
+
 def with_file_order(df: DataFrame, file_col: str = "_file", row_col: str = "_row") -> DataFrame:
     """Adds the source file and the 0-based row index within it (parquet scans)."""
     return df.select(F.col("_metadata.file_path").alias(file_col),

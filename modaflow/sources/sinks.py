@@ -36,12 +36,17 @@ def _location(spark: SparkSession, name: str) -> tuple[str, str]:
     return namespace, f"{warehouse_root(spark)}/{namespace}.db/{table}"
 
 
-def replace_table(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, spark: SparkSession | None = None,
+                  jdbc: dict | None = None) -> DataFrame:
     """Full refresh: replaces the table's schema and rows, creating its namespace if absent.
 
-    Returns the table as read back from the catalog.
+    With ``jdbc`` (``{"url": ..., "properties": {...}}``) the table is replaced in
+    that database instead of the catalog. Returns the table as read back.
     """
     spark = spark or df.sparkSession
+    if jdbc is not None:
+        df.write.mode("overwrite").jdbc(jdbc["url"], name, properties=jdbc.get("properties", {}))
+        return scan_table(spark, name, jdbc)
     namespace, location = _location(spark, name)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name.rpartition('.')[2]}`"
@@ -50,9 +55,12 @@ def replace_table(df: DataFrame, name: str, spark: SparkSession | None = None) -
     return spark.table(qualified)
 
 
-def append_table(df: DataFrame, name: str, spark: SparkSession | None = None) -> None:
-    """Appends rows, creating the table on first use."""
+def append_table(df: DataFrame, name: str, spark: SparkSession | None = None, jdbc: dict | None = None) -> None:
+    """Appends rows, creating the table on first use (in the catalog, or in a JDBC database)."""
     spark = spark or df.sparkSession
+    if jdbc is not None:
+        df.write.mode("append").jdbc(jdbc["url"], name, properties=jdbc.get("properties", {}))
+        return
     namespace, location = _location(spark, name)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name.rpartition('.')[2]}`"
@@ -70,6 +78,25 @@ JSON_OPTIONS = {
 }
 
 
+def scan_table(spark: SparkSession, table_or_query: str, jdbc: dict | None = None,
+               partition: dict | None = None) -> DataFrame:
+    """Reads a warehouse table, or the result of a SQL query, from the catalog or a JDBC database.
+
+    For JDBC, ``partition`` (``column``, ``lowerBound``, ``upperBound``,
+    ``numPartitions``) splits the read over tasks instead of one connection.
+    A query text (anything with a space) runs as a subquery.
+    """
+    if jdbc is None:
+        return spark.sql(table_or_query) if " " in table_or_query.strip() else spark.table(table_or_query)
+    source = f"({table_or_query}) AS q" if " " in table_or_query.strip() else table_or_query
+    props = dict(jdbc.get("properties", {}))
+    if partition:
+        return spark.read.jdbc(jdbc["url"], source, column=partition["column"],
+                               lowerBound=partition["lowerBound"], upperBound=partition["upperBound"],
+                               numPartitions=partition["numPartitions"], properties=props)
+    return spark.read.jdbc(jdbc["url"], source, properties=props)
+
+
 def land_json_blocks(df: DataFrame, path: str, block_size: int = 500) -> None:
     """Lands rows as JSON-lines files of at most ``block_size`` records; a rerun replaces the folder."""
     df.write.mode("overwrite").options(**JSON_OPTIONS).option("maxRecordsPerFile", block_size).json(path)

@@ -67,3 +67,14 @@ def test_audit_job_on_tables(spark, data_dir):
     assert log.count() == n and log.select("id").distinct().count() == n
     again = jobs.order_insert_audit_log(spark, path)
     assert again.count() == n
+
+
+def test_audit_job_on_feed_folder(spark, scratch_dir):
+    from modaflow import jobs
+    feed = f"{scratch_dir}/tables/order_inserts.parquet"
+    _batch(spark, feed, "part-0", _rows(1, 0, [1, 2, 3]))
+    _batch(spark, feed, "part-1", _rows(2, 0, [4, 5]))
+    log = jobs.order_insert_audit_log(spark, f"{scratch_dir}/tables")
+    assert log.count() == 5 and log.select("id").distinct().count() == 5
+    counts = {r["id_pedido"]: r["linhas"] for r in jobs.streaming_inserts_per_order(spark, f"{scratch_dir}/tables").collect()}
+    assert counts == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
