@@ -37,3 +37,12 @@ def test_products_ignore_partitioning(spark, scratch_dir):
     for n in (1, 3, 7):
         shuffled = dim_products(products.repartition(n), prices.repartition(n))
         assert multiset_equal(base, shuffled)
+
+
+def test_scale_settings_grow_with_input():
+    from modaflow.session import scale_settings
+    small = scale_settings(10 << 20)
+    large = scale_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 50_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
