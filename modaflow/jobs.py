@@ -25,7 +25,7 @@ from modaflow.operators.forecast import forecast_components as _components
 from modaflow.operators.forecast import forecast_fit as _fit
 from modaflow.operators.forecast import forecast_predict as _predict
 from modaflow.sources import (
-    append_table, checkpoint_root, land_json_blocks, read_json_blocks, read_table, replace_table, scan_order_details,
+    append_table, checkpoint_root, land_json_blocks, materialize, read_json_blocks, read_table, replace_table, scan_order_details,
     scan_order_pages, scan_order_retries, stage_tables, warehouse_root, with_file_order, with_line_numbers,
 )
 from modaflow.sources.scans import DOCUMENT_SCHEMA, table_path
@@ -326,6 +326,18 @@ def revenue_by_payment_method(spark, tables_dir):
     return sl.revenue_by_payment_method(od.order_payments(docs), od.order_headers(docs))
 
 
+def revenue_by_state_month(spark, tables_dir):
+    """Order revenue and shipping per delivery state and month, each order once."""
+    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.ADDRESS_SOURCE)
+    orders = docs.select(*od.header_columns(), F.col("endereco_entrega.estado").alias("estado"))
+    return sl.revenue_by_state_month(orders)
+
+
+def repeat_customer_gaps(spark, tables_dir):
+    """Customers with two or more orders: first and second order time and the days between."""
+    return sl.repeat_customer_gaps(od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE)))
+
+
 # ---------------------------------------------------------------- warehouse hand-off
 
 def stage_shop_tables(spark, tables_dir):
@@ -418,13 +430,13 @@ def forecast_fit(spark, tables_dir):
 
 
 def forecast_predict(spark, tables_dir):
-    series = forecast_series(spark, tables_dir)
+    series = materialize(forecast_series(spark, tables_dir))
     out = _predict(_fit(series), fc.forecast_calendar(series))
     return out.select("ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_components(spark, tables_dir):
-    series = forecast_series(spark, tables_dir)
+    series = materialize(forecast_series(spark, tables_dir))
     return _components(_fit(series), fc.forecast_calendar(series))
 
 
@@ -432,6 +444,18 @@ def forecast_backtest(spark, tables_dir):
     return fc.backtest(forecast_series(spark, tables_dir))
 
 
+def _category_series(spark, tables_dir):
+    fact = _fact(spark, tables_dir).join(
+        _dim_products(spark, tables_dir).select("id_produto", "categoria"), "id_produto")
+    fact = fact.where(F.col("categoria").isNotNull())
+    return fc.monthly_series(fact, "data_pedido", F.col("preco_produto") * F.col("qtd_produto"), ["categoria"])
+
+
+def forecast_accuracy_by_category(spark, tables_dir):
+    """Six-month hold-out errors of the category revenue forecasts, every category at once."""
+    return fc.backtest(_category_series(spark, tables_dir), ["categoria"])
+
+
 def _shop_revenue_forecast(spark, tables_dir, anchor):
     return fc.revenue_forecast_table(forecast_series(spark, tables_dir), anchor=anchor)
 
@@ -451,11 +475,8 @@ def revenue_forecast_month_starts(spark, tables_dir):
 
 
 def revenue_forecast_by_category(spark, tables_dir):
-    fact = _fact(spark, tables_dir).join(
-        _dim_products(spark, tables_dir).select("id_produto", "categoria"), "id_produto")
-    fact = fact.where(F.col("categoria").isNotNull())
-    series = fc.monthly_series(fact, "data_pedido", F.col("preco_produto") * F.col("qtd_produto"), ["categoria"])
-    return fc.revenue_forecast_table(series, ["categoria"], names=("data", "previsao", "inferior", "superior"))
+    return fc.revenue_forecast_table(_category_series(spark, tables_dir), ["categoria"],
+                                     names=("data", "previsao", "inferior", "superior"))
 
 
 def revenue_forecast_by_state(spark, tables_dir):

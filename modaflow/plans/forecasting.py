@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modaflow.operators.forecast import forecast_fit, forecast_predict
+from modaflow.sources.sinks import materialize
 
 
 def forecast_series(monthly: DataFrame, scale_factor: float = 10.0, value: str = "receita_liquida") -> DataFrame:
@@ -57,7 +58,12 @@ def forecast_calendar(series: DataFrame, by: Sequence[str] = (), periods: int =
 
 def forecast(series: DataFrame, by: Sequence[str] = (), periods: int = 6, anchor: str = "month_end",
              fourier_order: int = 10) -> DataFrame:
-    """Fit every series and predict its history and future dates: ``(*by, ds, futuro, yhat, ...)``."""
+    """Fit every series and predict its history and future dates: ``(*by, ds, futuro, yhat, ...)``.
+
+    The series is materialized first: fit and calendar both read it, and it is
+    tiny next to the fact table it is aggregated from.
+    """
+    series = materialize(series)
     models = forecast_fit(series, by, fourier_order=fourier_order)
     calendar = forecast_calendar(series, by, periods, anchor)
     return forecast_predict(models, calendar, by)
@@ -77,7 +83,7 @@ def revenue_forecast_table(series: DataFrame, by: Sequence[str] = (), periods: i
 def backtest(series: DataFrame, by: Sequence[str] = (), holdout: int = 6) -> DataFrame:
     """Hold out each series' last ``holdout`` months, fit the rest, and score the held-out months."""
     w = Window.partitionBy(*by).orderBy(F.desc("ds")) if by else Window.partitionBy(F.lit(0)).orderBy(F.desc("ds"))
-    ranked = series.withColumn("_rank", F.row_number().over(w))
+    ranked = materialize(series.withColumn("_rank", F.row_number().over(w)))
     train = ranked.where(F.col("_rank") > holdout).drop("_rank")
     test = ranked.where(F.col("_rank") <= holdout).drop("_rank")
     models = forecast_fit(train, by)

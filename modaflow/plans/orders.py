@@ -36,7 +36,7 @@ def customer_id(cliente: str = "cliente") -> Column:
     return F.coalesce(F.col(f"{cliente}.id"), tail.try_cast("bigint"))
 
 
-def _header_columns() -> list[Column]:
+def header_columns() -> list[Column]:
     return [
         F.col("numero").alias("id_pedido"),
         parse_iso_timestamp("data_criacao").alias("data_pedido"),
@@ -51,7 +51,7 @@ def _header_columns() -> list[Column]:
 
 def order_headers(docs: DataFrame) -> DataFrame:
     """One typed header row per document."""
-    return docs.select(*_header_columns())
+    return docs.select(*header_columns())
 
 
 def order_lines(docs: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def fact_order_items(docs: DataFrame, fan_out: bool = True) -> DataFrame:
     each line takes its order's first payment method. Orders without lines
     give no rows.
     """
-    lines = docs.select(*_header_columns(), "pagamentos", F.explode("itens").alias("it"))
+    lines = docs.select(*header_columns(), "pagamentos", F.explode("itens").alias("it"))
     if fan_out:
         rows = lines.select("*", F.explode_outer("pagamentos").alias("pg"))
         method = F.col("pg.forma_pagamento.nome")

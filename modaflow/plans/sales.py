@@ -115,3 +115,35 @@ def landing_duplicates(details: DataFrame, retries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copias"), F.sum("_extrato").cast("bigint").alias("copias_extrato"),
         F.countDistinct("tentativa").alias("rodadas"))
         .where(F.col("copias") > 1))
+
+
+def revenue_by_state_month(orders: DataFrame) -> DataFrame:
+    """Orders, order revenue and shipping per delivery state and month, each order once.
+
+    ``orders`` has one row per order with ``estado``, ``data_pedido``,
+    ``valor_subtotal`` and ``valor_envio``; a null state or date is its own group.
+    """
+    out = orders.groupBy("estado", *_year_month()).agg(
+        F.count(F.lit(1)).alias("pedidos"), F.sum("valor_subtotal").alias("receita"),
+        F.sum("valor_envio").alias("frete"))
+    return out.withColumn("ticket_medio", F.try_divide(F.col("receita").cast("double"), F.col("pedidos")))
+
+
+def repeat_customer_gaps(headers: DataFrame) -> DataFrame:
+    """Customers with at least two dated orders: first and second order time and the days between.
+
+    ``row_number() <= 2`` lets Spark keep two rows per customer on the map
+    side (window group limit), so even the guest account, with a large share
+    of all orders, moves only two rows per task into the shuffle.
+    """
+    dated = headers.where(F.col("id_cliente").isNotNull() & F.col("data_pedido").isNotNull())
+    w = Window.partitionBy("id_cliente").orderBy("data_pedido", "id_pedido")
+    firsts = dated.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 2)
+    pairs = firsts.groupBy("id_cliente").agg(
+        F.min_by("data_pedido", "_n").alias("primeiro"), F.max_by("data_pedido", "_n").alias("segundo"),
+        F.count(F.lit(1)).alias("_k"))
+    return (pairs.where(F.col("_k") == 2)
+            .select("id_cliente", "primeiro", "segundo",
+                    (F.unix_micros(F.col("segundo").cast("timestamp")) - F.unix_micros(F.col("primeiro").cast("timestamp")))
+                    .cast("double").alias("_us"))
+            .select("id_cliente", "primeiro", "segundo", (F.col("_us") / 86_400_000_000.0).alias("dias_ate_segundo")))

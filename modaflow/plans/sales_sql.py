@@ -64,3 +64,20 @@ SELECT ds, false AS futuro FROM series
 UNION ALL
 SELECT CAST(last_day(CAST((SELECT max(ds) FROM series) AS DATE) + to_months(CAST(i AS INTEGER))) AS DATE), true
 FROM range(0, 6) t(i)"""
+
+REVENUE_BY_STATE_MONTH_SQL = _FACT + """
+SELECT d.endereco_entrega.estado AS estado, CAST(year(h.data_pedido) AS INTEGER) AS ano,
+       CAST(month(h.data_pedido) AS INTEGER) AS mes, count(*) AS pedidos,
+       CAST(sum(h.valor_subtotal) AS DECIMAL(28,2)) AS receita, CAST(sum(h.valor_envio) AS DECIMAL(28,2)) AS frete,
+       CAST(sum(h.valor_subtotal) AS DOUBLE) / count(*) AS ticket_medio
+FROM headers h JOIN docs d ON h.id_pedido = d.numero GROUP BY ALL"""
+
+REPEAT_CUSTOMER_GAPS_SQL = _FACT + """,
+ranked AS (
+  SELECT id_cliente, data_pedido, row_number() OVER (PARTITION BY id_cliente ORDER BY data_pedido, id_pedido) AS n
+  FROM headers WHERE id_cliente IS NOT NULL AND data_pedido IS NOT NULL
+)
+SELECT id_cliente, max(data_pedido) FILTER (WHERE n = 1) AS primeiro, max(data_pedido) FILTER (WHERE n = 2) AS segundo,
+       epoch_us(max(data_pedido) FILTER (WHERE n = 2)) / 86400000000.0
+         - epoch_us(max(data_pedido) FILTER (WHERE n = 1)) / 86400000000.0 AS dias_ate_segundo
+FROM ranked WHERE n <= 2 GROUP BY id_cliente HAVING count(*) = 2"""

@@ -25,6 +25,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse_root(spark)}/_checkpoints"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once and cuts its lineage with a reliable checkpoint.
+
+    The checkpoint goes to the session's checkpoint folder, or, when none is
+    set, to :func:`checkpoint_root`. Meant for small results that several later
+    steps read (a monthly series), so their whole upstream plan runs only once.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def source_tag(*parts: str) -> str:
     """Short stable tag of an input location, so outputs of different inputs never mix."""
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]

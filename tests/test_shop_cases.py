@@ -91,3 +91,27 @@ def test_order_amount_check(spark, shop):
     # order 3 has no lines and order 1 has lines summing to 20 against 100.
     got = dict(rows(jobs.order_amount_check(spark, shop), "id_pedido", "motivo"))
     assert got[1] == "ambos" and got[3] == "ambos" and got[2] == "ambos"
+
+
+def test_revenue_by_state_month(spark, shop):
+    got = rows(jobs.revenue_by_state_month(spark, shop), "estado", "ano", "mes", "pedidos", "receita")
+    assert got == sorted([("SP", 2024, 1, 2, Decimal("150.00")), ("SP", 2024, 2, 2, Decimal("80.00")),
+                          (None, 2024, 2, 1, Decimal("30.00"))], key=repr)
+
+
+def test_repeat_customer_gaps(spark, shop):
+    (r,) = jobs.repeat_customer_gaps(spark, shop).collect()
+    assert r["id_cliente"] == 100 and str(r["primeiro"]) == "2024-01-10 10:00:00"
+    assert abs(r["dias_ate_segundo"] - (10 + 0.5 / 86400)) < 1e-9
+
+
+def test_forecast_accuracy_laws(spark, data_dir):
+    import math
+    import os
+    out = jobs.forecast_accuracy_by_category(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert out
+    per_cat = {}
+    for r in out:
+        assert math.isfinite(r["yhat"]) and abs(r["erro_abs"] - abs(r["y"] - r["yhat"])) < 1e-6 * max(1, abs(r["y"]))
+        per_cat[r["categoria"]] = per_cat.get(r["categoria"], 0) + 1
+    assert max(per_cat.values()) <= 6
