@@ -172,13 +172,11 @@ def delivery_addresses(spark, tables_dir):
 
 
 def lines_with_order(spark, tables_dir):
-    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE)
-    return od.lines_with_order(od.order_lines(docs), od.order_headers(docs))
+    return od.lines_with_order(documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE))
 
 
 def lines_first_payment(spark, tables_dir):
-    docs = documents(spark, tables_dir, od.LINE_SOURCE + od.PAYMENT_SOURCE)
-    return od.lines_first_payment(od.order_lines(docs), od.order_payments(docs))
+    return od.lines_first_payment(documents(spark, tables_dir, od.LINE_SOURCE + od.PAYMENT_SOURCE))
 
 
 def customer_id_from_uri(spark, tables_dir):
@@ -197,7 +195,8 @@ def product_id_from_uri(spark, tables_dir):
 def order_amount_check(spark, tables_dir):
     """Orders failing the amount checks, written as a quarantine table."""
     docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE)
-    failing = sl.order_amount_check(od.order_headers(docs), od.order_lines(docs))
+    orders = docs.select(*od.header_columns(), od.line_subtotal_sum().alias("soma_itens"))
+    failing = sl.order_amount_check(orders)
     return replace_table(failing, "quarentena_valores_pedido")
 
 
@@ -322,8 +321,8 @@ def revenue_by_category_month(spark, tables_dir):
 
 
 def revenue_by_payment_method(spark, tables_dir):
-    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.PAYMENT_SOURCE)
-    return sl.revenue_by_payment_method(od.order_payments(docs), od.order_headers(docs))
+    docs = documents(spark, tables_dir, ["data_criacao"] + od.PAYMENT_SOURCE)
+    return sl.revenue_by_payment_method(od.payments_with_date(docs))
 
 
 def revenue_by_state_month(spark, tables_dir):

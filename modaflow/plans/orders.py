@@ -101,8 +101,12 @@ def delivery_addresses(docs: DataFrame) -> DataFrame:
             .select(F.col("numero").alias("numero_pedido"), "endereco_entrega.*"))
 
 
-def lines_with_order(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line with its order's date, customer, status and totals (left join on the order)."""
+def join_lines_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line with its order's date, customer, status and totals, by a left join on the order.
+
+    For lines and headers that come from separate tables; when both come from
+    one document table, :func:`lines_with_order` does the same in one pass.
+    """
     h = headers.select("id_pedido", "data_pedido", "id_cliente", "situacao_nome",
                        "valor_envio", "valor_subtotal", "valor_total")
     return (lines.join(h, "id_pedido", "left")
@@ -110,11 +114,45 @@ def lines_with_order(lines: DataFrame, headers: DataFrame) -> DataFrame:
                     "situacao_nome", "valor_envio", "valor_subtotal", "valor_total"))
 
 
-def lines_first_payment(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each line with the method of its order's first payment (position 0), null without one."""
-    first = payments.where(F.col("posicao") == 0).select(
-        "id_pedido", F.col("forma_pagamento_nome").alias("forma_pagamento"))
-    return lines.select("id_pedido", "posicao").join(first, "id_pedido", "left")
+def lines_with_order(docs: DataFrame) -> DataFrame:
+    """Each line with its order's date, customer, status and totals.
+
+    Documents are one per order, so the order columns ride along the line
+    generator: the same rows as a left join of lines to headers, with no
+    shuffle.
+    """
+    exploded = docs.select(*header_columns(), F.posexplode("itens").alias("posicao", "it"))
+    return exploded.select(
+        "id_pedido", "posicao", F.col("it.produto").alias("produto_filho"),
+        parse_decimal("it.quantidade", 18, 3).alias("quantidade"), "data_pedido", "id_cliente",
+        "situacao_nome", "valor_envio", "valor_subtotal", "valor_total")
+
+
+def first_payment_method() -> Column:
+    """Method name of the order's payment at position 0; null without payments."""
+    return F.get(F.col("pagamentos"), 0).getField("forma_pagamento").getField("nome")
+
+
+def lines_first_payment(docs: DataFrame) -> DataFrame:
+    """Each line with the method of its order's first payment, in one pass over the documents."""
+    return docs.select(F.col("numero").alias("id_pedido"), first_payment_method().alias("forma_pagamento"),
+                       F.posexplode("itens").alias("posicao", "it")).select("id_pedido", "posicao", "forma_pagamento")
+
+
+def payments_with_date(docs: DataFrame) -> DataFrame:
+    """Every payment with its order's date (one pass over the documents)."""
+    exploded = docs.select(parse_iso_timestamp("data_criacao").alias("data_pedido"),
+                           F.explode("pagamentos").alias("pg"))
+    return exploded.select("data_pedido", F.col("pg.forma_pagamento.nome").alias("forma_pagamento_nome"),
+                           parse_decimal("pg.valor").alias("valor"))
+
+
+def line_subtotal_sum() -> Column:
+    """Sum of the lines' ``preco_subtotal`` as ``decimal(28,2)``; null when no line has a readable one."""
+    values = F.filter(F.transform(F.coalesce(F.col("itens"), F.array()), lambda it: parse_decimal(it["preco_subtotal"])),
+                      lambda v: v.isNotNull())
+    total = F.aggregate(values, F.lit(0).cast("decimal(28,2)"), lambda acc, v: (acc + v).cast("decimal(28,2)"))
+    return F.when(F.size(values) > 0, total)
 
 
 def fact_order_items(docs: DataFrame, fan_out: bool = True) -> DataFrame:
@@ -132,7 +170,7 @@ def fact_order_items(docs: DataFrame, fan_out: bool = True) -> DataFrame:
         method = F.col("pg.forma_pagamento.nome")
     else:
         rows = lines
-        method = F.get(F.col("pagamentos"), 0).getField("forma_pagamento").getField("nome")
+        method = first_payment_method()
     return rows.select(
         "data_pedido", "id_pedido", "id_cliente",
         id_from_uri_regex("it.produto").alias("id_produto"),

@@ -73,10 +73,9 @@ def revenue_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame
         F.sum("qtd_produto").alias("unidades"))
 
 
-def revenue_by_payment_method(payments: DataFrame, headers: DataFrame) -> DataFrame:
-    """Amount paid per payment method and month, each payment once."""
-    dated = payments.join(headers.select("id_pedido", "data_pedido"), "id_pedido", "left")
-    return dated.groupBy(F.col("forma_pagamento_nome").alias("forma_pagamento"), *_year_month()).agg(
+def revenue_by_payment_method(payments: DataFrame) -> DataFrame:
+    """Amount paid per payment method and month, each payment once (payments carry their order's date)."""
+    return payments.groupBy(F.col("forma_pagamento_nome").alias("forma_pagamento"), *_year_month()).agg(
         F.count(F.lit(1)).alias("pagamentos"), F.sum("valor").alias("valor"))
 
 
@@ -92,11 +91,15 @@ def customers_by_state(customers: DataFrame) -> DataFrame:
         F.countDistinct("id_cliente").alias("clientes"), F.count(F.lit(1)).alias("linhas"))
 
 
-def order_amount_check(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders whose subtotal differs from their lines' sum, or whose total differs from
-    subtotal plus shipping minus discount. A null operand fails its test."""
-    sums = lines.groupBy("id_pedido").agg(F.sum("preco_subtotal").alias("soma_itens"))
-    h = headers.join(sums, "id_pedido", "left").withColumn(
+def line_sums(lines: DataFrame) -> DataFrame:
+    """Per order, the sum of its lines' ``preco_subtotal`` (null when none is known)."""
+    return lines.groupBy("id_pedido").agg(F.sum("preco_subtotal").alias("soma_itens"))
+
+
+def order_amount_check(orders: DataFrame) -> DataFrame:
+    """Orders whose subtotal differs from their lines' sum ``soma_itens``, or whose total differs
+    from subtotal plus shipping minus discount. A null operand fails its test."""
+    h = orders.withColumn(
         "esperado_total", F.col("valor_subtotal") + F.col("valor_envio") - F.col("valor_desconto"))
     items_ok = F.coalesce(F.col("soma_itens") == F.col("valor_subtotal"), F.lit(False))
     total_ok = F.coalesce(F.col("esperado_total") == F.col("valor_total"), F.lit(False))
