@@ -4,8 +4,10 @@ Step order matters and follows the shop's rules: fill empty SKUs, split SKUs,
 inherit base-product names, attach prices, fill prices by name, keep the first
 row per SKU, then drop junk. Junk rows can therefore donate names and prices
 and can win a SKU before being dropped. "First" follows catalogue order
-``(pagina, posicao)``, then the matched base row, then the price record, carried
-as one sortable struct ``_ord`` so every pick is deterministic.
+``(pagina, posicao)``, then the matched base row, then the price record, so
+every pick is deterministic. The single steps are exposed one by one; the
+dimension itself is computed from per-product and per-base aggregates so its
+cost stays linear in the catalogue.
 """
 from __future__ import annotations
 
@@ -91,19 +93,66 @@ def drop_catalog_junk(df: DataFrame, tipo: str = "tipo", sku: str = "sku", nome:
     return df.where(~junk_mask(tipo, sku, nome))
 
 
+def _price_summary(prices: DataFrame) -> DataFrame:
+    """Per product URI: the first price record's prices, and the first non-null value of each price."""
+    p = prices.select(F.col("produto").alias("_uri"), parse_decimal("cheio").alias("cheio"),
+                      parse_decimal("promocional").alias("promo"),
+                      F.struct(F.col("pagina"), F.col("posicao")).alias("_price_ord"))
+    return p.groupBy("_uri").agg(
+        F.min_by(F.struct("cheio", "promo"), "_price_ord").alias("_first_price"),
+        F.min_by("cheio", F.when(F.col("cheio").isNotNull(), F.col("_price_ord"))).alias("_any_cheio"),
+        F.min_by("promo", F.when(F.col("promo").isNotNull(), F.col("_price_ord"))).alias("_any_promo"))
+
+
 def dim_products(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Builds ``produtos``: one row per SKU, junk removed."""
-    split = split_sku(products)
-    named = inherit_parent_names(split, base_products(split))
-    priced = attach_prices(named, prices)
-    order = F.struct(F.struct("pagina", "posicao"), F.col("_base_ord"), F.col("_price_ord"))
-    filled = fill_prices_by_name(priced, "nome_produto", order).withColumn("_ord", order)
-    first = first_by_order(filled, ["sku"], "_ord",
-                           ["id", "nome_produto", "removido", "tipo", "cor_estampa", "numero_tamanho",
-                            "preco_cheio", "preco_promocional"])
-    kept = drop_catalog_junk(first, tipo="tipo", sku="sku", nome="nome_produto")
+    """Builds ``produtos``: one row per SKU, junk removed.
+
+    Equal to running the steps row by row (inherit names, attach prices, fill
+    by name, keep the first row per SKU, drop junk), but without ever forming
+    the product x base-name pairs: a base SKU with many names (all empty SKUs
+    share one) would otherwise multiply its products quadratically.
+
+    - The first row of a SKU is its first product in catalogue order, with
+      that product's first base name and first price record.
+    - A name's price donor is the first product in catalogue order that
+      carries the name and has a price: its own name, or, for an unnamed
+      product, any name of its base SKU. Per base SKU only the first unnamed
+      product with a price matters, so donors come from one row per product
+      and one row per (base, name), never from pairs.
+    """
+    split = split_sku(products).withColumn("_pord", F.struct("pagina", "posicao"))
+    bases = base_products(split)
+    first_base = first_by_order(bases, ["todos_sku"], "_base_ord", ["nome_produto"]).select(
+        F.col("todos_sku").alias("_b"), F.col("nome_produto").alias("_first_base_name"))
+    summary = _price_summary(prices)
+    rows = split.join(summary, split["resource_uri"] == summary["_uri"], "left").drop("_uri")
+
+    # Donor candidates: (name, catalogue order, value) for each price column.
+    named = rows.where(F.col("nome").isNotNull()).select(
+        F.col("nome").alias("_name"), "_pord", "_any_cheio", "_any_promo")
+    unnamed = rows.where(F.col("nome").isNull())
+    best_unnamed = unnamed.groupBy("todos_sku").agg(
+        *[F.min_by(F.struct(F.col("_pord"), F.col(c)), F.when(F.col(c).isNotNull(), F.col("_pord"))).alias(c)
+          for c in ("_any_cheio", "_any_promo")])
+    base_names = bases.where(F.col("nome_produto").isNotNull()).select("todos_sku", F.col("nome_produto").alias("_name"))
+    via_base = base_names.join(best_unnamed, "todos_sku")
+    candidates = named.select("_name", *[F.struct(F.col("_pord"), F.col(c)).alias(c) for c in ("_any_cheio", "_any_promo")]) \
+        .unionByName(via_base.select("_name", "_any_cheio", "_any_promo"))
+    donors = candidates.groupBy("_name").agg(*[
+        F.min_by(F.col(f"{c}.{c}"), F.when(F.col(f"{c}.{c}").isNotNull(), F.col(f"{c}._pord"))).alias(f"_donor{c}")
+        for c in ("_any_cheio", "_any_promo")])
+
+    first = first_by_order(rows, ["sku"], "_pord",
+                           ["id", "nome", "todos_sku", "removido", "tipo", "cor_estampa", "numero_tamanho",
+                            "_first_price"])
+    first = (first.join(first_base, first["todos_sku"] == first_base["_b"], "left")
+             .withColumn("nome_produto", F.coalesce(F.col("nome"), F.col("_first_base_name"))))
+    filled = first.join(donors, first["nome_produto"] == donors["_name"], "left")
+    kept = drop_catalog_junk(filled, tipo="tipo", sku="sku", nome="nome_produto")
     return kept.select(
         F.col("id").alias("id_produto"), "nome_produto", "removido", F.col("tipo").alias("tipo_produto"),
-        "cor_estampa", "numero_tamanho", "preco_cheio", "preco_promocional",
+        "cor_estampa", "numero_tamanho",
+        F.coalesce(F.col("_first_price.cheio"), F.col("_donor_any_cheio")).alias("preco_cheio"),
+        F.coalesce(F.col("_first_price.promo"), F.col("_donor_any_promo")).alias("preco_promocional"),
         category_first_word("nome_produto").alias("categoria"),
     )
