@@ -63,19 +63,20 @@ def category_first_word(col: str | Column) -> Column:
     return F.nullif(word, F.lit(""))
 
 
-def parse_brl(col: str | Column) -> Column:
+def parse_brl(col: str | Column, strict: bool = False) -> Column:
     """Brazilian money text to ``decimal(18,2)``.
 
     Removes ``R$``, every dot and all whitespace (no-break spaces included), then
     turns the comma into the decimal point. ``R$ 1.234,56`` is 1234.56; a dotted
     decimal such as ``12.50`` therefore reads as 1250.00, as the shop's loader did.
-    Empty or unreadable text is null.
+    Empty text is null. Unreadable text is null, or, with ``strict``, fails the
+    job (ANSI cast), as a load that must not silently lose amounts would want.
     """
     c = F.regexp_replace(_c(col), r"R\$", "")
     c = F.regexp_replace(c, r"\.", "")
     c = F.regexp_replace(c, r"(?U)\s+", "")
-    c = F.regexp_replace(c, ",", ".")
-    return F.nullif(c, F.lit("")).try_cast("decimal(18,2)")
+    c = F.nullif(F.regexp_replace(c, ",", "."), F.lit(""))
+    return c.cast("decimal(18,2)") if strict else c.try_cast("decimal(18,2)")
 
 
 def fold_accents(col: str | Column) -> Column:

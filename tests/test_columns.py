@@ -100,3 +100,12 @@ def test_parse_iso_timestamp(spark, text, ok):
 ])
 def test_normalize_header(name, expected):
     assert normalize_header(name) == expected
+
+
+def test_parse_brl_strict(spark):
+    from pyspark.errors import ArithmeticException, NumberFormatException, PySparkException
+    ok = spark.createDataFrame([("R$ 1,00",), (None,), ("",)], "v string").select(parse_brl("v", strict=True))
+    assert [r[0] for r in ok.collect()] == [Decimal("1.00"), None, None]
+    bad = spark.createDataFrame([("sob consulta",)], "v string").select(parse_brl("v", strict=True))
+    with pytest.raises((NumberFormatException, ArithmeticException, PySparkException)):
+        bad.collect()
