@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modaflow.functions import normalize_headers, parse_decimal, parse_iso_timestamp
-from modaflow.operators import count_rows, multiset_equal, union_batches
+from modaflow.functions import (
+    category_first_word, id_from_uri_regex, id_from_uri_tail, normalize_headers, parse_decimal,
+    parse_iso_timestamp,
+)
+from modaflow.operators import count_rows, first_by_order, multiset_equal, union_batches
 from modaflow.plans import customers as cust
 from modaflow.plans import forecasting as fc
 from modaflow.plans import market as mk
@@ -180,14 +183,12 @@ def lines_first_payment(spark, tables_dir):
 
 
 def customer_id_from_uri(spark, tables_dir):
-    from modaflow.functions import id_from_uri_tail
     return documents(spark, tables_dir, ["cliente"]).select(
         F.col("numero").alias("id_pedido"), F.col("cliente.resource_uri").alias("resource_uri"),
         id_from_uri_tail("cliente.resource_uri").alias("id_cliente_uri"))
 
 
 def product_id_from_uri(spark, tables_dir):
-    from modaflow.functions import id_from_uri_regex
     return od.order_lines(documents(spark, tables_dir, od.LINE_SOURCE)).select(
         "id_pedido", "posicao", id_from_uri_regex("produto_filho").alias("id_produto"))
 
@@ -263,7 +264,6 @@ def fill_prices_by_name(spark, tables_dir):
 
 
 def first_product_per_sku(spark, tables_dir):
-    from modaflow.operators import first_by_order
     products = _products(spark, tables_dir).withColumn("sku", F.coalesce(F.col("sku"), F.lit("")))
     return first_by_order(products, ["sku"], F.struct("pagina", "posicao"), ["id"])
 
@@ -273,7 +273,6 @@ def drop_catalog_junk(spark, tables_dir):
 
 
 def product_category(spark, tables_dir):
-    from modaflow.functions import category_first_word
     return _products(spark, tables_dir).select("id", category_first_word("nome").alias("categoria"))
 
 

@@ -191,12 +191,20 @@ def forecast_components(models: DataFrame, calendar: DataFrame, by: Sequence[str
 
 
 def _join_models(models: DataFrame, calendar: DataFrame, by: Sequence[str]) -> DataFrame:
-    # One coefficient row per series: the join multiplies nothing. Without keys
-    # there is a single model row; the join on an always-true constant key
-    # keeps it an equi-join.
+    """Attaches each series' coefficient row to its calendar dates.
+
+    With keys this is an equi-join on them (one model row per key, so nothing
+    multiplies). Without keys there is exactly one model: its coefficients,
+    a few dozen numbers, become literals, so no join is needed at all.
+    """
     if by:
         return calendar.join(models, list(by))
-    return calendar.withColumn("_serie", F.lit(0)).join(models.withColumn("_serie", F.lit(0)), "_serie")
+    fields = [f.split(" ")[0] for f in MODEL_FIELDS.split(", ")]
+    row = models.select(*fields).first()
+    if row is None:
+        return calendar.select("*", *[F.lit(None).cast(models.schema[f].dataType).alias(f) for f in fields]).where(
+            F.lit(False))
+    return calendar.select("*", *[F.lit(row[f]).cast(models.schema[f].dataType).alias(f) for f in fields])
 
 
 def _normal_quantile(p: float) -> float:

@@ -25,13 +25,11 @@ PRODUCT_COLUMNS = [
 
 def split_sku(products: DataFrame) -> DataFrame:
     """Adds ``sku`` (null as ''), ``todos_sku`` (base), ``cor_estampa`` and ``numero_tamanho``."""
-    parts = sku_parts("sku")
-    return (products.withColumn("sku", F.coalesce(F.col("sku"), F.lit("")))
-            .withColumn("_parts", parts)
-            .withColumn("todos_sku", F.col("_parts.base"))
-            .withColumn("cor_estampa", F.col("_parts.colour"))
-            .withColumn("numero_tamanho", F.col("_parts.size"))
-            .drop("_parts"))
+    filled = F.coalesce(F.col("sku"), F.lit(""))
+    with_parts = products.select(*[filled.alias("sku") if c == "sku" else F.col(c) for c in products.columns],
+                                 sku_parts(filled).alias("_parts"))
+    return with_parts.select(*products.columns, F.col("_parts.base").alias("todos_sku"),
+                             F.col("_parts.colour").alias("cor_estampa"), F.col("_parts.size").alias("numero_tamanho"))
 
 
 def base_products(split: DataFrame, name_col: str = "nome") -> DataFrame:
@@ -120,7 +118,7 @@ def dim_products(products: DataFrame, prices: DataFrame) -> DataFrame:
       product with a price matters, so donors come from one row per product
       and one row per (base, name), never from pairs.
     """
-    split = split_sku(products).withColumn("_pord", F.struct("pagina", "posicao"))
+    split = split_sku(products.select("*", F.struct("pagina", "posicao").alias("_pord")))
     bases = base_products(split)
     first_base = first_by_order(bases, ["todos_sku"], "_base_ord", ["nome_produto"]).select(
         F.col("todos_sku").alias("_b"), F.col("nome_produto").alias("_first_base_name"))

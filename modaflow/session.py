@@ -44,9 +44,15 @@ def scale_settings(total_input_bytes: int, target_partition_bytes: int = 256 * M
     }
 
 
-def apply_scale_settings(spark: SparkSession, *paths: str, target_partition_bytes: int = 256 * MB) -> dict[str, str]:
-    """Applies :func:`scale_settings` for the inputs under ``paths`` to the running session."""
-    settings = scale_settings(input_bytes(spark, *paths), target_partition_bytes)
+def apply_scale_settings(spark: SparkSession, *paths: str, target_partition_bytes: int = 256 * MB,
+                         min_partitions: int | None = None) -> dict[str, str]:
+    """Applies :func:`scale_settings` for the inputs under ``paths`` to the running session.
+
+    Shuffles never start with fewer partitions than the cluster has task slots
+    (``defaultParallelism``) unless ``min_partitions`` says otherwise.
+    """
+    floor = min_partitions or spark.sparkContext.defaultParallelism
+    settings = scale_settings(input_bytes(spark, *paths), target_partition_bytes, min_partitions=floor)
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings
