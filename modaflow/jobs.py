@@ -276,6 +276,11 @@ def product_category(spark, tables_dir):
     return _products(spark, tables_dir).select("id", category_first_word("nome").alias("categoria"))
 
 
+def conflicting_price_records(spark, tables_dir):
+    """Validation: products whose landed price records disagree."""
+    return pr.conflicting_price_records(_prices(spark, tables_dir))
+
+
 def build_product_dimension(spark, tables_dir):
     return replace_table(_dim_products(spark, tables_dir), "produtos")
 
@@ -401,6 +406,11 @@ def market_revenue_by_state_month(spark, tables_dir):
     return mk.market_revenue_by_state_month(_market_orders(spark, tables_dir))
 
 
+def orders_by_state_status(spark, tables_dir):
+    """Marketplace orders per state and status, with each status's share of the state's orders."""
+    return mk.orders_by_state_status(_market_lines(spark, tables_dir, numbered=False))
+
+
 def load_competitor_prices(spark, tables_dir):
     return replace_table(_competitor(spark, tables_dir), "dw.fato_precos_concorrente")
 

@@ -104,3 +104,18 @@ def market_revenue_by_state_month(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pedidos"), F.sum("valor_total").alias("receita"),
         F.sum("frete_total").alias("frete"))
 
+
+
+def orders_by_state_status(lines: DataFrame) -> DataFrame:
+    """Marketplace orders and line value per customer state and order status (lower-cased and
+    trimmed), with each status's share of the state's orders. An order counts once per status it
+    shows; null state or status is its own group."""
+    typed = lines.select(F.col("estado_cliente").alias("estado"),
+                         F.trim(F.lower(F.col("situacao_pedido"))).alias("situacao"), "id_pedido",
+                         parse_brl("soma_de_preco_real").alias("_valor"))
+    per = typed.groupBy("estado", "situacao").agg(
+        F.count_distinct("id_pedido").alias("pedidos"), F.sum("_valor").alias("valor"))
+    totals = typed.groupBy("estado").agg(F.count_distinct("id_pedido").alias("_total"))
+    joined = per.join(totals, per["estado"].eqNullSafe(totals["estado"]), "left").drop(totals["estado"])
+    return joined.select("estado", "situacao", "pedidos", "valor",
+                         F.try_divide(F.col("pedidos").cast("double"), F.col("_total")).alias("participacao"))

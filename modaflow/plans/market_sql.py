@@ -111,3 +111,13 @@ FROM information_schema.columns WHERE table_name IN ('market_order_lines', 'comp
 STREAMING_INSERTS_PER_ORDER_SQL = """
 SELECT id_pedido, count(*) AS linhas, count(DISTINCT lote) AS lotes, max(inserted_at) AS ultimo
 FROM order_inserts GROUP BY id_pedido"""
+
+ORDERS_BY_STATE_STATUS_SQL = f"""
+WITH typed AS (SELECT estado_cliente AS estado, trim(lower(situacao_pedido)) AS situacao, id_pedido,
+                      {_brl('soma_de_preco_real')} AS valor FROM market_order_lines),
+per AS (SELECT estado, situacao, count(DISTINCT id_pedido) AS pedidos, CAST(sum(valor) AS DECIMAL(28,2)) AS valor
+        FROM typed GROUP BY ALL),
+tot AS (SELECT estado, count(DISTINCT id_pedido) AS total FROM typed GROUP BY ALL)
+SELECT p.estado, p.situacao, p.pedidos, p.valor,
+       CASE WHEN t.total > 0 THEN CAST(p.pedidos AS DOUBLE) / t.total END AS participacao
+FROM per p LEFT JOIN tot t ON p.estado IS NOT DISTINCT FROM t.estado"""

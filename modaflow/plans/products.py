@@ -154,3 +154,17 @@ def dim_products(products: DataFrame, prices: DataFrame) -> DataFrame:
         F.coalesce(F.col("_first_price.promo"), F.col("_donor_any_promo")).alias("preco_promocional"),
         category_first_word("nome_produto").alias("categoria"),
     )
+
+
+def conflicting_price_records(prices: DataFrame) -> DataFrame:
+    """Products whose price records disagree: more than one record for the URI and more than one
+    distinct list or promotional price among them (null counts as a value)."""
+    p = prices.select("produto", parse_decimal("cheio").alias("cheio"), parse_decimal("promocional").alias("promo"))
+    grouped = p.groupBy("produto").agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.count_distinct(F.coalesce(F.col("cheio").cast("string"), F.lit("\u0000"))).alias("_cheios"),
+        F.count_distinct(F.coalesce(F.col("promo").cast("string"), F.lit("\u0000"))).alias("_promos"),
+        F.min("cheio").alias("cheio_min"), F.max("cheio").alias("cheio_max"))
+    return (grouped.where((F.col("registros") > 1) & ((F.col("_cheios") > 1) | (F.col("_promos") > 1)))
+            .select("produto", "registros", "cheio_min", "cheio_max",
+                    (F.col("_cheios") > 1).alias("cheio_difere"), (F.col("_promos") > 1).alias("promocional_difere")))

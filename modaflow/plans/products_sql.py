@@ -105,3 +105,14 @@ PRODUCT_CATEGORY_SQL = """
 SELECT id, NULLIF(regexp_extract(nome, '^[\\s\\p{Z}]*([^\\s\\p{Z}]+)', 1), '') AS categoria FROM shop_products"""
 
 BUILD_PRODUCT_DIMENSION_SQL = "WITH " + _DIM + "\nSELECT * FROM dim"
+
+CONFLICTING_PRICE_RECORDS_SQL = """
+WITH p AS (SELECT produto, TRY_CAST(cheio AS DECIMAL(18,2)) AS cheio, TRY_CAST(promocional AS DECIMAL(18,2)) AS promo
+           FROM product_prices),
+g AS (
+  SELECT produto, count(*) AS registros, count(DISTINCT COALESCE(CAST(cheio AS VARCHAR), chr(0))) AS c,
+         count(DISTINCT COALESCE(CAST(promo AS VARCHAR), chr(0))) AS q, min(cheio) AS cheio_min, max(cheio) AS cheio_max
+  FROM p GROUP BY produto
+)
+SELECT produto, registros, cheio_min, cheio_max, c > 1 AS cheio_difere, q > 1 AS promocional_difere
+FROM g WHERE registros > 1 AND (c > 1 OR q > 1)"""

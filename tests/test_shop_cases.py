@@ -115,3 +115,15 @@ def test_forecast_accuracy_laws(spark, data_dir):
         assert math.isfinite(r["yhat"]) and abs(r["erro_abs"] - abs(r["y"] - r["yhat"])) < 1e-6 * max(1, abs(r["y"]))
         per_cat[r["categoria"]] = per_cat.get(r["categoria"], 0) + 1
     assert max(per_cat.values()) <= 6
+
+
+def test_conflicting_price_records(spark):
+    from modaflow.plans.products import conflicting_price_records
+    # Made-up price records: product 1 agrees with itself, product 2 disagrees on the list price,
+    # product 3 on the promotion (null against a value), product 4 has one record.
+    prices = spark.createDataFrame([
+        ("/p/1", "10.00", None), ("/p/1", "10.0", None), ("/p/2", "10.00", "5.00"), ("/p/2", "12.00", "5.00"),
+        ("/p/3", "9.00", None), ("/p/3", "9.00", "7.00"), ("/p/4", "1.00", None),
+    ], "produto string, cheio string, promocional string")
+    got = rows(conflicting_price_records(prices), "produto", "registros", "cheio_difere", "promocional_difere")
+    assert got == [("/p/2", 2, True, False), ("/p/3", 2, False, True)]
