@@ -39,13 +39,15 @@ from modaflow.streaming.inserts import read_latest_per_order
 
 # ---------------------------------------------------------------- inputs
 
-def documents(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+def documents(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+              deduplicate: bool = True) -> DataFrame:
     """The reconciled order documents, one per order number: the first extract plus the first
-    retry round that returned each missing listed order. ``columns`` limits what is read."""
+    retry round that returned each missing listed order. ``columns`` limits what is read;
+    ``deduplicate=False`` keeps landed copies."""
     details = read_table(spark, tables_dir, "order_details", DOCUMENT_SCHEMA)
     retries = scan_order_retries(spark, tables_dir)
     rounds = rc.reconcile(scan_order_pages(spark, tables_dir), details, retries)
-    return rc.reconciled_documents(details, retries, rounds, columns)
+    return rc.reconciled_documents(details, retries, rounds, columns, deduplicate)
 
 
 def _fact(spark, tables_dir, fan_out=True):
@@ -203,21 +205,28 @@ def order_amount_check(spark, tables_dir):
 
 # ---------------------------------------------------------------- customers
 
+def _first_addresses(spark, tables_dir):
+    # The first address per CPF is a minimum over order numbers: landed copies of an order
+    # cannot change it, so the documents need no deduplication shuffle here.
+    docs = documents(spark, tables_dir, od.ADDRESS_SOURCE, deduplicate=False)
+    return cust.first_address_per_cpf(od.delivery_addresses(docs))
+
+
 def first_address_per_cpf(spark, tables_dir):
-    first = cust.first_address_per_cpf(od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE)))
+    first = _first_addresses(spark, tables_dir)
     return first.select("cpf", "numero_pedido", "cep", "cidade", "estado")
 
 
 def customers_with_address(spark, tables_dir):
-    first = cust.first_address_per_cpf(od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE)))
+    first = _first_addresses(spark, tables_dir)
     joined = cust.customers_with_address(_customers(spark, tables_dir), first)
     return joined.select("pagina", "posicao", "id", F.col("nome").alias("nome_cliente"), "cpf",
                          "id_endereco", "nome_endereco", "cep", "cidade", "estado")
 
 
 def _dim_customers(spark, tables_dir, null_keys_match=True):
-    return cust.dim_customers(_customers(spark, tables_dir),
-                              od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE)), null_keys_match)
+    docs = documents(spark, tables_dir, od.ADDRESS_SOURCE, deduplicate=False)
+    return cust.dim_customers(_customers(spark, tables_dir), od.delivery_addresses(docs), null_keys_match)
 
 
 def build_customer_dimension(spark, tables_dir):
