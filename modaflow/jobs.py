@@ -496,14 +496,23 @@ def revenue_forecast_by_category(spark, tables_dir):
                                      names=("data", "previsao", "inferior", "superior"))
 
 
-def revenue_forecast_by_state(spark, tables_dir):
+def _state_series(spark, tables_dir):
     docs = documents(spark, tables_dir, ["data_criacao", "valor_subtotal", "endereco_entrega"])
     docs = docs.where(F.col("endereco_entrega.estado").isNotNull())
-    headers = docs.select(F.col("endereco_entrega.estado").alias("estado"),
-                          parse_iso_timestamp("data_criacao").alias("data_pedido"),
-                          parse_decimal("valor_subtotal").alias("valor_subtotal"))
-    series = fc.monthly_series(headers, "data_pedido", "valor_subtotal", ["estado"])
-    return fc.revenue_forecast_table(series, ["estado"], names=("data", "previsao", "inferior", "superior"))
+    orders = docs.select(F.col("endereco_entrega.estado").alias("estado"),
+                         parse_iso_timestamp("data_criacao").alias("data_pedido"),
+                         parse_decimal("valor_subtotal").alias("valor_subtotal"))
+    return fc.monthly_series(orders, "data_pedido", "valor_subtotal", ["estado"])
+
+
+def revenue_forecast_by_state(spark, tables_dir):
+    return fc.revenue_forecast_table(_state_series(spark, tables_dir), ["estado"],
+                                     names=("data", "previsao", "inferior", "superior"))
+
+
+def forecast_accuracy_by_state(spark, tables_dir):
+    """Six-month hold-out errors of the per-state order revenue forecasts, every state at once."""
+    return fc.backtest(_state_series(spark, tables_dir), ["estado"])
 
 
 def market_revenue_forecast(spark, tables_dir):

@@ -127,3 +127,15 @@ def test_conflicting_price_records(spark):
     ], "produto string, cheio string, promocional string")
     got = rows(conflicting_price_records(prices), "produto", "registros", "cheio_difere", "promocional_difere")
     assert got == [("/p/2", 2, True, False), ("/p/3", 2, False, True)]
+
+
+def test_forecast_accuracy_by_state_laws(spark, data_dir):
+    import math
+    import os
+    out = jobs.forecast_accuracy_by_state(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert out
+    counts = {}
+    for r in out:
+        assert math.isfinite(r["yhat"]) and abs(r["erro_abs"] - abs(r["y"] - r["yhat"])) < 1e-6 * max(1, abs(r["y"]))
+        counts[r["estado"]] = counts.get(r["estado"], 0) + 1
+    assert max(counts.values()) <= 6
