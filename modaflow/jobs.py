@@ -87,31 +87,38 @@ def _work(spark, tables_dir, what):
 # ---------------------------------------------------------------- landing and reconciliation
 
 def scan_order_pages_job(spark, tables_dir):
+    """Order summary rows of the landed list pages, in listing order."""
     return scan_order_pages(spark, tables_dir)
 
 
 def scan_order_details_job(spark, tables_dir):
+    """The first extract's order documents as landed, failed fetches left out."""
     return scan_order_details(spark, tables_dir)
 
 
 def valid_order_summaries(spark, tables_dir):
+    """Summaries that can be fetched or counted: with an order number or a non-empty URI."""
     return rc.valid_summaries(scan_order_pages(spark, tables_dir))
 
 
 def distinct_listed_orders(spark, tables_dir):
+    """The set of order numbers the listing announces."""
     return rc.listed_orders(scan_order_pages(spark, tables_dir))
 
 
 def missing_order_details(spark, tables_dir):
+    """Listed order numbers without a document in the first extract."""
     return rc.missing_details(scan_order_pages(spark, tables_dir), scan_order_details(spark, tables_dir))
 
 
 def retry_worklist(spark, tables_dir):
+    """Summary rows of the orders still missing, to be fetched again."""
     summaries = scan_order_pages(spark, tables_dir)
     return rc.retry_worklist(summaries, rc.missing_details(summaries, scan_order_details(spark, tables_dir)))
 
 
 def union_detail_batches(spark, tables_dir):
+    """The first extract and every retry batch as one document table, duplicates kept."""
     details = read_table(spark, tables_dir, "order_details", DOCUMENT_SCHEMA)
     return union_batches(details.withColumn("tentativa", F.lit(None).cast("bigint")),
                          scan_order_retries(spark, tables_dir))
@@ -138,11 +145,13 @@ def land_order_blocks(spark, tables_dir):
 
 
 def landing_duplicates(spark, tables_dir):
+    """Validation: order numbers landed more than once across the extract and the retries."""
     return sl.landing_duplicates(read_table(spark, tables_dir, "order_details", DOCUMENT_SCHEMA),
                                  scan_order_retries(spark, tables_dir))
 
 
 def landing_row_counts(spark, tables_dir):
+    """Monitoring: row counts of everything collected from the shop."""
     retries = scan_order_retries(spark, tables_dir).where(F.col("numero").isNotNull())
     return count_rows([
         ("resumos", scan_order_pages(spark, tables_dir)),
@@ -157,40 +166,49 @@ def landing_row_counts(spark, tables_dir):
 # ---------------------------------------------------------------- order views
 
 def order_headers(spark, tables_dir):
+    """One typed header row per reconciled order: date, amounts, customer, status."""
     return od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE))
 
 
 def order_lines(spark, tables_dir):
+    """One typed row per order line, with its position in the order."""
     return od.order_lines(documents(spark, tables_dir, od.LINE_SOURCE))
 
 
 def order_payments(spark, tables_dir):
+    """One row per payment, with its position in the order."""
     return od.order_payments(documents(spark, tables_dir, od.PAYMENT_SOURCE))
 
 
 def order_shipments(spark, tables_dir):
+    """One row per shipment, with its position in the order."""
     return od.order_shipments(documents(spark, tables_dir, od.SHIPMENT_SOURCE))
 
 
 def delivery_addresses(spark, tables_dir):
+    """One delivery address per order that has one."""
     return od.delivery_addresses(documents(spark, tables_dir, od.ADDRESS_SOURCE))
 
 
 def lines_with_order(spark, tables_dir):
+    """Each order line with its order's date, customer, status and totals."""
     return od.lines_with_order(documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE))
 
 
 def lines_first_payment(spark, tables_dir):
+    """Each order line with the method of its order's first payment."""
     return od.lines_first_payment(documents(spark, tables_dir, od.LINE_SOURCE + od.PAYMENT_SOURCE))
 
 
 def customer_id_from_uri(spark, tables_dir):
+    """The customer id text at the tail of each order's customer URI."""
     return documents(spark, tables_dir, ["cliente"]).select(
         F.col("numero").alias("id_pedido"), F.col("cliente.resource_uri").alias("resource_uri"),
         id_from_uri_tail("cliente.resource_uri").alias("id_cliente_uri"))
 
 
 def product_id_from_uri(spark, tables_dir):
+    """The numeric product id of each order line, from its product URI."""
     return od.order_lines(documents(spark, tables_dir, od.LINE_SOURCE)).select(
         "id_pedido", "posicao", id_from_uri_regex("produto_filho").alias("id_produto"))
 
@@ -213,11 +231,13 @@ def _first_addresses(spark, tables_dir):
 
 
 def first_address_per_cpf(spark, tables_dir):
+    """One delivery address per CPF: the one of the lowest order number."""
     first = _first_addresses(spark, tables_dir)
     return first.select("cpf", "numero_pedido", "cep", "cidade", "estado")
 
 
 def customers_with_address(spark, tables_dir):
+    """Every customer record with the first address of its CPF (null CPFs match)."""
     first = _first_addresses(spark, tables_dir)
     joined = cust.customers_with_address(_customers(spark, tables_dir), first)
     return joined.select("pagina", "posicao", "id", F.col("nome").alias("nome_cliente"), "cpf",
@@ -230,58 +250,70 @@ def _dim_customers(spark, tables_dir, null_keys_match=True):
 
 
 def build_customer_dimension(spark, tables_dir):
+    """Builds and replaces the customer table clientes."""
     return replace_table(_dim_customers(spark, tables_dir), "clientes")
 
 
 def customers_strict_null_cpf(spark, tables_dir):
+    """The customer table where a missing CPF never matches an address."""
     return _dim_customers(spark, tables_dir, null_keys_match=False)
 
 
 def customers_by_state(spark, tables_dir):
+    """Customers and customer rows per delivery state of the customer table."""
     return sl.customers_by_state(_dim_customers(spark, tables_dir))
 
 
 def customer_order_summary(spark, tables_dir):
+    """Per customer: orders, first and last order time, total ordered value."""
     return sl.customer_order_summary(od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE)))
 
 
 # ---------------------------------------------------------------- products
 
 def split_sku(spark, tables_dir):
+    """Each product's SKU split into base, colour and size."""
     return pr.split_sku(_products(spark, tables_dir)).select(
         "id", "sku", "todos_sku", "cor_estampa", "numero_tamanho")
 
 
 def base_products(spark, tables_dir):
+    """Distinct base SKUs with their names, from products without colour and size."""
     return pr.base_products(pr.split_sku(_products(spark, tables_dir))).select("todos_sku", "nome_produto")
 
 
 def inherit_parent_names(spark, tables_dir):
+    """Each product with its own name, or else its base product's name."""
     split = pr.split_sku(_products(spark, tables_dir))
     return pr.inherit_parent_names(split, pr.base_products(split)).select("id", "todos_sku", "nome_produto")
 
 
 def products_with_prices(spark, tables_dir):
+    """Each product with the list and promotional prices of its price records."""
     return pr.attach_prices(_products(spark, tables_dir), _prices(spark, tables_dir)).select(
         "id", "preco_cheio", "preco_promocional")
 
 
 def fill_prices_by_name(spark, tables_dir):
+    """Missing prices filled with the first known price of a product of the same name."""
     priced = pr.attach_prices(_products(spark, tables_dir), _prices(spark, tables_dir))
     order = F.struct(F.struct("pagina", "posicao"), F.col("_price_ord"))
     return pr.fill_prices_by_name(priced, "nome", order).select("id", "nome", "preco_cheio", "preco_promocional")
 
 
 def first_product_per_sku(spark, tables_dir):
+    """The first catalogue record of each SKU."""
     products = _products(spark, tables_dir).withColumn("sku", F.coalesce(F.col("sku"), F.lit("")))
     return first_by_order(products, ["sku"], F.struct("pagina", "posicao"), ["id"])
 
 
 def drop_catalog_junk(spark, tables_dir):
+    """Catalogue records left after removing simple-type, duplicated and draft products."""
     return pr.drop_catalog_junk(_products(spark, tables_dir)).select("id")
 
 
 def product_category(spark, tables_dir):
+    """Each product's category: the first word of its name."""
     return _products(spark, tables_dir).select("id", category_first_word("nome").alias("categoria"))
 
 
@@ -291,49 +323,60 @@ def conflicting_price_records(spark, tables_dir):
 
 
 def build_product_dimension(spark, tables_dir):
+    """Builds and replaces the product table produtos."""
     return replace_table(_dim_products(spark, tables_dir), "produtos")
 
 
 # ---------------------------------------------------------------- fact and sales
 
 def build_order_items_fact(spark, tables_dir):
+    """Builds and replaces the order-line fact itens_pedidos (one row per line and payment)."""
     return replace_table(_fact(spark, tables_dir), "itens_pedidos")
 
 
 def order_items_single_payment(spark, tables_dir):
+    """Builds the order-line fact with one row per line and the first payment method."""
     return replace_table(_fact(spark, tables_dir, fan_out=False), "itens_pedidos_pagamento_unico")
 
 
 def monthly_revenue(spark, tables_dir):
+    """Net revenue per month as the forecast reads it (order subtotal over fact rows)."""
     return sl.monthly_revenue(_fact(spark, tables_dir))
 
 
 def monthly_revenue_per_order(spark, tables_dir):
+    """Net revenue per month counting each order's subtotal once."""
     return sl.monthly_revenue(_fact(spark, tables_dir), grain="order")
 
 
 def product_units(spark, tables_dir):
+    """Units sold and a name for every product of the fact."""
     return sl.product_units(_fact(spark, tables_dir))
 
 
 def top_selling_products(spark, tables_dir):
+    """The five products with most units sold."""
     return sl.top_products(_fact(spark, tables_dir), 5)
 
 
 def top_products_by_category(spark, tables_dir):
+    """The five best sellers of each category."""
     return sl.top_products_by_category(sl.product_units(_fact(spark, tables_dir)),
                                        _dim_products(spark, tables_dir), 5)
 
 
 def units_by_product_month(spark, tables_dir):
+    """Units and fact rows per product and month."""
     return sl.units_by_product_month(_fact(spark, tables_dir))
 
 
 def revenue_by_category_month(spark, tables_dir):
+    """Line revenue and units per product category and month."""
     return sl.revenue_by_category_month(_fact(spark, tables_dir), _dim_products(spark, tables_dir))
 
 
 def revenue_by_payment_method(spark, tables_dir):
+    """Amount paid per payment method and month, each payment once."""
     docs = documents(spark, tables_dir, ["data_criacao"] + od.PAYMENT_SOURCE)
     return sl.revenue_by_payment_method(od.payments_with_date(docs))
 
@@ -365,6 +408,7 @@ def stage_shop_tables(spark, tables_dir):
 
 
 def nightly_shop_refresh(spark, tables_dir):
+    """The daily full refresh; returns the load counts."""
     return nightly_refresh(
         spark, scan_order_pages(spark, tables_dir), scan_order_details(spark, tables_dir),
         scan_order_retries(spark, tables_dir), _customers(spark, tables_dir), _products(spark, tables_dir),
@@ -374,28 +418,34 @@ def nightly_shop_refresh(spark, tables_dir):
 # ---------------------------------------------------------------- market feeds
 
 def normalize_csv_headers(spark, tables_dir):
+    """Original and normalized column names of the two market feeds."""
     named = {t: read_table(spark, tables_dir, t).columns for t in ("market_order_lines", "competitor_prices")}
     return spark.createDataFrame(mk.header_table(named),
                                  "tabela string, posicao int, original string, normalizado string")
 
 
 def parse_brl_amounts(spark, tables_dir):
+    """Value and freight of each marketplace line, read from Brazilian money text."""
     return mk.amounts(_market_lines(spark, tables_dir))
 
 
 def market_amount_errors(spark, tables_dir):
+    """Validation: money texts that cannot be read, also written as a side table."""
     return replace_table(mk.amount_errors(_market_lines(spark, tables_dir)), "dw.erros_valores_marketplace")
 
 
 def month_name_numbers(spark, tables_dir):
+    """Each month name found in the marketplace lines with its two-digit number."""
     return mk.month_numbers(read_table(spark, tables_dir, "market_order_lines"))
 
 
 def market_order_dates(spark, tables_dir):
+    """The order date of each marketplace line."""
     return mk.line_dates(_market_lines(spark, tables_dir))
 
 
 def delivered_market_lines(spark, tables_dir):
+    """Line numbers of the delivered marketplace lines."""
     return _market_lines(spark, tables_dir).where(mk.is_delivered()).select("linha")
 
 
@@ -404,14 +454,17 @@ def _market_orders(spark, tables_dir, fold=False):
 
 
 def load_market_orders(spark, tables_dir):
+    """Builds and replaces the delivered marketplace order fact."""
     return replace_table(_market_orders(spark, tables_dir), "dw.fato_pedidos_marketplace")
 
 
 def market_orders_folded_months(spark, tables_dir):
+    """The delivered marketplace orders with accent-insensitive month names."""
     return _market_orders(spark, tables_dir, fold=True)
 
 
 def market_revenue_by_state_month(spark, tables_dir):
+    """Delivered marketplace orders, value and freight per state and month."""
     return mk.market_revenue_by_state_month(_market_orders(spark, tables_dir))
 
 
@@ -421,43 +474,52 @@ def orders_by_state_status(spark, tables_dir):
 
 
 def load_competitor_prices(spark, tables_dir):
+    """Builds and replaces the competitor price fact."""
     return replace_table(_competitor(spark, tables_dir), "dw.fato_precos_concorrente")
 
 
 def competitor_price_by_category(spark, tables_dir):
+    """Competitor price level per category."""
     return mk.competitor_price_by_category(_competitor(spark, tables_dir))
 
 
 def shop_vs_competitor_prices(spark, tables_dir):
+    """Shop against competitor mean price in each category both sell."""
     return mk.shop_vs_competitor(_dim_products(spark, tables_dir), _competitor(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- forecasts
 
 def forecast_series(spark, tables_dir):
+    """The monthly series the shop forecast is fitted on."""
     return fc.forecast_series(sl.monthly_revenue(_fact(spark, tables_dir)))
 
 
 def forecast_calendar(spark, tables_dir):
+    """History months plus the next six month-ends."""
     return fc.forecast_calendar(forecast_series(spark, tables_dir))
 
 
 def forecast_fit(spark, tables_dir):
+    """The fitted forecast model of the shop revenue series."""
     return _fit(forecast_series(spark, tables_dir))
 
 
 def forecast_predict(spark, tables_dir):
+    """Point forecast and 80% interval for every calendar date."""
     series = materialize(forecast_series(spark, tables_dir))
     out = _predict(_fit(series), fc.forecast_calendar(series))
     return out.select("ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_components(spark, tables_dir):
+    """Trend and yearly parts of the forecast."""
     series = materialize(forecast_series(spark, tables_dir))
     return _components(_fit(series), fc.forecast_calendar(series))
 
 
 def forecast_backtest(spark, tables_dir):
+    """Errors of a forecast of the last six months from the earlier ones."""
     return fc.backtest(forecast_series(spark, tables_dir))
 
 
@@ -488,10 +550,12 @@ def monthly_revenue_forecast(spark, tables_dir):
 
 
 def revenue_forecast_month_starts(spark, tables_dir):
+    """The shop revenue forecast with its future dates on month starts."""
     return _shop_revenue_forecast(spark, tables_dir, "month_start")
 
 
 def revenue_forecast_by_category(spark, tables_dir):
+    """Monthly line revenue forecast for every product category at once."""
     return fc.revenue_forecast_table(_category_series(spark, tables_dir), ["categoria"],
                                      names=("data", "previsao", "inferior", "superior"))
 
@@ -506,6 +570,7 @@ def _state_series(spark, tables_dir):
 
 
 def revenue_forecast_by_state(spark, tables_dir):
+    """Monthly order revenue forecast for every delivery state at once."""
     return fc.revenue_forecast_table(_state_series(spark, tables_dir), ["estado"],
                                      names=("data", "previsao", "inferior", "superior"))
 
@@ -516,6 +581,7 @@ def forecast_accuracy_by_state(spark, tables_dir):
 
 
 def market_revenue_forecast(spark, tables_dir):
+    """Monthly delivered marketplace revenue forecast."""
     orders = _market_orders(spark, tables_dir)
     series = fc.monthly_series(orders, "data_pedido", "valor_total")
     return fc.revenue_forecast_table(series, names=("data", "previsao", "inferior", "superior"))
@@ -548,6 +614,7 @@ def order_insert_audit_log(spark, tables_dir):
 
 
 def streaming_inserts_per_order(spark, tables_dir):
+    """Running inserted rows, batches and latest insert time per order, from the insert stream."""
     out, checkpoint = _stream_paths(spark, tables_dir, "insercoes_por_pedido")
     stream = _insert_feed(spark, tables_dir)
     run_inserts_per_order(stream, out, checkpoint)
