@@ -590,8 +590,15 @@ def market_revenue_forecast(spark, tables_dir):
 # ---------------------------------------------------------------- streams
 
 def _stream_paths(spark, tables_dir, what):
-    tag = source_tag(tables_dir)
-    return (f"{warehouse_root(spark)}/_streams/{what}_{tag}", f"{checkpoint_root(spark)}/{what}_{tag}")
+    """Output folder and checkpoint of a stream job. The checkpoint is keyed by both the input and
+    the output location: a checkpoint belongs to its sink, so a new output never resumes an old one."""
+    out = f"{warehouse_root(spark)}/_streams/{what}_{source_tag(tables_dir)}"
+    return out, f"{checkpoint_root(spark)}/{what}_{source_tag(tables_dir, out)}"
+
+
+def _exists(spark, path):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def _insert_feed(spark, tables_dir):
@@ -610,6 +617,8 @@ def order_insert_audit_log(spark, tables_dir):
     out, checkpoint = _stream_paths(spark, tables_dir, "log_pedidos")
     stream = _insert_feed(spark, tables_dir)
     run_insert_audit_log(stream, out, checkpoint)
+    if not _exists(spark, out):  # a feed that never had a row
+        return spark.createDataFrame([], "id bigint, pedido_id bigint, cliente_id bigint, data_log timestamp_ntz")
     return spark.read.parquet(out).select("id", "pedido_id", "cliente_id", "data_log")
 
 
@@ -618,4 +627,6 @@ def streaming_inserts_per_order(spark, tables_dir):
     out, checkpoint = _stream_paths(spark, tables_dir, "insercoes_por_pedido")
     stream = _insert_feed(spark, tables_dir)
     run_inserts_per_order(stream, out, checkpoint)
+    if not _exists(spark, out):  # a feed that never had a row
+        return spark.createDataFrame([], "id_pedido bigint, linhas bigint, lotes bigint, ultimo timestamp_ntz")
     return read_latest_per_order(spark, out)

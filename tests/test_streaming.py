@@ -78,3 +78,14 @@ def test_audit_job_on_feed_folder(spark, scratch_dir):
     assert log.count() == 5 and log.select("id").distinct().count() == 5
     counts = {r["id_pedido"]: r["linhas"] for r in jobs.streaming_inserts_per_order(spark, f"{scratch_dir}/tables").collect()}
     assert counts == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+def test_new_output_never_resumes_an_old_checkpoint(spark, data_dir, scratch_dir, monkeypatch):
+    from modaflow import jobs
+    path = os.path.join(data_dir, "sf0.001")
+    n = spark.read.parquet(os.path.join(path, "order_inserts.parquet")).count()
+    assert jobs.order_insert_audit_log(spark, path).count() == n
+    # Same input and checkpoint folder, but a new output location: the log must be whole again.
+    monkeypatch.setattr(jobs, "warehouse_root", lambda session: scratch_dir)
+    assert jobs.order_insert_audit_log(spark, path).count() == n
+    assert jobs.streaming_inserts_per_order(spark, path).count() > 0
