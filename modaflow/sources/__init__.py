@@ -11,6 +11,7 @@ from modaflow.sources.scans import (
     scan_documents,
     scan_order_details,
     scan_order_pages,
+    scan_pages,
     scan_order_retries,
     with_file_order,
     with_line_numbers,
@@ -29,7 +30,7 @@ from modaflow.sources.sinks import (
 
 __all__ = [
     "DOCUMENT_SCHEMA", "NULL_TOKENS", "null_tokens", "with_csv_order", "scan_table", "PAGE_SCHEMA", "RETRY_SCHEMA", "read_table", "scan_csv_strings",
-    "scan_documents", "scan_order_details", "scan_order_pages", "scan_order_retries",
+    "scan_documents", "scan_order_details", "scan_order_pages", "scan_pages", "scan_order_retries",
     "with_file_order", "with_line_numbers", "append_table", "checkpoint_root",
     "land_json_blocks", "materialize", "read_json_blocks", "replace_table", "stage_tables", "warehouse_root",
 ]

@@ -93,6 +93,12 @@ def scan_order_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages_to_summaries(read_table(spark, tables_dir, "order_pages", PAGE_SCHEMA))
 
 
+def scan_pages(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Order summary rows from list pages landed in any file format (JSON lines or arrays by
+    default), read with the declared page schema."""
+    return pages_to_summaries(spark.read.schema(PAGE_SCHEMA).format(fmt).load(path))
+
+
 def scan_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV with a header, every column as text; doubled quotes escape, as spreadsheets write them.
 

@@ -49,3 +49,20 @@ def test_land_order_blocks_job(spark, scratch_dir):
     shop = write_shop_tables(spark, scratch_dir)
     got = sorted(r["numero"] for r in jobs.land_order_blocks(spark, shop).collect())
     assert got == [1, 2, 2, 3, 4]
+
+
+def test_pages_landed_as_json(spark, scratch_dir):
+    """Made-up list pages, landed as JSON the way the shop's API returns them."""
+    from modaflow.sources import scan_pages
+    pages = [
+        '{"pagina": 1, "meta": {"limit": 20, "offset": 0, "total_count": 3, "next": "/p2"},'
+        ' "objects": [{"numero": 1, "resource_uri": "/api/v1/pedido/1"}, {"numero": 2, "resource_uri": ""}]}',
+        '{"pagina": 2, "meta": {"limit": 20, "offset": 20, "total_count": 3, "next": null},'
+        ' "objects": [], "results": [{"numero": 3, "resource_uri": "/api/v1/pedido/3", "situacao_codigo": "ok"}]}',
+        '{"pagina": 3, "meta": {"limit": 20, "offset": 40, "total_count": 3, "next": null}, "objects": []}',
+    ]
+    with open(f"{scratch_dir}/pages.json", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(pages) + "\n")
+    got = sorted((r["pagina"], r["posicao"], r["numero"], r["resource_uri"])
+                 for r in scan_pages(spark, f"{scratch_dir}/pages.json").collect())
+    assert got == [(1, 0, 1, "/api/v1/pedido/1"), (1, 1, 2, ""), (2, 0, 3, "/api/v1/pedido/3")]
