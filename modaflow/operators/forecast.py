@@ -91,10 +91,10 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
         beta = new
 
     resid = ys - X @ beta
-    # Residual spread on the effective residual degrees of freedom: n minus the trace of the
-    # penalized hat matrix, so heavily fitted series do not get overconfident intervals.
-    hat_trace = float(np.sum(X * np.linalg.solve(A, X.T).T))
-    dof = max(len(ys) - hat_trace, 1.0)
+    # Noise from leave-one-out residuals e_i / (1 - h_ii) of the penalized fit: an estimate of
+    # out-of-sample error, where in-sample residuals of a flexible fit understate it.
+    leverage = np.clip(np.sum(X * np.linalg.solve(A, X.T).T, axis=1), 0.0, 0.95)
+    loo = resid / (1.0 - leverage)
     deltas = beta[idx_cp]
     return {
         "t0": frame["ds"].iloc[0].date(),
@@ -106,7 +106,7 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
         "deltas": [float(d) for d in deltas],
         "fourier_cos": [float(v) for v in beta[2 + len(cps):2 + len(cps) + fourier_order]],
         "fourier_sin": [float(v) for v in beta[2 + len(cps) + fourier_order:2 + len(cps) + n_f]],
-        "sigma": float(np.sqrt(np.sum(resid ** 2) / dof) * y_scale),
+        "sigma": float(np.sqrt(np.mean(loo ** 2)) * y_scale),
         "t_last": 1.0,
         "delta_scale": float(np.mean(np.abs(deltas))) if len(deltas) else 0.0,
         "n_obs": int(len(t)),
