@@ -57,3 +57,21 @@ def test_backtest_errors(spark):
     assert len(out) == 6
     for r in out:
         assert math.isfinite(r["yhat"]) and abs(r["erro_abs"] - abs(r["y"] - r["yhat"])) < 1e-9
+
+
+def test_interval_covers_held_out_months(spark):
+    """On planted trend + season + noise series, about 80% of held-out months fall inside the band."""
+    import random
+    rng = random.Random(7)
+    rows = []
+    for k in range(40):
+        for i in range(54):
+            d = dt.date(2020 + i // 12, i % 12 + 1, 1)
+            y = 1000 + 5 * i + 80 * math.sin(2 * math.pi * (i % 12) / 12) + rng.gauss(0, 40)
+            rows.append((f"s{k}", d, y, i >= 48))
+    df = spark.createDataFrame(rows, "k string, ds date, y double, held boolean")
+    models = forecast_fit(df.where("NOT held").drop("held"), ["k"])
+    pred = forecast_predict(models, df.where("held").drop("held"), ["k"])
+    inside = pred.agg(F.avg(((F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper")))
+                            .cast("double"))).first()[0]
+    assert 0.65 <= inside <= 0.95
