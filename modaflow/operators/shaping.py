@@ -32,11 +32,12 @@ def select_existing(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def flatten_struct(df: DataFrame, sep: str = "_", max_level: int | None = None) -> DataFrame:
-    """Flattens struct columns into ``parent_child`` columns; arrays are left whole."""
+    """Flattens struct columns into ``parent_child`` columns, ``max_level`` levels of nesting deep
+    (all levels when None); arrays are left whole."""
     def walk(schema: StructType, prefix: list[str], level: int):
         for field in schema.fields:
             path = prefix + [field.name]
-            if isinstance(field.dataType, StructType) and (max_level is None or level < max_level):
+            if isinstance(field.dataType, StructType) and (max_level is None or level <= max_level):
                 yield from walk(field.dataType, path, level + 1)
             else:
                 yield F.col(".".join(f"`{p}`" for p in path)).alias(sep.join(path))
