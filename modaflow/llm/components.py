@@ -1,45 +1,47 @@
-"""Connected components of a link table, by repeated contraction."""
+"""Connected components of a link table, by alternating star contraction."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modaflow.llm.storage import stored
 
+_LINKS_PER_FILE = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Component of every node that has a link.
+    """Component of every node that is linked with another.
 
-    ``links`` has two long columns ``a`` and ``b``. Returns ``node`` and ``root``, one
-    member of its component, the same for all its members. Links of a node to itself and
-    repeated links change nothing; an empty table gives an empty result.
+    ``links`` has two long columns ``a`` and ``b``. Returns ``node`` and ``root``, the smallest member of
+    its component. Links of a node to itself and repeated links change nothing; an empty table
+    gives an empty result.
 
-    Each pass points every node to its smallest neighbour, follows the pointer once more
-    and replaces both ends of each link by what they point to. Node ids should be hashes:
-    then at least about half of the nodes disappear per pass, also on long chains. The
-    aggregations combine map-side, so a node with very many links does not gather in one task.
+    Each round links a node's larger neighbours, then its smaller ones, to the smallest node
+    around it, until every node hangs on its root. Ids should be hashes, so that rounds stay few.
     """
-    links = stored(_proper(links))
-    labels = None
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a"))
-        up = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
-                    .withColumn("up", F.least("node", "up")))
-        up = stored(_replace(up, "up", up))
-        labels = up.withColumnRenamed("up", "root") if labels is None else stored(_replace(labels, "root", up))
-        links = stored(_proper(_replace(_replace(links, "a", up), "b", up)))
-    if labels is None:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return labels
-
-
-def _proper(links: DataFrame) -> DataFrame:
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    return links.where("a <> b").select(low.alias("a"), high.alias("b")).distinct()
-
-
-def _replace(df: DataFrame, column: str, up: DataFrame) -> DataFrame:
-    """``df`` with each value of ``column`` replaced by what it points to, if it points anywhere."""
-    pointers = up.select(F.col("node").alias("_from"), F.col("up").alias("_to"))
-    return (df.join(pointers, df[column] == F.col("_from"), "left")
-            .withColumn(column, F.coalesce("_to", column)).drop("_from", "_to"))
+    links = stored(links.where("a <> b"))
+    state = None
+    while state != (state := tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 32))).first())):
+        parts = max(links.sparkSession.sparkContext.defaultParallelism, state[0] // _LINKS_PER_FILE)
+        links = stored(_link_smaller(_link_larger(links)).coalesce(parts))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Distinct links with the smallest node among ``a`` and all that it links to; one shuffle serves both."""
+    around = F.least("a", F.min("b").over(Window.partitionBy("a")))
+    return links.repartition("a").distinct().withColumn("smallest", around)
+
+
+def _pairs(links: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    structs = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
+    return links.select(F.explode(structs).alias("pair")).select("pair.*").where("a <> b")
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    return _with_smallest(_pairs(links, ("a", "b"), ("b", "a"))).where("b > a").select(F.col("b").alias("a"), F.col("smallest").alias("b"))
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return _pairs(_with_smallest(down), ("a", "smallest"), ("b", "smallest"))

@@ -71,7 +71,7 @@ def fair_mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2,
              .withColumn("_text", F.xxhash64("text")))
     keyed = keyed.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
     copies = copies.toDF("_doc_id", "_from", "_hash", "_takes")
-    return (keyed.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_from"))
+    return (keyed.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_from"))
                        & (F.col("_text") == F.col("_hash")), "left")
             .withColumn("copies", F.coalesce("_takes", F.lit(0)).cast("long"))
             .drop("_text", "_source", "_doc_id", "_from", "_hash", "_takes"))

@@ -21,7 +21,7 @@ from modaflow.llm.storage import stored
 from modaflow.llm.text import hash_words, lower_words, map_rows, mix, ngram_hashes, signed, sorted_groups
 
 #: Shingles that one side of a tile holds on average, 8 bytes each.
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 300_000
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .join(nodes.select("node", "first_id", "size"), "node"))
     tiled = _tiles(clusters, percent)
     texts = docs.select(F.col("doc_id").alias("_doc"), "text").join(
-        tiled, F.col("_doc").eqNullSafe(F.col("first_id"))).select("node", "text", "side", F.explode("tiles").alias("tile"))
+        tiled.hint("merge"), F.col("_doc").eqNullSafe(F.col("first_id"))).select("node", "text", "side", F.explode("tiles").alias("tile"))
     links = (texts.repartition("tile").sortWithinPartitions("tile", "node")
              .mapInArrow(lambda batches: _compare(batches, words, percent), "a long, b long"))
     roots = connected_components(links).join(nodes.select("node", "first_id"), "node")

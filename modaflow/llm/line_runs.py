@@ -83,7 +83,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
              .agg(F.collect_set("line").alias("_shared")))
     keep = row_function(_keep_lines, "text string, n_lines long, n_dropped long")
     rows = docs.drop("n_lines", "n_dropped").withColumn("_text_hash", F.xxhash64("text"))
-    rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")), "left")
+    rows = rows.join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")), "left")
     rows = rows.withColumn("_kept", keep("text", "_shared"))
     return (rows.withColumn("text", F.col("_kept.text")).withColumn("n_lines", F.col("_kept.n_lines"))
             .withColumn("n_dropped", F.col("_kept.n_dropped")).drop("_text_hash", "_doc", "_hash", "_shared", "_kept"))
