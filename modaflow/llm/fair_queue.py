@@ -33,85 +33,58 @@ def capped_targets(sizes: list[int], weights: list[float], max_repeats: int) ->
 
 def fair_mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3,
              seed: int = 17) -> DataFrame:
-    """Takes documents so that each source's words come near its target.
+    """Takes documents so that each source's words come near its target, in an order that mixes them.
 
     Sources, ordered by code point with null last, get ``weights`` in turn and share the total
     size of ``docs``; no source passes ``max_repeats`` times its own size. Each source lists its
     documents in a shuffled order, again and again up to ``max_repeats`` times. A document's
     virtual finish time is the source's words so far divided by the source's target, where a document
     counts as finished once half of it is served; so no source is off by more than half a document.
-    All entries are ranked by finish time, and the mix takes them until it has the total size.
+    All sources have served their targets, together the total size, at time 1, and there the mix ends.
 
-    Returns the rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often
-    the mix takes the document (0 for none); existing columns of these names are replaced. Documents
-    without words are never taken. Equal rows are taken together, equally often. The order depends
-    on ``doc_id``, the text and ``seed`` only, so reruns agree. An empty table stays empty.
+    Returns the rows of ``docs``, range-sorted by ``finish``, their first finish time, with ``size``,
+    ``source_size``, ``target`` and ``copies``, how often the mix takes the document (0 for none); existing
+    columns of these names are replaced. Documents without words are never taken and have a null
+    ``finish``. Equal rows are taken together, equally often. The order depends on ``doc_id``, the text and
+    ``seed`` only, so reruns agree. An empty table stays empty.
 
     Only one row per source comes to the driver, as the weights are a list of sources. Running
     sums go through ranges of the shuffled order, so a source that holds most rows is spread out.
     """
-    spark = docs.sparkSession
     queue = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("_text"), size.cast("long").alias("size"))
-                   .groupBy("doc_id", "source", "_text").agg(F.sum("size").alias("_words"))
+                   .groupBy("doc_id", "source", "_text").agg(F.sum("size").alias("_words"), F.first("size").alias("size"))
                    .withColumn("_order", F.xxhash64("doc_id", "_text", F.lit(seed))))
-    sources = (queue.groupBy("source").agg(F.sum("_words").alias("source_size"),
-                                           F.count("*").alias("_rows")).collect())
+    sources = (queue.groupBy("source").agg(F.sum("_words").alias("source_size"), F.count("*").alias("rows")).collect())
     sources.sort(key=lambda row: (row.source is None, row.source or ""))
     targets = capped_targets([row.source_size for row in sources],
                              [weights[i % len(weights)] for i in range(len(sources))], max_repeats)
-    plan = spark.createDataFrame(
+    plan = docs.sparkSession.createDataFrame(
         [(row.source, row.source_size, target) for row, target in zip(sources, targets)],
-        "source string, source_size long, target double")
-    ranges = max(1, sum(row._rows for row in sources) // _ROWS_PER_RANGE + 1)
+        "_source string, source_size long, target double")
 
-    entries = _finish_times(queue.where("_words > 0"), plan, ranges, max_repeats)
-    taken = _until_budget(entries, sum(row.source_size for row in sources), ranges)
-    copies = taken.groupBy("doc_id", "source", "_text").agg(F.count("*").alias("_takes"))
-    keyed = (docs.drop("source_size", "target", "copies").withColumn("size", size.cast("long"))
-             .withColumn("_text", F.xxhash64("text")))
-    keyed = keyed.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
-    copies = copies.toDF("_doc_id", "_from", "_hash", "_takes")
-    return (keyed.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_from"))
-                       & (F.col("_text") == F.col("_hash")), "left")
-            .withColumn("copies", F.coalesce("_takes", F.lit(0)).cast("long"))
-            .drop("_text", "_source", "_doc_id", "_from", "_hash", "_takes"))
+    served = _running_sums(queue, sum(row.rows for row in sources) // _ROWS_PER_RANGE + 1)
+    served = served.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    middle = F.col("_sum") - F.col("_words") / 2
+    times = F.floor((F.col("target") - middle) / F.col("source_size")) + 1
+    served = served.select(
+        F.col("doc_id").alias("_doc"), F.col("source").alias("_from"), F.col("_text").alias("_hash"), "size", "source_size", "target",
+        F.when(F.col("_words") > 0, middle / F.col("target")).alias("finish"),
+        F.when(F.col("_words") > 0, F.greatest(F.lit(0), F.least(F.lit(max_repeats), times))).otherwise(0).cast("long").alias("copies"))
+    rows = docs.drop("size", "source_size", "target", "finish", "copies").withColumn("_text", F.xxhash64("text"))
+    same = (F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_from")) & (F.col("_text") == F.col("_hash")))
+    return rows.join(served.hint("merge"), same).drop("_text", "_doc", "_from", "_hash").orderBy("finish")
 
 
-def _running_sum(rows: DataFrame, keys: list[str], part: str, order: list[str], amount: Column) -> DataFrame:
-    """``rows`` with ``_sum``: the sum of ``amount`` per ``keys`` up to and with each row, in ``order``.
+def _running_sums(queue: DataFrame, ranges: int) -> DataFrame:
+    """``queue`` with ``_sum``, the words of its source up to and with each row.
 
-    ``part`` numbers consecutive ranges of the order. Sums of whole ranges are added up first.
+    The order is cut into ``ranges``. Sums of whole ranges are added up first, so no task orders a whole source.
     """
-    before = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = (rows.groupBy(*keys, part).agg(F.sum(amount).alias("_part_sum"))
-               .withColumn("_before", F.coalesce(F.sum("_part_sum").over(before), F.lit(0))).drop("_part_sum"))
-    match = F.col(f"r.{part}") == F.col(f"o.{part}")
-    for key in keys:
-        match = match & F.col(f"r.{key}").eqNullSafe(F.col(f"o.{key}"))
-    return (rows.withColumn("_within", F.sum(amount).over(within)).alias("r").join(offsets.alias("o"), match)
-            .select("r.*", (F.col("_before") + F.col("_within")).alias("_sum")).drop("_within"))
-
-
-def _finish_times(queue: DataFrame, plan: DataFrame, ranges: int, max_repeats: int) -> DataFrame:
-    """One row per document and repeat with its virtual finish time."""
-    span = 2.0 ** 64 / ranges
-    queue = queue.withColumn("_range", F.floor((F.col("_order") + F.lit(2.0 ** 63)) / span))
-    queue = _running_sum(queue, ["source"], "_range", ["_order", "doc_id"], F.col("_words"))
-    queue = queue.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    repeats = F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
-    return (queue.withColumn("_repeat", repeats)
-            .withColumn("_finish", (
-                F.col("_sum") - F.col("_words") / 2 + F.col("_repeat") * F.col("source_size")) / F.col("target")))
-
-
-def _until_budget(entries: DataFrame, budget: int, ranges: int) -> DataFrame:
-    """The first entries by finish time whose sizes add up to at most ``budget``.
-
-    All queues advance at the same virtual speed, so equal spans of finish time hold about
-    equal amounts of text.
-    """
-    entries = entries.withColumn("_range", F.floor(F.col("_finish") * ranges))
-    entries = _running_sum(entries.drop("_sum").withColumn("_all", F.lit(0)), ["_all"], "_range",
-                           ["_finish", "_order", "doc_id", "_repeat"], F.col("_words"))
-    return entries.where(F.col("_sum") <= budget)
+    queue = queue.withColumn("_range", F.floor((F.col("_order") + F.lit(2.0 ** 63)) / (2.0 ** 64 / ranges)))
+    before = Window.partitionBy("_of").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "_range").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = (queue.groupBy(F.col("source").alias("_of"), F.col("_range").alias("_part")).agg(F.sum("_words").alias("_part_sum"))
+               .withColumn("_before", F.coalesce(F.sum("_part_sum").over(before), F.lit(0))))
+    return (queue.withColumn("_within", F.sum("_words").over(within))
+            .join(offsets, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_part")))
+            .withColumn("_sum", F.col("_before") + F.col("_within")))

@@ -47,9 +47,8 @@ def importance_weights(docs: DataFrame, min_deviation: float = 4.0) -> np.ndarra
               .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("wanted").alias("wanted")).toPandas())
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counts["bucket"]], target[counts["bucket"]] = counts["n"], counts["wanted"]
-    share = (raw + 0.1) / (raw + 0.1).sum()
-    expected = np.maximum(target.sum() * share, 1e-9)
-    ratio = np.log((target + 0.5) / (target + 0.5).sum() / share)
+    expected = raw * target.sum() / max(raw.sum(), 1)
+    ratio = np.log((target + 0.5) / (expected + 0.5))
     rare = (expected - target >= min_deviation * np.sqrt(expected)) & (ratio < -np.log(4))
     return np.where(rare, ratio, 0.0).astype(np.float32)
 
