@@ -6,6 +6,8 @@ inside whole-stage code generation. Text that cannot be read becomes null
 """
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ MONTHS = {
 }
 
 # Precomposed Latin letters with diacritics and their base letters (lower case).
-_ACCENTED = "àáâãäåèéêëìíîïòóôõöùúûüçñýÿ"
-_PLAIN = "aaaaaaeeeeiiiiooooouuuucnyy"
+_BASE_LETTERS = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x1F00))
+                 if letter.islower() and "a" <= unicodedata.normalize("NFD", letter)[0] <= "z"}
+_ACCENTED, _PLAIN = "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
 
 _ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 

@@ -608,18 +608,19 @@ def _insert_feed(spark, tables_dir):
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(hpath).isDirectory():
-        return read_insert_stream(spark, path)
+        return read_insert_stream(spark, path, max_files_per_trigger=200)
     return read_insert_stream(spark, tables_dir, "order_inserts.parquet")
 
 
 def order_insert_audit_log(spark, tables_dir):
-    """Drains the insert feed into ``log_pedidos`` and returns the whole log."""
+    """Drains the insert feed into ``log_pedidos`` and returns the whole log, which stays readable by that name."""
     out, checkpoint = _stream_paths(spark, tables_dir, "log_pedidos")
     stream = _insert_feed(spark, tables_dir)
     run_insert_audit_log(stream, out, checkpoint)
     if not _exists(spark, out):  # a feed that never had a row
         return spark.createDataFrame([], "id bigint, pedido_id bigint, cliente_id bigint, data_log timestamp_ntz")
-    return spark.read.parquet(out).select("id", "pedido_id", "cliente_id", "data_log")
+    spark.sql(f"CREATE OR REPLACE VIEW log_pedidos AS SELECT id, pedido_id, cliente_id, data_log FROM parquet.`{out}`")
+    return spark.table("log_pedidos")
 
 
 def streaming_inserts_per_order(spark, tables_dir):

@@ -52,11 +52,13 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
                changepoint_prior: float = 0.05, seasonality_prior: float = 10.0,
                fourier_order: int = 10, iterations: int = 50) -> dict | None:
     """Fits one series; returns the coefficient record, or None with under two points."""
-    frame = pd.DataFrame({"ds": pd.to_datetime(ds), "y": pd.to_numeric(y, errors="coerce")})
-    frame = frame.dropna().sort_values("ds")
+    # Days rather than nanoseconds: a mistyped year such as 1021 or 9999 is still a date.
+    days = [np.nan if pd.isna(d) else float(np.datetime64(str(d)[:10], "D").astype(int)) for d in ds]
+    frame = pd.DataFrame({"day": days, "y": pd.to_numeric(pd.Series(y).reset_index(drop=True), errors="coerce")})
+    frame = frame.dropna().sort_values("day")
     if len(frame) < 2:
         return None
-    epoch_days = (frame["ds"] - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float)
+    epoch_days = frame["day"].to_numpy(dtype=float)
     t0 = epoch_days[0]
     t_scale = epoch_days[-1] - t0
     if t_scale <= 0:
@@ -97,7 +99,7 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
     loo = resid / (1.0 - leverage)
     deltas = beta[idx_cp]
     return {
-        "t0": frame["ds"].iloc[0].date(),
+        "t0": np.datetime64(int(t0), "D").item(),
         "t_scale": float(t_scale),
         "y_scale": y_scale,
         "slope": float(beta[1]),
@@ -123,7 +125,7 @@ def forecast_fit(series: DataFrame, by: Sequence[str] = (), ds: str = "ds", y: s
     clash = set(keys) & {f.split(" ")[0] for f in MODEL_FIELDS.split(", ")}
     if clash:
         raise ValueError(f"series keys {sorted(clash)} clash with model fields")
-    data = series.select(*keys, F.col(ds).alias("ds"), F.col(y).cast("double").alias("y"))
+    data = series.select(*keys, F.col(ds).cast("date").alias("ds"), F.col(y).cast("double").alias("y"))
     if not keys:
         data = data.withColumn("_serie", F.lit(0))
         grouping = ["_serie"]

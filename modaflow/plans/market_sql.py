@@ -26,8 +26,7 @@ def _date(month_expr: str) -> str:
 
 _LINES = "lines AS (SELECT row_number() OVER () - 1 AS linha, * FROM market_order_lines)"
 
-_FOLD = ("regexp_replace(translate(lower(mes), 'àáâãäåèéêëìíîïòóôõöùúûüçñýÿ', "
-         "'aaaaaaeeeeiiiiooooouuuucnyy'), '\\p{M}+', '', 'g')")
+_FOLD = "regexp_replace(strip_accents(lower(mes)), '\\p{M}+', '', 'g')"
 
 
 def _orders(month_key: str) -> str:

@@ -147,6 +147,4 @@ def repeat_customer_gaps(headers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_k"))
     return (pairs.where(F.col("_k") == 2)
             .select("id_cliente", "primeiro", "segundo",
-                    (F.unix_micros(F.col("segundo").cast("timestamp")) - F.unix_micros(F.col("primeiro").cast("timestamp")))
-                    .cast("double").alias("_us"))
-            .select("id_cliente", "primeiro", "segundo", (F.col("_us") / 86_400_000_000.0).alias("dias_ate_segundo")))
+                    F.expr("timestampdiff(MICROSECOND, primeiro, segundo) / 86400000000D").alias("dias_ate_segundo")))

@@ -26,14 +26,14 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
 
 
 def scale_settings(total_input_bytes: int, target_partition_bytes: int = 256 * MB,
-                   min_partitions: int = 16, max_partitions: int = 50_000) -> dict[str, str]:
+                   min_partitions: int = 16) -> dict[str, str]:
     """SQL settings for a run that reads ``total_input_bytes``.
 
     Shuffle partitions start at one per target size of input (decoded rows of
     nested documents are larger than their compressed files, and AQE merges
     partitions that come out small); scan splits are one target size each.
     """
-    partitions = max(min_partitions, min(max_partitions, -(-total_input_bytes // target_partition_bytes)))
+    partitions = max(min_partitions, -(-total_input_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -38,6 +38,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def source_tag(*parts: str) -> str:
     """Short stable tag of an input location, so outputs of different inputs never mix."""
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]
@@ -69,7 +75,11 @@ def replace_table(df: DataFrame, name: str, spark: SparkSession | None = None,
 
 
 def append_table(df: DataFrame, name: str, spark: SparkSession | None = None, jdbc: dict | None = None) -> None:
-    """Appends rows, creating the table on first use (in the catalog, or in a JDBC database)."""
+    """Appends rows, creating the table on first use (in the catalog, or in a JDBC database).
+
+    Columns are matched by name. A table whose files outlived its catalog entry, as after a restart
+    with an in-memory catalog, is registered again first, so earlier rows stay.
+    """
     spark = spark or df.sparkSession
     if jdbc is not None:
         df.write.mode("append").jdbc(jdbc["url"], name, properties=jdbc.get("properties", {}))
@@ -77,8 +87,10 @@ def append_table(df: DataFrame, name: str, spark: SparkSession | None = None, jd
     namespace, location = _location(spark, name)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`{name.rpartition('.')[2]}`"
+    if not spark.catalog.tableExists(qualified) and path_exists(spark, f"{location}/_SUCCESS"):
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     if spark.catalog.tableExists(qualified):
-        df.write.mode("append").insertInto(qualified)
+        df.select(spark.table(qualified).columns).write.mode("append").insertInto(qualified)
     else:
         df.write.mode("append").format("parquet").option("path", location).saveAsTable(qualified)
         spark.catalog.refreshTable(qualified)

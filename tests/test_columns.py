@@ -109,3 +109,10 @@ def test_parse_brl_strict(spark):
     bad = spark.createDataFrame([("sob consulta",)], "v string").select(parse_brl("v", strict=True))
     with pytest.raises((NumberFormatException, ArithmeticException, PySparkException)):
         bad.collect()
+
+
+def test_month_names_with_any_accent(spark):
+    from modaflow.functions import month_name_to_number
+    names = ["marčo", "Jūlho", "agostő", "mar\u0063\u0327o", "MARÇO", "marzo"]
+    found = spark.createDataFrame([(n,) for n in names], "mes string").select(month_name_to_number("mes", fold=True).alias("n")).collect()
+    assert [row.n for row in found] == ["03", "07", "08", "03", "03", None]

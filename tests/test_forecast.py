@@ -75,3 +75,10 @@ def test_interval_covers_held_out_months(spark):
     inside = pred.agg(F.avg(((F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper")))
                             .cast("double"))).first()[0]
     assert 0.65 <= inside <= 0.95
+
+
+def test_a_mistyped_year_does_not_stop_the_fit(spark):
+    from modaflow.operators.forecast import forecast_fit
+    rows = [(f"{year}-{month:02d}-01", 100.0 + month) for year in (1021, 2023, 2024, 9999) for month in range(1, 13)]
+    series = spark.createDataFrame(rows, "ds string, y double").selectExpr("CAST(ds AS date) AS ds", "y")
+    assert str(forecast_fit(series).first().t0) == "1021-01-01"

@@ -44,5 +44,5 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(10 << 20)
     large = scale_settings(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(large["spark.sql.shuffle.partitions"]) == 50_000
+    assert int(large["spark.sql.shuffle.partitions"]) == 409_600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

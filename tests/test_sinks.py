@@ -66,3 +66,10 @@ def test_pages_landed_as_json(spark, scratch_dir):
     got = sorted((r["pagina"], r["posicao"], r["numero"], r["resource_uri"])
                  for r in scan_pages(spark, f"{scratch_dir}/pages.json").collect())
     assert got == [(1, 0, 1, "/api/v1/pedido/1"), (1, 1, 2, ""), (2, 0, 3, "/api/v1/pedido/3")]
+
+
+def test_append_keeps_rows_whose_table_left_the_catalog(spark):
+    append_table(spark.sql("SELECT 1 AS a, 'x' AS b"), "append_after_restart")
+    spark.sql("DROP TABLE append_after_restart")  # the files of an external table stay
+    append_table(spark.sql("SELECT 'y' AS b, 2 AS a"), "append_after_restart")
+    assert sorted(map(tuple, spark.table("append_after_restart").select("a", "b").collect())) == [(1, "x"), (2, "y")]
