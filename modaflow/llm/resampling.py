@@ -1,6 +1,7 @@
 """Quality selection by importance resampling with hashed n-gram models."""
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -43,14 +44,16 @@ def importance_weights(docs: DataFrame, min_deviation: float = 4.0) -> np.ndarra
         return {"bucket": buckets, "n": np.bincount(which, minlength=len(buckets)),
                 "wanted": np.bincount(which, flags, len(buckets)).astype(np.int64)}
 
-    counts = (map_rows(docs.select("text", "wanted"), count, "bucket long, n long, wanted long", slice_rows=10_000)
-              .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("wanted").alias("wanted")).toPandas())
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[counts["bucket"]], target[counts["bucket"]] = counts["n"], counts["wanted"]
-    expected = raw * target.sum() / max(raw.sum(), 1)
-    ratio = np.log((target + 0.5) / (expected + 0.5))
-    rare = (expected - target >= min_deviation * np.sqrt(expected)) & (ratio < -np.log(4))
-    return np.where(rare, ratio, 0.0).astype(np.float32)
+    counts = stored(map_rows(docs.select("text", "wanted"), count, "bucket long, n long, wanted long", slice_rows=10_000)
+                    .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("wanted").alias("wanted")))
+    total, target = counts.agg(F.sum("n"), F.sum("wanted")).first()
+    expected = F.col("n") * ((target or 0) / max(total or 0, 1))
+    ratio = F.log((F.col("wanted") + 0.5) / (expected + 0.5))
+    rare = counts.where((expected - F.col("wanted") >= min_deviation * F.sqrt(expected)) & (ratio < -math.log(4)))
+    weights = np.zeros(BUCKETS, np.float32)
+    for row in rare.select("bucket", ratio.alias("ratio")).collect():
+        weights[row.bucket] = row.ratio
+    return weights
 
 
 def resample(docs: DataFrame, weights: np.ndarray, min_log_weight: float = -4.0, temperature: float = 0.25,
