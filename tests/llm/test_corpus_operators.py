@@ -209,3 +209,16 @@ def test_gradients_match_differences():
             losses.append(-model.gradients(inputs, targets, state)[2])
         weights[at] = old
         assert gradients[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-2, rel=1e-3)
+
+
+def test_frequent_seeds_give_the_same_passages(spark, monkeypatch):
+    rng = random.Random(6)
+    passages = [[f"p{k}_{i}" for i in range(70)] for k in range(2)]
+    rows = [(i, " ".join([f"q{rng.random()}" for _ in range(9)] + passages[i % 3 % 2])) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for least in (1, 1000):
+        monkeypatch.setattr(passage_chains, "FREQUENT_FROM", least)
+        monkeypatch.setattr(passage_chains, "FIRST_SHARE", 4)
+        found.append(Counter(map(tuple, passage_chains.shared_passages(docs).collect())))
+    assert found[0] == found[1] and len({row[0] for row in found[0]}) >= 88
