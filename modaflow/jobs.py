@@ -8,7 +8,7 @@ must not mix, and return what they wrote, read back.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modaflow.functions import (
@@ -39,12 +39,18 @@ from modaflow.streaming.inserts import read_latest_per_order
 
 # ---------------------------------------------------------------- inputs
 
-def documents(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+def _landed(spark, tables_dir):
+    """The first extract with failed fetches, for steps that only take rows with an order number.
+    Telling failed fetches apart would read every column."""
+    return read_table(spark, tables_dir, "order_details", DOCUMENT_SCHEMA)
+
+
+def documents(spark: SparkSession, tables_dir: str, columns: list[str | Column] | None = None,
               deduplicate: bool = True) -> DataFrame:
     """The reconciled order documents, one per order number: the first extract plus the first
     retry round that returned each missing listed order. ``columns`` limits what is read;
     ``deduplicate=False`` keeps landed copies."""
-    details = read_table(spark, tables_dir, "order_details", DOCUMENT_SCHEMA)
+    details = _landed(spark, tables_dir)
     retries = scan_order_retries(spark, tables_dir)
     rounds = rc.reconcile(scan_order_pages(spark, tables_dir), details, retries)
     return rc.reconciled_documents(details, retries, rounds, columns, deduplicate)
@@ -108,13 +114,13 @@ def distinct_listed_orders(spark, tables_dir):
 
 def missing_order_details(spark, tables_dir):
     """Listed order numbers without a document in the first extract."""
-    return rc.missing_details(scan_order_pages(spark, tables_dir), scan_order_details(spark, tables_dir))
+    return rc.missing_details(scan_order_pages(spark, tables_dir), _landed(spark, tables_dir))
 
 
 def retry_worklist(spark, tables_dir):
     """Summary rows of the orders still missing, to be fetched again."""
     summaries = scan_order_pages(spark, tables_dir)
-    return rc.retry_worklist(summaries, rc.missing_details(summaries, scan_order_details(spark, tables_dir)))
+    return rc.retry_worklist(summaries, rc.missing_details(summaries, _landed(spark, tables_dir)))
 
 
 def union_detail_batches(spark, tables_dir):
@@ -126,7 +132,7 @@ def union_detail_batches(spark, tables_dir):
 
 def reconcile_order_details(spark, tables_dir):
     """Round per listed order; writes the reconciled documents and the still-missing orders."""
-    details = scan_order_details(spark, tables_dir)
+    details = _landed(spark, tables_dir)
     retries = scan_order_retries(spark, tables_dir)
     work = _work(spark, tables_dir, "reconcile")
     rounds = rc.reconcile(scan_order_pages(spark, tables_dir), details, retries)
@@ -341,12 +347,12 @@ def order_items_single_payment(spark, tables_dir):
 
 def monthly_revenue(spark, tables_dir):
     """Net revenue per month as the forecast reads it (order subtotal over fact rows)."""
-    return sl.monthly_revenue(_fact(spark, tables_dir))
+    return sl.monthly_order_revenue(documents(spark, tables_dir, od.fact_row_counts()))
 
 
 def monthly_revenue_per_order(spark, tables_dir):
     """Net revenue per month counting each order's subtotal once."""
-    return sl.monthly_revenue(_fact(spark, tables_dir), grain="order")
+    return sl.monthly_order_revenue(documents(spark, tables_dir, od.fact_row_counts()), grain="order")
 
 
 def product_units(spark, tables_dir):
@@ -492,7 +498,7 @@ def shop_vs_competitor_prices(spark, tables_dir):
 
 def forecast_series(spark, tables_dir):
     """The monthly series the shop forecast is fitted on."""
-    return fc.forecast_series(sl.monthly_revenue(_fact(spark, tables_dir)))
+    return fc.forecast_series(monthly_revenue(spark, tables_dir))
 
 
 def forecast_calendar(spark, tables_dir):
@@ -524,10 +530,10 @@ def forecast_backtest(spark, tables_dir):
 
 
 def _category_series(spark, tables_dir):
-    fact = _fact(spark, tables_dir).join(
-        _dim_products(spark, tables_dir).select("id_produto", "categoria"), "id_produto")
-    fact = fact.where(F.col("categoria").isNotNull())
-    return fc.monthly_series(fact, "data_pedido", F.col("preco_produto") * F.col("qtd_produto"), ["categoria"])
+    by_month = sl.revenue_by_category_month(_fact(spark, tables_dir), _dim_products(spark, tables_dir))
+    by_month = by_month.where(F.col("categoria").isNotNull() & F.col("ano").isNotNull())
+    return by_month.select("categoria", F.make_date("ano", "mes", F.lit(1)).alias("ds"),
+                           F.col("receita").cast("double").alias("y"))
 
 
 def forecast_accuracy_by_category(spark, tables_dir):

@@ -155,6 +155,17 @@ def line_subtotal_sum() -> Column:
     return F.when(F.size(values) > 0, total)
 
 
+def fact_row_counts() -> list[Column]:
+    """Date and subtotal of a document, and ``linhas``, how many rows it has in the fact.
+
+    Lists are counted by one of their fields, so the scan reads no others.
+    """
+    lines, payments = (F.coalesce(F.when(F.col(name).isNotNull(), F.size(f"{name}.{field}")), F.lit(0))
+                       for name, field in (("itens", "quantidade"), ("pagamentos", "id")))
+    return [parse_iso_timestamp("data_criacao").alias("data_pedido"), parse_decimal("valor_subtotal").alias("valor_subtotal"),
+            (lines * F.greatest(payments, F.lit(1))).alias("linhas")]
+
+
 def fact_order_items(docs: DataFrame, fan_out: bool = True) -> DataFrame:
     """The order-line fact ``itens_pedidos``.
 

@@ -8,7 +8,7 @@ share one hash partitioning, so the joins reuse the aggregations' shuffles.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modaflow.operators import distinct_keys, missing_keys
@@ -48,19 +48,19 @@ def reconcile(summaries: DataFrame, details: DataFrame, retries: DataFrame,
 
 
 def reconciled_documents(details: DataFrame, retries: DataFrame, rounds: DataFrame,
-                         columns: list[str] | None = None, deduplicate: bool = True) -> DataFrame:
+                         columns: list[str | Column] | None = None, deduplicate: bool = True) -> DataFrame:
     """First-extract documents (one per numero) plus, for each order completed by a retry round,
     that round's document.
 
     Copies of one order are identical, so one per numero is a plain
     ``distinct`` over the kept columns: a hash aggregate whose map side already
     collapses copies, even when one order was landed very many times. With
-    ``columns`` only ``numero`` and those columns are read, shuffled and
-    returned, so each view moves no more than it needs. ``deduplicate=False``
+    ``columns``, names or expressions, only ``numero`` and those are read,
+    shuffled and returned, so each view moves no more than it needs. ``deduplicate=False``
     keeps landed copies, for consumers whose result does not change with them
     (a minimum over order numbers), and saves the shuffle.
     """
-    cols = ["numero"] + [c for c in (columns or details.columns) if c != "numero"]
+    cols = ["numero"] + [c for c in (columns or details.columns) if isinstance(c, Column) or c != "numero"]
     first = details.where(F.col("numero").isNotNull()).select(*cols)
     chosen = rounds.where(F.col("rodada") >= 1).select("numero", F.col("rodada").alias("tentativa"))
     recovered = retries.join(chosen, ["numero", "tentativa"], "left_semi").select(*cols)

@@ -29,10 +29,26 @@ def monthly_revenue(fact: DataFrame, grain: str = "row") -> DataFrame:
     return out.orderBy(F.asc_nulls_last("ano"), F.asc_nulls_last("mes"))
 
 
+def monthly_order_revenue(orders: DataFrame, grain: str = "row") -> DataFrame:
+    """What :func:`monthly_revenue` returns, from one row per order instead of the fact.
+
+    ``orders`` has ``data_pedido``, ``valor_subtotal`` and ``linhas``, the order's number of fact rows.
+    """
+    times = F.col("linhas") if grain == "row" else F.lit(1)
+    total = F.sum(F.col("valor_subtotal") * times.cast("decimal(10,0)")).cast("decimal(28,2)")
+    out = orders.where(F.col("linhas") > 0).groupBy(*_year_month()).agg(total.alias("receita_liquida"))
+    return out.orderBy(F.asc_nulls_last("ano"), F.asc_nulls_last("mes"))
+
+
 def product_units(fact: DataFrame) -> DataFrame:
-    """Per product id (null a group): the greatest name by binary order and the units sold."""
-    return fact.groupBy("id_produto").agg(F.max("nome_produto").alias("nome_produto"),
-                                          F.sum("qtd_produto").alias("total_vendido"))
+    """Per product id (null a group): the greatest name by binary order and the units sold.
+
+    Units are summed per id and name first. A greatest text needs sorted rows, and this way
+    only those few sums are sorted, not the fact.
+    """
+    named = fact.groupBy("id_produto", "nome_produto").agg(F.sum("qtd_produto").alias("total_vendido"))
+    total = F.sum("total_vendido").cast(named.schema["total_vendido"].dataType)
+    return named.groupBy("id_produto").agg(F.max("nome_produto").alias("nome_produto"), total.alias("total_vendido"))
 
 
 def top_products(fact: DataFrame, n: int = 5) -> DataFrame:
@@ -63,14 +79,15 @@ def units_by_product_month(fact: DataFrame) -> DataFrame:
 def revenue_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Line revenue (price times quantity) and units per category and month.
 
-    The product dimension is small next to the fact; adaptive execution
-    broadcasts it when its measured size allows and sort-merges otherwise.
+    The fact is summed per product and month before the join, so a best seller
+    brings one row a month to it, however large the product dimension is.
     """
-    cats = products.select("id_produto", "categoria")
-    joined = fact.join(cats, "id_produto", "left")
-    return joined.groupBy("categoria", *_year_month()).agg(
+    sums = fact.groupBy("id_produto", *_year_month()).agg(
         F.sum(F.col("preco_produto") * F.col("qtd_produto")).alias("receita"),
         F.sum("qtd_produto").alias("unidades"))
+    joined = sums.join(products.select("id_produto", "categoria"), "id_produto", "left")
+    return joined.groupBy("categoria", "ano", "mes").agg(
+        *[F.sum(name).cast(sums.schema[name].dataType).alias(name) for name in ("receita", "unidades")])
 
 
 def revenue_by_payment_method(payments: DataFrame) -> DataFrame:
