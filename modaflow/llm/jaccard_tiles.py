@@ -1,9 +1,9 @@
 """Exact join of documents on the Jaccard similarity of their word shingles.
 
-Two sets can only be this similar if they differ in few shingles. So when each set is cut
-into a few more parts than that, by ranges of the shingles' hashes, some parts must be equal
-in both. Hashes of such parts find every pair that can link, whatever a frequent phrase does.
-Sets that share a part, directly or through others, form a cluster. A cluster is compared in
+Two sets can only be this similar if one of the rarest shingles of one is also among the rarest
+of the other. How many to look at follows from the number that one may have and the other lack.
+A text whose own words make up more than that links with nothing, whatever passages it shares.
+Sets that share such a rare shingle, directly or through others, form a cluster. A cluster is compared in
 tiles of sets of about one size: bitmap signatures bound each overlap from above, and only
 pairs that can still link are intersected.
 """
@@ -32,38 +32,33 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(ngram_hashes(hashes, words))
 
 
-def size_bands(percent: int) -> list[tuple[int, int]]:
-    """Half-open ranges of set sizes, from the first size at which unequal sets can link."""
-    low, bands = -(-percent // (100 - percent)), []
-    while low < 1 << 40:
-        bands.append((low, max(low + 1, low * 3 // 2)))
-        low = bands[-1][1]
-    return bands
+def may_miss(size, percent: int):
+    """One more than the shingles that a set of ``size`` can have and a linked set lacks."""
+    return size + 1 + -percent * size // 100
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts, at least one of which is shared by every set that links with this one.
+def rare_shingles(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Shingles of each set, at least one of which is shared by every set that links with it.
 
-    A pair is found in the band of its smaller set, where sets differ in at most ``most``
-    shingles. Of ``most + 1 + spare`` parts, more than ``spare`` are then equal. Each set leaves
-    out its ``spare`` smallest parts, which say least; the largest equal part stays in both.
+    A set lacks fewer than ``m = may_miss(size)`` of a linked set's shingles. So among the ``2 * m - 1`` with the
+    smallest hashes of each, they have at least ``common`` in common, the smaller set's ``m``. Of those, ordered
+    from the rarest, each set can leave out the last ``common - 1``. Shingles that occur once cannot link and
+    are not returned, so a set with fewer than ``common`` others has none.
+    Columns: ``node`` and ``part``, the shingle.
     """
-    size, out = len(shingles), []
-    for band, (low, high) in enumerate(size_bands(percent)):
-        if low > size:
-            break
-        if high * 100 <= percent * size:
-            continue
-        most = (high - 1) * (100 - percent) // percent
-        spare = most // 4 + 1
-        parts = most + 1 + spare
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
-        ends = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
-        hashes = mix(sums[ends[1:]] - sums[ends[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                     + np.uint64(band + 1))
-        out.append(hashes[np.argsort(np.diff(ends), kind="stable")[spare:]])
-    return np.concatenate(out) if out else shingles[:0]
+    def spread(rows: pa.RecordBatch) -> dict:
+        sets = [s for s in (shingle_set(text, words) for text in rows["text"].to_pylist()) if len(s)]
+        first = [s[:2 * may_miss(len(s), percent) - 1] for s in sets]
+        return {"part": signed(np.concatenate([np.zeros(0, np.uint64), *first])),
+                "node": np.repeat(np.array([_set_id(s)[0] for s in sets], np.int64), [len(f) for f in first])}
+
+    shingles = map_rows(docs.select("text"), spread, "part long, node long", slice_rows=128)
+    repeated = shingles.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    known = (shingles.join(repeated.hint("merge"), "part").groupBy("node")
+             .agg(F.array_sort(F.collect_set(F.struct("n", "part"))).alias("known")).join(nodes.select("node", "common"), "node"))
+    places = (F.size("known") - F.col("common") + 1).cast("int")
+    return (known.where(places > 0)
+            .select("node", F.explode(F.slice("known", F.lit(1), places)["part"]).alias("part")))
 
 
 def linked_sets(nodes: list[int], sets: list[np.ndarray], percent: int, sides: np.ndarray) -> list[tuple[int, int]]:
@@ -119,11 +114,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     sets = stored(map_rows(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")),
                            lambda rows: _signed_sets(rows, words, percent),
-                           "doc_id long, text_hash long, n_shingles long, node long, parts array<long>"))
+                           "doc_id long, text_hash long, n_shingles long, common long, node long"))
     nodes = stored(sets.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("parts").alias("parts")))
-    shared = nodes.select("node", F.explode("parts").alias("part"))
-    shared = shared.repartition("part").sortWithinPartitions("part", "node").mapInArrow(_to_first, "a long, b long")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("common").alias("common")))
+    shared = rare_shingles(docs, nodes, words, percent).repartition("part").sortWithinPartitions("part", "node").mapInArrow(_to_first, "a long, b long")
     clusters = stored(connected_components(shared).withColumnRenamed("root", "cluster")
                       .join(nodes.select("node", "first_id", "size"), "node"))
     tiled = _tiles(clusters, percent)
@@ -149,8 +143,8 @@ def _set_id(shingles: np.ndarray) -> np.ndarray:
 def _signed_sets(rows: pa.RecordBatch, words: int, percent: int) -> dict:
     sets = [shingle_set(text, words) for text in rows["text"].to_pylist()]
     return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "n_shingles": [len(s) for s in sets],
-            "node": [int(_set_id(s)[0]) if len(s) else None for s in sets],
-            "parts": [signed(part_signatures(s, percent)) for s in sets]}
+            "common": [may_miss(-(-percent * len(s) // 100), percent) for s in sets],
+            "node": [int(_set_id(s)[0]) if len(s) else None for s in sets]}
 
 
 def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
