@@ -12,10 +12,10 @@ from modaflow.llm import fair_queue, jaccard_tiles, line_runs, queries, string_t
 from modaflow.llm.storage import stored
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id and text are among ``chosen`` (``doc_id``, ``text_hash``)."""
+def _keep(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` whose id and text are among ``chosen`` (``doc_id``, ``text_hash``), or the others with ``left_anti``."""
     chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+    return docs.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), how)
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops every document that contains most of a benchmark item."""
     leaks = string_tiling.benchmark_leaks(docs, queries.table(spark, sf_dir, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return _keep(docs, leaks.select("doc_id", "text_hash").distinct(), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain most of a benchmark item, with the item."""
-    return string_tiling.benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return string_tiling.benchmark_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("text_hash")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

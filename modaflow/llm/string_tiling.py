@@ -55,8 +55,8 @@ def tile_coverage(item: np.ndarray, text: np.ndarray, min_match: int) -> tuple[i
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.6) -> DataFrame:
     """Pairs of a document and a benchmark item it contains, in whatever order its parts stand.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case. Returns ``doc_id``,
-    ``item_id``, ``coverage`` (the share of the item's words that tiles of at least ``min_match`` words
+    ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case. Returns ``doc_id``, ``text_hash``
+    (``xxhash64`` of the text, as ids can be null or repeat), ``item_id``, ``coverage`` (the share of the item's words that tiles of at least ``min_match`` words
     cover) and ``n_tiles``, for pairs with at least ``min_coverage``. Null and empty texts and items under
     ``min_match`` words match nothing. Equal documents give equal rows only once; rows of one ``item_id`` with
     different texts are items of their own.
@@ -69,37 +69,38 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, m
     broadcast = docs.sparkSession.sparkContext.broadcast(np.packbits(filled, bitorder="little"))
 
     def with_seeds(rows: pa.RecordBatch) -> dict:
-        out: dict[str, list] = {"doc_id": [], "words": [], "found": []}
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
+        out: dict[str, list] = {"doc_id": [], "text_hash": [], "words": [], "found": []}
+        for doc_id, text_hash, text in zip(*(rows[name].to_pylist() for name in ("doc_id", "text_hash", "text"))):
             words = _word_hashes(text)
             seeds = ngram_hashes(words, min_match)
             slot = (seeds % np.uint64(FILTER_SLOTS)).astype(np.int64)
             seeds = seeds[(broadcast.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1]
             if len(seeds):
-                for name, value in (("doc_id", doc_id), ("words", signed(words)), ("found", signed(np.unique(seeds)))):
+                for name, value in (("doc_id", doc_id), ("text_hash", text_hash), ("words", signed(words)), ("found", signed(np.unique(seeds)))):
                     out[name].append(value)
         return out
 
-    suspects = stored(map_rows(docs.select("doc_id", "text"), with_seeds,
-                               "doc_id long, words array<long>, found array<long>").withColumn("key", F.xxhash64("doc_id", "words")))
+    suspects = stored(map_rows(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), with_seeds,
+                               "doc_id long, text_hash long, words array<long>, found array<long>")
+                      .withColumn("key", F.xxhash64("doc_id", "text_hash")))
     item_seeds = items.select("item_id", F.xxhash64("item_words").alias("item"), F.explode("seeds").alias("seed"))
     pairs = (suspects.select("key", F.explode("found").alias("seed")).join(item_seeds, "seed")
              .select("key", "item_id", "item").distinct())
     pairs = pairs.join(items.select(F.col("item_id").alias("_id"), "item_words", F.xxhash64("item_words").alias("_item")),
                        F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item") == F.col("_item")))
-    pairs = pairs.join(suspects.dropDuplicates(["key"]).select("key", "doc_id", "words"), "key")
+    pairs = pairs.join(suspects.dropDuplicates(["key"]).select("key", "doc_id", "text_hash", "words"), "key")
 
     def cover(rows: pa.RecordBatch) -> dict:
-        out: dict[str, list] = {"doc_id": [], "item_id": [], "coverage": [], "n_tiles": []}
-        for doc_id, item_id, item, words in zip(*(rows[name].to_pylist() for name in ("doc_id", "item_id", "item_words", "words"))):
+        out: dict[str, list] = {"doc_id": [], "text_hash": [], "item_id": [], "coverage": [], "n_tiles": []}
+        for doc_id, text_hash, item_id, item, words in zip(*(column.to_pylist() for column in rows.columns)):
             item = np.array(item, np.int64).view(np.uint64)
             covered, tiles = tile_coverage(item, np.array(words, np.int64).view(np.uint64), min_match)
-            for name, value in zip(out, (doc_id, item_id, covered / len(item), tiles)):
+            for name, value in zip(out, (doc_id, text_hash, item_id, covered / len(item), tiles)):
                 out[name].append(value)
         return out
 
-    return (map_rows(pairs.select("doc_id", "item_id", "item_words", "words"), cover,
-                     "doc_id long, item_id long, coverage double, n_tiles long", slice_rows=64)
+    return (map_rows(pairs.select("doc_id", "text_hash", "item_id", "item_words", "words"), cover,
+                     "doc_id long, text_hash long, item_id long, coverage double, n_tiles long", slice_rows=64)
             .where(F.col("coverage") >= min_coverage))
 
 

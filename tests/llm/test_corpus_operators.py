@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from modaflow.llm import (components, contextual_pii, divergence, fair_queue, hyper_language, jaccard_tiles, line_runs,
                           passage_chains, queries, recurrent_lm, resampling, string_tiling)
 
@@ -155,6 +156,15 @@ def test_reordered_benchmark_items_are_found(spark, docs, empty):
     assert string_tiling.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_only_the_leaking_text_of_an_id_goes(spark, tmp_path):
+    item = " ".join(f"word{i}" for i in range(24))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaking = [(None, f"start {item} end"), (7, item), (7, item.upper().replace(" ", "  "))]
+    clean = [(None, "nothing to see"), (None, None), (7, "another text"), (8, "")]
+    docs = spark.createDataFrame(leaking + clean, "doc_id long, text string")
+    assert Counter(map(tuple, corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect())) == Counter(clean)
+
+
 def test_edited_passages_are_found_in_place(spark, empty):
     rng = random.Random(9)
     passage = [f"p{i}" for i in range(90)]
