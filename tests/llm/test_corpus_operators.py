@@ -200,11 +200,21 @@ def test_model_learns_what_follows_what():
     texts = [(np.arange(60) * step + start) % 20 for step, start in zip(rng.integers(1, 3, 600), rng.integers(0, 20, 600))]
     model = recurrent_lm.GatedModel(np.full(20, 100.0), 1.0)
     before = model.read(texts[500:]).sum()
-    for phase in range(40):
-        model.read(texts[:500], 0.05, phase)
+    for _ in range(40):
+        model.read(texts[:500], 0.05)
     assert model.read(texts[500:]).sum() > 0.7 * before
 
 
+def test_every_part_of_a_text_is_learned_from():
+    # Tokens 10 to 19 stand only after the first 16 places.
+    texts = [np.concatenate([np.arange(16) % 10, 10 + np.arange(30) % 10])] * 50
+    model = recurrent_lm.GatedModel(np.full(20, 100.0), 1.0)
+    old = model.weights["embed"].copy()
+    for _ in range(2):  # the first time, output weights are still zero and inputs learn nothing
+        model.read(texts, 0.05)
+    assert (model.weights["embed"][:20] != old[:20]).any(axis=1).all()
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     model = recurrent_lm.GatedModel(np.arange(900, 0, -1.0), 500.0)
