@@ -180,6 +180,21 @@ def test_edited_passages_are_found_in_place(spark, empty):
     assert passage_chains.shared_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("least", [3, 1000])
+def test_repeats_are_found_whoever_holds_parts_of_them(spark, monkeypatch, least):
+    monkeypatch.setattr(passage_chains, "FREQUENT_FROM", least)
+    monkeypatch.setattr(passage_chains, "FIRST_SHARE", 2)
+    rng = random.Random(3)
+    other = lambda: " ".join(f"q{rng.random()}" for _ in range(20))
+    rows = []
+    for k in range(20):
+        passage = [f"p{k}_{i}" for i in range(55)]
+        parts = [passage[at:at + 42] for at in range(14)]
+        rows += [(100 * k + i, " ".join([other(), *part, other()])) for i, part in enumerate([passage, passage, *parts])]
+    found = passage_chains.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) if r.doc_id < r.other_id else (r.other_id, r.doc_id) for r in found} == {(100 * k, 100 * k + 1) for k in range(20)}
+
+
 def test_language_model_scores(docs, empty):
     marked = docs.withColumn("held_out", docs.doc_id.isNotNull() & (docs.doc_id % 5 == 1))
     counts, rows = Counter(), made_up_documents()
