@@ -1,11 +1,15 @@
 """The corpus operators applied to the tables of a folder, over all their rows and whole texts."""
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modaflow.llm import (contextual_pii, divergence, fair_queue, hyper_language, jaccard_tiles, line_runs,
-                          passage_chains, recurrent_lm, resampling, string_tiling)
+from modaflow.llm import (byte_bpe, collocations, contextual_pii, divergence, fair_queue, hyper_language,
+                          jaccard_tiles, line_runs, passage_chains, recurrent_lm, resampling, string_tiling)
 from modaflow.llm.text import row_function
 
 
@@ -94,3 +98,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of each document, under token frequencies and under a recurrent model."""
     return recurrent_lm.score_documents(table(spark, tables_dir, "documents").withColumn("held_out", _held_out(5, 1)))
+
+
+@F.arrow_udf("string")
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    return pa.array([None if part is None else hashlib.sha256(part.astype("<u4").tobytes()).hexdigest() for part in byte_bpe.id_lists(ids)],
+                    pa.string())
+
+
+def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Number and hash of each document's tokens, and hash of the text that they decode to.
+
+    ``ranks_path`` defaults to the vocabulary for many languages in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokens = byte_bpe.ByteBpe(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", tokens.encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
+                       F.sha2(tokens.decode("ids"), 256).alias("decoded_sha256"))
+
+
+def top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words go together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
