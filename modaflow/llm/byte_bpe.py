@@ -135,7 +135,8 @@ class ByteBpe:
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=rows.is_null())
 
-        return ids_of(texts)
+        # Deterministic functions are inlined into all that use them, and would run again for each.
+        return ids_of.asNondeterministic()(texts)
 
     def decode(self, ids: Column | str) -> Column:
         """Bytes of each list of ids; null for null. An id outside the vocabulary is an error."""

@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from modaflow.llm import (byte_bpe, collocations, contextual_pii, divergence, fair_queue, hyper_language,
                           jaccard_tiles, line_runs, passage_chains, recurrent_lm, resampling, string_tiling)
@@ -100,7 +101,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recurrent_lm.score_documents(table(spark, tables_dir, "documents").withColumn("held_out", _held_out(5, 1)))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _ids_sha256(ids: pa.Array) -> pa.Array:
     return pa.array([None if part is None else hashlib.sha256(part.astype("<u4").tobytes()).hexdigest() for part in byte_bpe.id_lists(ids)],
                     pa.string())
