@@ -16,24 +16,31 @@ from modaflow.functions import (
     parse_iso_timestamp,
 )
 from modaflow.operators import count_rows, first_by_order, multiset_equal, union_batches
+from modaflow.plans import accounts as acc
+from modaflow.plans import baskets as bk
 from modaflow.plans import customers as cust
 from modaflow.plans import forecasting as fc
 from modaflow.plans import market as mk
+from modaflow.plans import offers as of
 from modaflow.plans import orders as od
 from modaflow.plans import products as pr
 from modaflow.plans import reconcile as rc
+from modaflow.plans import retention as rt
 from modaflow.plans import sales as sl
+from modaflow.plans.late_orders import merge_late_documents
 from modaflow.plans.refresh import build_shop_tables, nightly_refresh
 from modaflow.operators.forecast import forecast_components as _components
 from modaflow.operators.forecast import forecast_fit as _fit
 from modaflow.operators.forecast import forecast_predict as _predict
 from modaflow.sources import (
-    append_table, checkpoint_root, land_json_blocks, materialize, read_json_blocks, read_table, replace_table, scan_order_details,
-    scan_order_pages, scan_order_retries, stage_tables, warehouse_root, with_file_order, with_line_numbers,
+    append_table, checkpoint_root, land_json_blocks, materialize, null_tokens, read_json_blocks, read_table, replace_table,
+    scan_csv_strings, scan_order_details, scan_order_pages, scan_order_retries, stage_tables, warehouse_root, with_csv_order,
+    with_file_order, with_line_numbers,
 )
 from modaflow.sources.scans import DOCUMENT_SCHEMA, table_path
 from modaflow.sources.sinks import source_tag
-from modaflow.streaming import read_insert_stream, run_insert_audit_log, run_inserts_per_order
+from modaflow.streaming import INSERT_SCHEMA, read_stream, run_insert_audit_log, run_inserts_per_order
+from modaflow.streaming.daily_sales import latest_daily_sales, run_daily_sales
 from modaflow.streaming.inserts import read_latest_per_order
 
 
@@ -275,6 +282,16 @@ def customer_order_summary(spark, tables_dir):
     return sl.customer_order_summary(od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE)))
 
 
+def unify_customer_accounts(spark, tables_dir):
+    """Accounts of one person, linked by a shared CPF or e-mail over chains of any length."""
+    return acc.unify_accounts(_customers(spark, tables_dir))
+
+
+def customer_cohort_retention(spark, tables_dir):
+    """Share of the customers won in each month who order again in later months."""
+    return rt.cohort_retention(documents(spark, tables_dir, od.customer_and_time()))
+
+
 # ---------------------------------------------------------------- products
 
 def split_sku(spark, tables_dir):
@@ -328,6 +345,11 @@ def conflicting_price_records(spark, tables_dir):
     return pr.conflicting_price_records(_prices(spark, tables_dir))
 
 
+def product_price_history(spark, tables_dir):
+    """List and promotional price changes of each product across its price records."""
+    return pr.price_history(_prices(spark, tables_dir))
+
+
 def build_product_dimension(spark, tables_dir):
     """Builds and replaces the product table produtos."""
     return replace_table(_dim_products(spark, tables_dir), "produtos")
@@ -399,6 +421,25 @@ def repeat_customer_gaps(spark, tables_dir):
     return sl.repeat_customer_gaps(od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE)))
 
 
+def products_bought_together(spark, tables_dir):
+    """Pairs of products bought in the same order, with their lift over chance."""
+    baskets = documents(spark, tables_dir, [bk.product_ids().alias("produtos")])
+    return bk.bought_together(baskets.where(F.size("produtos") > 0).select("produtos"))
+
+
+def size_mix_by_category(spark, tables_dir):
+    """Units sold of each size and their share of the product category."""
+    return sl.size_mix_by_category(_fact(spark, tables_dir, fan_out=False), _dim_products(spark, tables_dir))
+
+
+def merge_late_orders(spark, tables_dir, table="itens_pedidos"):
+    """Adds the orders that only retry rounds returned to the stored fact; reports each month before and after."""
+    details, retries = _landed(spark, tables_dir), scan_order_retries(spark, tables_dir)
+    rounds = rc.reconcile(scan_order_pages(spark, tables_dir), details, retries)
+    late = rc.reconciled_documents(details.limit(0), retries, rounds, od.FACT_SOURCE)
+    return merge_late_documents(spark, late, table, _work(spark, tables_dir, "late_orders"))
+
+
 # ---------------------------------------------------------------- warehouse hand-off
 
 def stage_shop_tables(spark, tables_dir):
@@ -484,6 +525,17 @@ def load_competitor_prices(spark, tables_dir):
     return replace_table(_competitor(spark, tables_dir), "dw.fato_precos_concorrente")
 
 
+def load_market_feeds(spark, orders_csv, prices_csv):
+    """Loads both market feeds from CSV files, replaces their facts and reports rows and control totals.
+
+    Quoted fields may hold line breaks, so each file is read by one task: feeds should land in several files.
+    """
+    lines, offers = (null_tokens(scan_csv_strings(spark, path, multi_line=True)) for path in (orders_csv, prices_csv))
+    orders = replace_table(mk.market_orders(normalize_headers(with_csv_order(lines))), "dw.fato_pedidos_marketplace")
+    prices = replace_table(mk.competitor_prices(offers), "dw.fato_precos_concorrente")
+    return mk.control_totals({"pedidos_mercado": (orders, "valor_total"), "precos_concorrente": (prices, "price_brl")})
+
+
 def competitor_price_by_category(spark, tables_dir):
     """Competitor price level per category."""
     return mk.competitor_price_by_category(_competitor(spark, tables_dir))
@@ -494,6 +546,11 @@ def shop_vs_competitor_prices(spark, tables_dir):
     return mk.shop_vs_competitor(_dim_products(spark, tables_dir), _competitor(spark, tables_dir))
 
 
+def price_against_similar_offers(spark, tables_dir):
+    """Each product's list price among the competitor offers with a similar title."""
+    return of.price_among_offers(_dim_products(spark, tables_dir), _competitor(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- forecasts
 
 def forecast_series(spark, tables_dir):
@@ -607,21 +664,19 @@ def _exists(spark, path):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _insert_feed(spark, tables_dir):
-    """The insert feed as a stream: the ``order_inserts`` folder itself, or the single file of that name."""
-    path = table_path(tables_dir, "order_inserts")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
-        return read_insert_stream(spark, path, max_files_per_trigger=200)
-    return read_insert_stream(spark, tables_dir, "order_inserts.parquet")
+def _feed(spark, tables_dir, name, schema):
+    """A landed table as a stream: the folder ``name`` itself, or the single file of that name."""
+    path = table_path(tables_dir, name)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return read_stream(spark, path, schema, max_files_per_trigger=200)
+    return read_stream(spark, tables_dir, schema, f"{name}.parquet")
 
 
 def order_insert_audit_log(spark, tables_dir):
     """Drains the insert feed into ``log_pedidos`` and returns the whole log, which stays readable by that name."""
     out, checkpoint = _stream_paths(spark, tables_dir, "log_pedidos")
-    stream = _insert_feed(spark, tables_dir)
+    stream = _feed(spark, tables_dir, "order_inserts", INSERT_SCHEMA)
     run_insert_audit_log(stream, out, checkpoint)
     if not _exists(spark, out):  # a feed that never had a row
         return spark.createDataFrame([], "id bigint, pedido_id bigint, cliente_id bigint, data_log timestamp_ntz")
@@ -632,8 +687,15 @@ def order_insert_audit_log(spark, tables_dir):
 def streaming_inserts_per_order(spark, tables_dir):
     """Running inserted rows, batches and latest insert time per order, from the insert stream."""
     out, checkpoint = _stream_paths(spark, tables_dir, "insercoes_por_pedido")
-    stream = _insert_feed(spark, tables_dir)
+    stream = _feed(spark, tables_dir, "order_inserts", INSERT_SCHEMA)
     run_inserts_per_order(stream, out, checkpoint)
     if not _exists(spark, out):  # a feed that never had a row
         return spark.createDataFrame([], "id_pedido bigint, linhas bigint, lotes bigint, ultimo timestamp_ntz")
     return read_latest_per_order(spark, out)
+
+
+def live_daily_sales(spark, tables_dir):
+    """Orders and net revenue per day in ``vendas_diarias``, brought up to date with the documents landed since the last run."""
+    out, checkpoint = _stream_paths(spark, tables_dir, "vendas_diarias")
+    run_daily_sales(_feed(spark, tables_dir, "order_details", DOCUMENT_SCHEMA), out, checkpoint, "vendas_diarias")
+    return latest_daily_sales(spark, out)

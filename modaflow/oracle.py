@@ -6,12 +6,12 @@ over the input tables registered as views under their table names.
 """
 from __future__ import annotations
 
-from modaflow.plans import market_sql, products_sql, sales_sql, shop_sql
+from modaflow.plans import customer_sql, market_sql, products_sql, sales_sql, shop_sql
 
 
 def all_sql() -> dict[str, str]:
     out: dict[str, str] = {}
-    for module in (shop_sql, products_sql, sales_sql, market_sql):
+    for module in (shop_sql, products_sql, sales_sql, market_sql, customer_sql):
         for attr, value in vars(module).items():
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 out[attr[:-4].lower()] = value

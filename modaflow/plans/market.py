@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modaflow.functions import date_from_parts, month_name_to_number, normalize_header, normalize_headers, parse_brl
+from modaflow.operators import union_batches
 
 AMOUNT_COLUMNS = ("soma_de_preco_real", "soma_de_preco_frete_real")
 
@@ -99,6 +100,13 @@ def market_orders(lines: DataFrame, fold_months: bool = False) -> DataFrame:
     return out.withColumn("ticket_medio", ticket)
 
 
+def control_totals(facts: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``(tabela, linhas, valor)``: rows of each fact and the sum of its amount column, 0 without any."""
+    parts = [fact.agg(F.lit(name).alias("tabela"), F.count("*").alias("linhas"),
+                      F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)").alias("valor")) for name, (fact, amount) in facts.items()]
+    return union_batches(*parts)
+
+
 def market_revenue_by_state_month(orders: DataFrame) -> DataFrame:
     return orders.groupBy("estado", F.year("data_pedido").alias("ano"), F.month("data_pedido").alias("mes")).agg(
         F.count(F.lit(1)).alias("pedidos"), F.sum("valor_total").alias("receita"),

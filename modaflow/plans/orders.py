@@ -49,6 +49,11 @@ def header_columns() -> list[Column]:
     ]
 
 
+def customer_and_time() -> list[Column]:
+    """Customer and time of a document, for jobs that need no more of it."""
+    return [customer_id().alias("id_cliente"), parse_iso_timestamp("data_criacao").alias("data_pedido")]
+
+
 def order_headers(docs: DataFrame) -> DataFrame:
     """One typed header row per document."""
     return docs.select(*header_columns())

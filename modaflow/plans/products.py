@@ -11,7 +11,7 @@ cost stays linear in the catalogue.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modaflow.functions import category_first_word, parse_decimal, sku_parts
@@ -168,3 +168,20 @@ def conflicting_price_records(prices: DataFrame) -> DataFrame:
     return (grouped.where((F.col("registros") > 1) & ((F.col("_cheios") > 1) | (F.col("_promos") > 1)))
             .select("produto", "registros", "cheio_min", "cheio_max",
                     (F.col("_cheios") > 1).alias("cheio_difere"), (F.col("_promos") > 1).alias("promocional_difere")))
+
+
+def price_history(prices: DataFrame) -> DataFrame:
+    """The first price record of each product and every later one that changes its list or promotional price.
+
+    Records follow page, position and id. Prices are compared as numbers, null as a value of its own, with the record just before,
+    so a price that comes back is a change again. ``versao`` numbers the rows of a product from 1.
+    """
+    in_order = Window.partitionBy("produto").orderBy("pagina", "posicao", "id")
+    records = prices.select("produto", "pagina", "posicao", "id", parse_decimal("cheio").alias("preco_cheio"),
+                            parse_decimal("promocional").alias("preco_promocional"))
+    records = records.select("*", F.row_number().over(in_order).alias("_n"), F.lag("preco_cheio").over(in_order).alias("cheio_anterior"),
+                             F.lag("preco_promocional").over(in_order).alias("promocional_anterior"))
+    same = F.col("preco_cheio").eqNullSafe(F.col("cheio_anterior")) & F.col("preco_promocional").eqNullSafe(F.col("promocional_anterior"))
+    changes = records.where((F.col("_n") == 1) | ~same)
+    return changes.select("produto", F.row_number().over(in_order).cast("bigint").alias("versao"), "pagina", "posicao", "preco_cheio",
+                          "preco_promocional", "cheio_anterior", "promocional_anterior")

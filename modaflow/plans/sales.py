@@ -165,3 +165,15 @@ def repeat_customer_gaps(headers: DataFrame) -> DataFrame:
     return (pairs.where(F.col("_k") == 2)
             .select("id_cliente", "primeiro", "segundo",
                     F.expr("timestampdiff(MICROSECOND, primeiro, segundo) / 86400000000D").alias("dias_ate_segundo")))
+
+
+def size_mix_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold of each size and their share of the category, null categories and sizes being groups too.
+
+    Units are summed per product before the join. Products that ``products`` lacks are left out.
+    """
+    units = fact.where("id_produto IS NOT NULL").groupBy("id_produto").agg(F.sum("qtd_produto").alias("unidades"))
+    sizes = units.join(products.select("id_produto", "categoria", "numero_tamanho"), "id_produto")
+    sizes = sizes.groupBy("categoria", "numero_tamanho").agg(F.sum("unidades").cast("decimal(28,3)").alias("unidades"))
+    total = F.sum(F.col("unidades").cast("double")).over(Window.partitionBy("categoria"))
+    return sizes.withColumn("participacao", F.try_divide(F.col("unidades").cast("double"), F.nullif(total, F.lit(0.0))))

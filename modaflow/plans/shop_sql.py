@@ -208,6 +208,8 @@ CUSTOMERS_BY_STATE_SQL = "WITH " + _HEADERS + ", dim AS (" + _DIM_CUSTOMERS.form
     cond="c.cpf IS NOT DISTINCT FROM a.cpf") + """)
 SELECT estado_cliente, count(DISTINCT id_cliente) AS clientes, count(*) AS linhas FROM dim GROUP BY estado_cliente"""
 
+HEADERS_CTE = _HEADERS
+
 # The order-line fact, as a reusable step for the sales SQL.
 FACT_CTE = _HEADERS + """,
 fact AS (

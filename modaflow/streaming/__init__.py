@@ -3,9 +3,10 @@ from modaflow.streaming.inserts import (
     INSERT_SCHEMA,
     audit_batch,
     read_insert_stream,
+    read_stream,
     run_insert_audit_log,
     run_inserts_per_order,
 )
 
-__all__ = ["INSERT_SCHEMA", "audit_batch", "read_insert_stream", "run_insert_audit_log",
+__all__ = ["INSERT_SCHEMA", "audit_batch", "read_insert_stream", "read_stream", "run_insert_audit_log",
            "run_inserts_per_order"]

@@ -30,15 +30,21 @@ INSERT_SCHEMA = StructType([
 BATCH_STRIDE = 1 << 40
 
 
-def read_insert_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The insert feed as a stream: parquet files landing in ``folder`` that match ``file_glob``."""
-    reader = spark.readStream.schema(INSERT_SCHEMA).option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` that match ``file_glob``, as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def read_insert_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The insert feed as a stream."""
+    return read_stream(spark, folder, INSERT_SCHEMA, file_glob, max_files_per_trigger)
+
+
 def audit_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     """Log rows for one micro-batch: ``(id, pedido_id, cliente_id, data_log)``.
 

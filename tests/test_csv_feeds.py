@@ -51,3 +51,24 @@ def test_market_csv_first_values_follow_file_order(spark, scratch_dir):
     assert got["o2"]["data_pedido"] is None and got["o2"]["frete_total"] == Decimal("0.00")
     folded = {r["id_pedido"]: r for r in market_orders(lines, fold_months=True).collect()}
     assert str(folded["o1"]["data_pedido"]) == "2021-03-05"
+
+
+def test_load_replaces_both_facts_from_files_with_line_breaks(spark, scratch_dir):
+    from modaflow import jobs
+    orders, prices = f"{scratch_dir}/orders.csv", f"{scratch_dir}/prices.csv"
+    # Made-up feeds: a city and a title hold a line break, "NA" stands for a missing customer.
+    with open(orders, "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh)
+        w.writerow(["id_pedido", "id_cliente", "id_produto", "situacao_pedido", "ano", "mes", "dia", "estado_cliente", "cidade_cliente",
+                    "soma_de_preco_real", "soma_de_preco_frete_real"])
+        w.writerow(["o1", "NA", "p1", "delivered", "2021", "abril", "5", "SP", "São\nPaulo", "R$ 10,00", "1,00"])
+        w.writerow(["o1", "c2", "p1", "delivered", "2021", "abril", "5", "SP", "Santos", "R$ 2,50", ""])
+        w.writerow(["o2", "c3", "p1", "shipped", "2021", "abril", "5", "SP", "Santos", "R$ 9,00", ""])
+    with open(prices, "w", newline="", encoding="utf-8") as fh:
+        csv.writer(fh).writerows([["sku", "nome_do_produto", "price_brl"], ["a", 'Saia "midi",\nlonga', "59,90"], ["b", "Blusa", "sob consulta"]])
+    for _ in range(2):
+        totals = {r.tabela: (r.linhas, r.valor) for r in jobs.load_market_feeds(spark, orders, prices).collect()}
+        assert totals == {"pedidos_mercado": (1, Decimal("12.50")), "precos_concorrente": (2, Decimal("59.90"))}
+    order = spark.table("dw.fato_pedidos_marketplace").first()
+    assert (order.id_cliente, order.cidade) == ("c2", "São\nPaulo")
+    assert {r.nome_do_produto for r in spark.table("dw.fato_precos_concorrente").collect()} == {'Saia "midi",\nlonga', "Blusa"}
