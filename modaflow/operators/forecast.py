@@ -6,10 +6,12 @@ piecewise-linear trend ``g`` (changepoints in the first 80% of history, a
 Laplace prior on slope changes) and a yearly Fourier series ``s`` (period
 365.25 days, Normal prior), no weekly or daily terms. It is fitted here by
 penalized least squares: the Laplace prior by iteratively reweighted ridge,
-intercept and slope unpenalized. The 80% interval is a normal approximation:
-residual variance plus trend variance that grows with the distance beyond the
-history. Results are therefore close in spirit to, but not equal to, a
-sampling-based fit.
+intercept and slope unpenalized. A short history gets fewer seasonal terms and
+changepoints, as it could otherwise be matched exactly and show no noise. The 80%
+interval is a normal approximation: noise per point left after the fitted
+parameters, the uncertainty of the trend line, and trend variance that grows with
+the distance beyond the history. Results are therefore close in spirit to, but not
+equal to, a sampling-based fit.
 
 Fitting is the only step that runs Python: each series is one group of
 ``applyInPandas`` (a series is a few hundred monthly rows at most), and the
@@ -29,12 +31,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 YEAR_DAYS = 365.25
+MONTHS = 12
+SHORT_SLOPE_PRIOR = 0.02
 Z80 = 1.2815515655446004  # standard normal quantile at 0.9: two-sided 80% interval
 
 MODEL_FIELDS = (
     "t0 date, t_scale double, y_scale double, slope double, intercept double, "
     "changepoints array<double>, deltas array<double>, fourier_cos array<double>, "
-    "fourier_sin array<double>, sigma double, t_last double, delta_scale double, n_obs bigint"
+    "fourier_sin array<double>, sigma double, level_var double, level_slope_cov double, slope_var double, "
+    "t_last double, delta_scale double, n_obs bigint"
 )
 
 
@@ -68,8 +73,10 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
     y_scale = float(np.max(np.abs(yv))) or 1.0
     ys = yv / y_scale
 
-    hist = int(np.floor(len(t) * changepoint_range))
-    n_cp = max(0, min(n_changepoints, hist - 1))
+    n = len(t)
+    fourier_order = max(0, min(fourier_order, (n - 4) // 6))
+    hist = int(np.floor(n * changepoint_range))
+    n_cp = max(0, min(n_changepoints, hist - 1, (n - 4) // 2))
     cps = t[np.round(np.linspace(0, hist - 1, n_cp + 1)).astype(int)[1:]] if n_cp > 0 else np.array([])
     X = _design(t, epoch_days, cps, fourier_order)
     n_f = 2 * fourier_order
@@ -83,20 +90,22 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
         # Laplace(0, b) as a reweighted ridge: weight sigma^2 / (b * |delta|).
         pen[idx_cp] = sigma2 / (changepoint_prior * np.maximum(np.abs(delta), 1e-6))
         pen[2 + len(cps):] = sigma2 / seasonality_prior ** 2
+        if n < MONTHS:  # within a year, a slope cannot be told from the season
+            pen[1] = sigma2 / SHORT_SLOPE_PRIOR ** 2
         A = X.T @ X + np.diag(pen) + 1e-9 * np.eye(X.shape[1])
         new = np.linalg.solve(A, X.T @ ys)
         resid = ys - X @ new
-        sigma2 = max(float(np.mean(resid ** 2)), 1e-6)
+        free = max(n - float(np.trace(np.linalg.solve(A, X.T @ X))), 1.0)
+        sigma2 = max(float(resid @ resid) / free, 1e-6)
         if np.max(np.abs(new - beta)) < 1e-10:
             beta = new
             break
         beta = new
 
-    resid = ys - X @ beta
-    # Noise from leave-one-out residuals e_i / (1 - h_ii) of the penalized fit: an estimate of
-    # out-of-sample error, where in-sample residuals of a flexible fit understate it.
-    leverage = np.clip(np.sum(X * np.linalg.solve(A, X.T).T, axis=1), 0.0, 0.95)
-    loo = resid / (1.0 - leverage)
+    # Few free points make the noise itself uncertain (Student's t), and under a year part of the season is unseen.
+    widen = (1.0 + 0.66 / free + 0.9 / free ** 2) * np.sqrt(max(1.0, MONTHS / n))
+    spread = sigma2 * (widen * y_scale) ** 2
+    line = np.linalg.inv(A)[:2, :2] * spread
     deltas = beta[idx_cp]
     return {
         "t0": np.datetime64(int(t0), "D").item(),
@@ -108,10 +117,13 @@ def fit_series(ds: pd.Series, y: pd.Series, n_changepoints: int = 25, changepoin
         "deltas": [float(d) for d in deltas],
         "fourier_cos": [float(v) for v in beta[2 + len(cps):2 + len(cps) + fourier_order]],
         "fourier_sin": [float(v) for v in beta[2 + len(cps) + fourier_order:2 + len(cps) + n_f]],
-        "sigma": float(np.sqrt(np.mean(loo ** 2)) * y_scale),
+        "sigma": float(np.sqrt(spread * (1.0 + n_f / n))),
+        "level_var": float(line[0, 0]),
+        "level_slope_cov": float(line[0, 1]),
+        "slope_var": float(line[1, 1]),
         "t_last": 1.0,
         "delta_scale": float(np.mean(np.abs(deltas))) if len(deltas) else 0.0,
-        "n_obs": int(len(t)),
+        "n_obs": n,
     }
 
 
@@ -180,7 +192,9 @@ def forecast_predict(models: DataFrame, calendar: DataFrame, by: Sequence[str] =
     # rate * h^3 / 3 * E[delta^2], and E[delta^2] = 2 * scale^2 for a Laplace.
     rate = F.size("changepoints").cast("double") / F.lit(0.8)
     trend_var = (2.0 * rate * F.pow(horizon, 3) / 3.0) * F.pow(F.col("delta_scale") * F.col("y_scale"), 2)
-    sd = F.sqrt(F.pow(F.col("sigma"), 2) + trend_var)
+    t = F.datediff(F.col(ds), F.col("t0")) / F.col("t_scale")
+    line_var = F.col("level_var") + 2 * t * F.col("level_slope_cov") + t * t * F.col("slope_var")
+    sd = F.sqrt(F.pow(F.col("sigma"), 2) + F.greatest(line_var, F.lit(0.0)) + trend_var)
     out = joined.withColumn("yhat", trend + yearly).withColumn("_sd", sd)
     return out.select(*by, ds, *[c for c in calendar.columns if c not in (*by, ds)],
                       "yhat", (F.col("yhat") - z * F.col("_sd")).alias("yhat_lower"),

@@ -59,22 +59,45 @@ def test_backtest_errors(spark):
         assert math.isfinite(r["yhat"]) and abs(r["erro_abs"] - abs(r["y"] - r["yhat"])) < 1e-9
 
 
-def test_interval_covers_held_out_months(spark):
-    """On planted trend + season + noise series, about 80% of held-out months fall inside the band."""
+def test_interval_covers_held_out_months_of_short_and_long_series(spark):
+    """On planted trend + season + noise series, about 80% of the six held-out months fall inside the band; somewhat fewer where
+    the history is under two years."""
     import random
     rng = random.Random(7)
     rows = []
-    for k in range(40):
-        for i in range(54):
-            d = dt.date(2020 + i // 12, i % 12 + 1, 1)
-            y = 1000 + 5 * i + 80 * math.sin(2 * math.pi * (i % 12) / 12) + rng.gauss(0, 40)
-            rows.append((f"s{k}", d, y, i >= 48))
-    df = spark.createDataFrame(rows, "k string, ds date, y double, held boolean")
-    models = forecast_fit(df.where("NOT held").drop("held"), ["k"])
-    pred = forecast_predict(models, df.where("held").drop("held"), ["k"])
-    inside = pred.agg(F.avg(((F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper")))
-                            .cast("double"))).first()[0]
-    assert 0.65 <= inside <= 0.95
+    lengths = {6: 0.55, 9: 0.5, 12: 0.6, 18: 0.65, 24: 0.7, 36: 0.7, 48: 0.7}
+    for months in lengths:
+        for k in range(40):
+            for i in range(months + 6):
+                at = i + k
+                y = 1000 + 5 * i + 80 * math.sin(2 * math.pi * (at % 12) / 12) + rng.gauss(0, 40)
+                rows.append((f"{months} {k}", months, dt.date(2018 + at // 12, at % 12 + 1, 1), y, i >= months))
+    df = spark.createDataFrame(rows, "k string, months int, ds date, y double, held boolean").repartition(4)
+    models = forecast_fit(df.where("NOT held"), ["k"])
+    pred = forecast_predict(models, df.where("held"), ["k"])
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    found = {r.months: r.share for r in pred.groupBy("months").agg(F.avg(inside.cast("double")).alias("share")).collect()}
+    assert all(lowest <= found[months] <= 0.95 for months, lowest in lengths.items()), found
+
+
+def test_forecast_jobs_keep_their_dates_and_laws(spark, data_dir):
+    import os
+
+    from modaflow import jobs
+    tables = os.path.join(data_dir, "sf0.001")
+    for job, by in ((jobs.revenue_forecast_by_category, ["categoria"]), (jobs.revenue_forecast_by_state, ["estado"]),
+                    (jobs.market_revenue_forecast, []), (jobs.revenue_forecast_month_starts, [])):
+        rows = job(spark, tables).toPandas()
+        day, value, low, high = rows.columns[len(by):]
+        assert len(rows) and rows.notna().all().all() and (rows[low] <= rows[value]).all() and (rows[value] <= rows[high]).all()
+        for _, series in rows.groupby(by) if by else [(None, rows)]:
+            dates = sorted(series[day])
+            assert len(set(dates)) == len(dates) >= 8
+            ahead = dates[-6:]
+            month = [d.year * 12 + d.month for d in ahead]
+            assert month == list(range(month[0], month[0] + 6))
+            first_of_month = job is jobs.revenue_forecast_month_starts
+            assert all(d.day == 1 if first_of_month else (d + dt.timedelta(days=1)).day == 1 for d in ahead)
 
 
 def test_a_mistyped_year_does_not_stop_the_fit(spark):
