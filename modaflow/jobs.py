@@ -38,10 +38,10 @@ from modaflow.sources import (
     with_file_order, with_line_numbers,
 )
 from modaflow.sources.scans import DOCUMENT_SCHEMA, table_path
-from modaflow.sources.sinks import source_tag
+from modaflow.sources.sinks import path_exists, source_tag
 from modaflow.streaming import INSERT_SCHEMA, read_stream, run_insert_audit_log, run_inserts_per_order
 from modaflow.streaming.daily_sales import latest_daily_sales, run_daily_sales
-from modaflow.streaming.inserts import read_latest_per_order
+from modaflow.streaming.inserts import feed_number, read_latest_per_order, register_log
 
 
 # ---------------------------------------------------------------- inputs
@@ -659,11 +659,6 @@ def _stream_paths(spark, tables_dir, what):
     return out, f"{checkpoint_root(spark)}/{what}_{source_tag(tables_dir, out)}"
 
 
-def _exists(spark, path):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _feed(spark, tables_dir, name, schema):
     """A landed table as a stream: the folder ``name`` itself, or the single file of that name."""
     path = table_path(tables_dir, name)
@@ -674,14 +669,13 @@ def _feed(spark, tables_dir, name, schema):
 
 
 def order_insert_audit_log(spark, tables_dir):
-    """Drains the insert feed into ``log_pedidos`` and returns the whole log, which stays readable by that name."""
-    out, checkpoint = _stream_paths(spark, tables_dir, "log_pedidos")
-    stream = _feed(spark, tables_dir, "order_inserts", INSERT_SCHEMA)
-    run_insert_audit_log(stream, out, checkpoint)
-    if not _exists(spark, out):  # a feed that never had a row
-        return spark.createDataFrame([], "id bigint, pedido_id bigint, cliente_id bigint, data_log timestamp_ntz")
-    spark.sql(f"CREATE OR REPLACE VIEW log_pedidos AS SELECT id, pedido_id, cliente_id, data_log FROM parquet.`{out}`")
-    return spark.table("log_pedidos")
+    """Drains the insert feed into the table ``log_pedidos``, which keeps the rows of all feeds, and returns this feed's."""
+    root, tag = f"{warehouse_root(spark)}/log_pedidos", source_tag(tables_dir)
+    number = feed_number(spark, root, tag)
+    feed = f"{number}-{tag}"
+    run_insert_audit_log(_feed(spark, tables_dir, "order_inserts", INSERT_SCHEMA), f"{root}/feed={feed}",
+                         f"{checkpoint_root(spark)}/log_pedidos_{source_tag(tables_dir, root)}", number)
+    return register_log(spark, "log_pedidos", root).where(F.col("feed") == feed).drop("feed", "batch")
 
 
 def streaming_inserts_per_order(spark, tables_dir):
@@ -689,7 +683,7 @@ def streaming_inserts_per_order(spark, tables_dir):
     out, checkpoint = _stream_paths(spark, tables_dir, "insercoes_por_pedido")
     stream = _feed(spark, tables_dir, "order_inserts", INSERT_SCHEMA)
     run_inserts_per_order(stream, out, checkpoint)
-    if not _exists(spark, out):  # a feed that never had a row
+    if not path_exists(spark, out):  # a feed that never had a row
         return spark.createDataFrame([], "id_pedido bigint, linhas bigint, lotes bigint, ultimo timestamp_ntz")
     return read_latest_per_order(spark, out)
 

@@ -89,3 +89,21 @@ def test_new_output_never_resumes_an_old_checkpoint(spark, data_dir, scratch_dir
     monkeypatch.setattr(jobs, "warehouse_root", lambda session: scratch_dir)
     assert jobs.order_insert_audit_log(spark, path).count() == n
     assert jobs.streaming_inserts_per_order(spark, path).count() > 0
+
+
+def test_log_table_keeps_all_feeds_over_restarts(spark, scratch_dir, monkeypatch):
+    from modaflow import jobs
+    monkeypatch.setattr(jobs, "warehouse_root", lambda session: f"{scratch_dir}/warehouse")
+    spark.sql("DROP TABLE IF EXISTS log_pedidos")  # of other tests, elsewhere
+    feeds = [f"{scratch_dir}/{name}" for name in ("first", "second", "empty")]
+    _batch(spark, f"{feeds[0]}/order_inserts.parquet", "a", _rows(1, 0, [1, 1, 2]))
+    _batch(spark, f"{feeds[1]}/order_inserts.parquet", "a", _rows(1, 0, [8, 9]))
+    spark.createDataFrame([], INSERT_SCHEMA).write.parquet(f"{feeds[2]}/order_inserts.parquet")
+    assert [jobs.order_insert_audit_log(spark, feed).count() for feed in feeds[::-1]] == [0, 2, 3]
+    _batch(spark, f"{feeds[0]}/order_inserts.parquet", "b", _rows(2, 0, [3]))
+    spark.sql("DROP TABLE log_pedidos")  # a restart with an empty catalog; the files stay
+    assert jobs.order_insert_audit_log(spark, feeds[0]).count() == 4
+    log = spark.table("log_pedidos")
+    assert sorted(r.pedido_id for r in log.collect()) == [1, 1, 2, 3, 8, 9]
+    assert log.select("id").distinct().count() == 6
+    spark.sql("DROP TABLE log_pedidos")
