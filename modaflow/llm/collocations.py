@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modaflow.llm.storage import stored
-from modaflow.llm.text import hash_words, mix, signed, sorted_groups
+from modaflow.llm.text import hash_words, mix, signed
 
 MAX_WORDS = 4
-_ROUTE_BYTES = 12_000_000  # of text, about two million suffixes
+_ROUTE_BYTES = 9_000_000  # of text, about a million and a half suffixes
 _SAMPLE_BYTES = 32_000_000
-_FLUSH_WORDS = 1_000_000
+_FLUSH_WORDS = 600_000
 _BREAK = b"\xff"  # never part of UTF-8
 _PIECES = bytes.maketrans(b".,;:!?\n\v\f\r", _BREAK * 10)
 # How many high bits of each word's hash the order of suffixes looks at, most for the first word.
@@ -113,6 +113,11 @@ def _routed(docs: DataFrame, borders: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, _ROUTED)
 
 
+def _number_type(words: int) -> type:
+    """Smallest type that numbers so many words."""
+    return np.uint16 if words <= 1 << 16 else np.uint32
+
+
 def _packed(held: _Suffixes, borders: np.ndarray) -> pa.RecordBatch:
     rows, places = held.table()
     keys = _order_key(rows)
@@ -142,7 +147,8 @@ def _packed(held: _Suffixes, borders: np.ndarray) -> pa.RecordBatch:
         words, langs = [None] * len(own), [None] * len(own)
         for at, row in texts.items():
             words[at], langs[at] = held.words[places[row]].decode("utf-8", "replace"), held.langs[docs[row]]
-        for column, value in zip(out, (route, langs, words, hashes[own].tobytes(), number[part].T.tobytes(), times[start:end].tobytes())):
+        for column, value in zip(out, (route, langs, words, hashes[own].tobytes(), number[part].T.astype(_number_type(len(own))).tobytes(),
+                                       times[start:end].tobytes())):
             column.append(value)
     texts = pa.list_(pa.string())
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
@@ -159,7 +165,7 @@ def _counted(routed: DataFrame, borders: np.ndarray, min_count: int) -> DataFram
             for row in batch.to_pylist():
                 route = row["route"]
                 hashes = np.frombuffer(row["hashes"], np.uint64)
-                parts.append((hashes, np.frombuffer(row["suffixes"], np.uint32).reshape(MAX_WORDS, -1), np.frombuffer(row["times"], np.uint32)))
+                parts.append((hashes, np.frombuffer(row["suffixes"], _number_type(len(hashes))).reshape(MAX_WORDS, -1), np.frombuffer(row["times"], np.uint32)))
                 texts.update((value, (lang, word)) for value, lang, word in zip(hashes.tolist(), row["langs"], row["words"]) if word is not None)
         if parts:
             yield _route_counts(parts, texts, borders[max(0, route - 1):route + 1], min_count)
