@@ -67,6 +67,10 @@ def _fact(spark, tables_dir, fan_out=True):
     return od.fact_order_items(documents(spark, tables_dir, od.FACT_SOURCE), fan_out)
 
 
+def _sold(spark, tables_dir):
+    return od.sold_lines(documents(spark, tables_dir, od.sold_source()))
+
+
 def _products(spark, tables_dir):
     return read_table(spark, tables_dir, "shop_products")
 
@@ -205,12 +209,13 @@ def delivery_addresses(spark, tables_dir):
 
 def lines_with_order(spark, tables_dir):
     """Each order line with its order's date, customer, status and totals."""
-    return od.lines_with_order(documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE))
+    return od.lines_with_order(documents(spark, tables_dir, od.HEADER_SOURCE + [od.only_fields("itens", "produto", "quantidade")]))
 
 
 def lines_first_payment(spark, tables_dir):
     """Each order line with the method of its order's first payment."""
-    return od.lines_first_payment(documents(spark, tables_dir, od.LINE_SOURCE + od.PAYMENT_SOURCE))
+    columns = [od.only_fields("itens", "produto"), od.first_payment_method().alias("forma_pagamento")]
+    return od.lines_first_payment(documents(spark, tables_dir, columns))
 
 
 def customer_id_from_uri(spark, tables_dir):
@@ -222,14 +227,15 @@ def customer_id_from_uri(spark, tables_dir):
 
 def product_id_from_uri(spark, tables_dir):
     """The numeric product id of each order line, from its product URI."""
-    return od.order_lines(documents(spark, tables_dir, od.LINE_SOURCE)).select(
-        "id_pedido", "posicao", id_from_uri_regex("produto_filho").alias("id_produto"))
+    docs = documents(spark, tables_dir, [F.col("itens.produto").alias("produtos")])
+    return docs.select(F.col("numero").alias("id_pedido"), F.posexplode("produtos").alias("posicao", "uri")).select(
+        "id_pedido", "posicao", id_from_uri_regex("uri").alias("id_produto"))
 
 
 def order_amount_check(spark, tables_dir):
     """Orders failing the amount checks, written as a quarantine table."""
-    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.LINE_SOURCE)
-    orders = docs.select(*od.header_columns(), od.line_subtotal_sum().alias("soma_itens"))
+    docs = documents(spark, tables_dir, od.HEADER_SOURCE + [od.line_subtotal_sum().alias("soma_itens")])
+    orders = docs.select(*od.header_columns(), "soma_itens")
     failing = sl.order_amount_check(orders)
     return replace_table(failing, "quarentena_valores_pedido")
 
@@ -279,7 +285,8 @@ def customers_by_state(spark, tables_dir):
 
 def customer_order_summary(spark, tables_dir):
     """Per customer: orders, first and last order time, total ordered value."""
-    return sl.customer_order_summary(od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE)))
+    columns = od.customer_and_time() + [parse_decimal("valor_total").alias("valor_total")]
+    return sl.customer_order_summary(documents(spark, tables_dir, columns))
 
 
 def unify_customer_accounts(spark, tables_dir):
@@ -379,46 +386,47 @@ def monthly_revenue_per_order(spark, tables_dir):
 
 def product_units(spark, tables_dir):
     """Units sold and a name for every product of the fact."""
-    return sl.product_units(_fact(spark, tables_dir))
+    return sl.product_units(_sold(spark, tables_dir))
 
 
 def top_selling_products(spark, tables_dir):
     """The five products with most units sold."""
-    return sl.top_products(_fact(spark, tables_dir), 5)
+    return sl.top_products(_sold(spark, tables_dir), 5)
 
 
 def top_products_by_category(spark, tables_dir):
     """The five best sellers of each category."""
-    return sl.top_products_by_category(sl.product_units(_fact(spark, tables_dir)),
+    return sl.top_products_by_category(sl.product_units(_sold(spark, tables_dir)),
                                        _dim_products(spark, tables_dir), 5)
 
 
 def units_by_product_month(spark, tables_dir):
     """Units and fact rows per product and month."""
-    return sl.units_by_product_month(_fact(spark, tables_dir))
+    return sl.units_by_product_month(_sold(spark, tables_dir))
 
 
 def revenue_by_category_month(spark, tables_dir):
     """Line revenue and units per product category and month."""
-    return sl.revenue_by_category_month(_fact(spark, tables_dir), _dim_products(spark, tables_dir))
+    return sl.revenue_by_category_month(_sold(spark, tables_dir), _dim_products(spark, tables_dir))
 
 
 def revenue_by_payment_method(spark, tables_dir):
     """Amount paid per payment method and month, each payment once."""
-    docs = documents(spark, tables_dir, ["data_criacao"] + od.PAYMENT_SOURCE)
+    docs = documents(spark, tables_dir, ["data_criacao", od.only_fields("pagamentos", "forma_pagamento", "valor")])
     return sl.revenue_by_payment_method(od.payments_with_date(docs))
 
 
 def revenue_by_state_month(spark, tables_dir):
     """Order revenue and shipping per delivery state and month, each order once."""
-    docs = documents(spark, tables_dir, od.HEADER_SOURCE + od.ADDRESS_SOURCE)
-    orders = docs.select(*od.header_columns(), F.col("endereco_entrega.estado").alias("estado"))
+    docs = documents(spark, tables_dir, od.HEADER_SOURCE + [F.col("endereco_entrega.estado").alias("estado")])
+    orders = docs.select(*od.header_columns(), "estado")
     return sl.revenue_by_state_month(orders)
 
 
 def repeat_customer_gaps(spark, tables_dir):
     """Customers with two or more orders: first and second order time and the days between."""
-    return sl.repeat_customer_gaps(od.order_headers(documents(spark, tables_dir, od.HEADER_SOURCE)))
+    orders = documents(spark, tables_dir, od.customer_and_time())
+    return sl.repeat_customer_gaps(orders.withColumnRenamed("numero", "id_pedido"))
 
 
 def products_bought_together(spark, tables_dir):
@@ -587,7 +595,7 @@ def forecast_backtest(spark, tables_dir):
 
 
 def _category_series(spark, tables_dir):
-    by_month = sl.revenue_by_category_month(_fact(spark, tables_dir), _dim_products(spark, tables_dir))
+    by_month = sl.revenue_by_category_month(_sold(spark, tables_dir), _dim_products(spark, tables_dir))
     by_month = by_month.where(F.col("categoria").isNotNull() & F.col("ano").isNotNull())
     return by_month.select("categoria", F.make_date("ano", "mes", F.lit(1)).alias("ds"),
                            F.col("receita").cast("double").alias("y"))
@@ -624,9 +632,9 @@ def revenue_forecast_by_category(spark, tables_dir):
 
 
 def _state_series(spark, tables_dir):
-    docs = documents(spark, tables_dir, ["data_criacao", "valor_subtotal", "endereco_entrega"])
-    docs = docs.where(F.col("endereco_entrega.estado").isNotNull())
-    orders = docs.select(F.col("endereco_entrega.estado").alias("estado"),
+    docs = documents(spark, tables_dir, ["data_criacao", "valor_subtotal", F.col("endereco_entrega.estado").alias("estado")])
+    orders = docs.where(F.col("estado").isNotNull()).select(
+        "estado",
                          parse_iso_timestamp("data_criacao").alias("data_pedido"),
                          parse_decimal("valor_subtotal").alias("valor_subtotal"))
     return fc.monthly_series(orders, "data_pedido", "valor_subtotal", ["estado"])

@@ -49,6 +49,11 @@ def header_columns() -> list[Column]:
     ]
 
 
+def only_fields(array: str, *fields: str) -> Column:
+    """An array of structs with just these fields, so that the scan reads, and deduplication moves, no others."""
+    return F.arrays_zip(*(F.col(f"{array}.{field}") for field in fields)).alias(array)
+
+
 def customer_and_time() -> list[Column]:
     """Customer and time of a document, for jobs that need no more of it."""
     return [customer_id().alias("id_cliente"), parse_iso_timestamp("data_criacao").alias("data_pedido")]
@@ -135,12 +140,12 @@ def lines_with_order(docs: DataFrame) -> DataFrame:
 
 def first_payment_method() -> Column:
     """Method name of the order's payment at position 0; null without payments."""
-    return F.get(F.col("pagamentos"), 0).getField("forma_pagamento").getField("nome")
+    return F.get(F.col("pagamentos.forma_pagamento.nome"), F.lit(0))
 
 
 def lines_first_payment(docs: DataFrame) -> DataFrame:
-    """Each line with the method of its order's first payment, in one pass over the documents."""
-    return docs.select(F.col("numero").alias("id_pedido"), first_payment_method().alias("forma_pagamento"),
+    """Each line with ``forma_pagamento``, its order's :func:`first_payment_method`, in one pass over the documents."""
+    return docs.select(F.col("numero").alias("id_pedido"), "forma_pagamento",
                        F.posexplode("itens").alias("posicao", "it")).select("id_pedido", "posicao", "forma_pagamento")
 
 
@@ -154,8 +159,7 @@ def payments_with_date(docs: DataFrame) -> DataFrame:
 
 def line_subtotal_sum() -> Column:
     """Sum of the lines' ``preco_subtotal`` as ``decimal(28,2)``; null when no line has a readable one."""
-    values = F.filter(F.transform(F.coalesce(F.col("itens"), F.array()), lambda it: parse_decimal(it["preco_subtotal"])),
-                      lambda v: v.isNotNull())
+    values = F.array_compact(F.transform(F.coalesce(F.col("itens.preco_subtotal"), F.array()), lambda text: parse_decimal(text)))
     total = F.aggregate(values, F.lit(0).cast("decimal(28,2)"), lambda acc, v: (acc + v).cast("decimal(28,2)"))
     return F.when(F.size(values) > 0, total)
 
@@ -171,6 +175,21 @@ def fact_row_counts() -> list[Column]:
             (lines * F.greatest(payments, F.lit(1))).alias("linhas")]
 
 
+def sold_source() -> list[Column | str]:
+    """What :func:`sold_lines` reads of a document."""
+    times = F.greatest(F.coalesce(F.when(F.col("pagamentos").isNotNull(), F.size("pagamentos.id")), F.lit(0)), F.lit(1))
+    return ["data_criacao", only_fields("itens", "produto", "nome", "preco_venda", "quantidade"), times.alias("vezes")]
+
+
+def sold_lines(docs: DataFrame) -> DataFrame:
+    """Date, product, price and quantity of every row of the order-line fact, for reports that need no more of it."""
+    lines = docs.select(parse_iso_timestamp("data_criacao").alias("data_pedido"), "vezes", F.explode("itens").alias("it"))
+    return lines.select(
+        "data_pedido", id_from_uri_regex("it.produto").alias("id_produto"), F.col("it.nome").alias("nome_produto"),
+        parse_decimal("it.preco_venda").alias("preco_produto"), parse_decimal("it.quantidade", 18, 3).alias("qtd_produto"),
+        F.explode(F.sequence(F.lit(1), "vezes")).alias("vez")).drop("vez")
+
+
 def fact_order_items(docs: DataFrame, fan_out: bool = True) -> DataFrame:
     """The order-line fact ``itens_pedidos``.
 
