@@ -25,9 +25,11 @@ from modaflow.plans import offers as of
 from modaflow.plans import orders as od
 from modaflow.plans import products as pr
 from modaflow.plans import reconcile as rc
+from modaflow.plans import repeat_purchase as rp
 from modaflow.plans import retention as rt
 from modaflow.plans import sales as sl
 from modaflow.plans.late_orders import merge_late_documents
+from modaflow.plans.links import missing_links
 from modaflow.plans.refresh import build_shop_tables, nightly_refresh
 from modaflow.operators.forecast import forecast_components as _components
 from modaflow.operators.forecast import forecast_fit as _fit
@@ -299,6 +301,19 @@ def customer_cohort_retention(spark, tables_dir):
     return rt.cohort_retention(documents(spark, tables_dir, od.customer_and_time()))
 
 
+def score_customers_rfm(spark, tables_dir):
+    """Scores of every customer for recency, frequency and value of their orders."""
+    columns = od.customer_and_time() + [parse_decimal("valor_total").alias("valor_total")]
+    return rt.score_rfm(documents(spark, tables_dir, columns))
+
+
+def score_repeat_purchase(spark, tables_dir):
+    """Each customer's chance to order again within 90 days; ``avaliacao_recompra`` tells how well held-out customers are ranked."""
+    scores, report = rp.score_repeat_purchase(documents(spark, tables_dir, od.customer_and_time()))
+    replace_table(report, "avaliacao_recompra")
+    return scores
+
+
 # ---------------------------------------------------------------- products
 
 def split_sku(spark, tables_dir):
@@ -470,6 +485,13 @@ def nightly_shop_refresh(spark, tables_dir):
         _prices(spark, tables_dir), _work(spark, tables_dir, "refresh"))
 
 
+def check_warehouse_links(spark, tables_dir):
+    """Loads the three shop tables, then lists customers and products that order lines refer to but the tables lack."""
+    customers, products = build_customer_dimension(spark, tables_dir), build_product_dimension(spark, tables_dir)
+    return missing_links(build_order_items_fact(spark, tables_dir),
+                         {"clientes": (customers, "id_cliente"), "produtos": (products, "id_produto")})
+
+
 # ---------------------------------------------------------------- market feeds
 
 def normalize_csv_headers(spark, tables_dir):

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for jobs on customers, baskets and prices; tests compare each job with its constant."""
 from modaflow.plans.products_sql import DIM_CTE
-from modaflow.plans.shop_sql import HEADERS_CTE, ORDER_ITEMS_SINGLE_PAYMENT_SQL
+from modaflow.plans.shop_sql import BUILD_CUSTOMER_DIMENSION_SQL, FACT_CTE, HEADERS_CTE, ORDER_ITEMS_SINGLE_PAYMENT_SQL
 
 LIVE_DAILY_SALES_SQL = """
 SELECT CAST(CASE WHEN regexp_full_match(data_criacao, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
@@ -44,3 +44,21 @@ SIZE_MIX_BY_CATEGORY_SQL = f"WITH single AS ({ORDER_ITEMS_SINGLE_PAYMENT_SQL}),
 mix AS (SELECT categoria, numero_tamanho, CAST(sum(qtd_produto) AS DECIMAL(28,3)) AS unidades
         FROM single JOIN dim USING (id_produto) GROUP BY ALL)
 SELECT *, CAST(unidades AS DOUBLE) / nullif(CAST(sum(unidades) OVER (PARTITION BY categoria) AS DOUBLE), 0) AS participacao FROM mix"""
+
+SCORE_CUSTOMERS_RFM_SQL = "WITH " + HEADERS_CTE + """,
+customers AS (
+  SELECT id_cliente, CAST(max(data_pedido) AS DATE) AS ultimo, count(*) AS pedidos, CAST(coalesce(sum(valor_total), 0) AS DECIMAL(28,2)) AS valor
+  FROM headers WHERE id_cliente IS NOT NULL AND data_pedido IS NOT NULL GROUP BY id_cliente
+)
+SELECT id_cliente, CAST((SELECT max(ultimo) FROM customers) - ultimo AS INTEGER) AS dias, pedidos, valor,
+       CAST(1 + 5 * (rank() OVER (ORDER BY ultimo) - 1) // count(*) OVER () AS INTEGER) AS nota_recencia,
+       CAST(1 + 5 * (rank() OVER (ORDER BY pedidos) - 1) // count(*) OVER () AS INTEGER) AS nota_frequencia,
+       CAST(1 + 5 * (rank() OVER (ORDER BY valor) - 1) // count(*) OVER () AS INTEGER) AS nota_valor
+FROM customers"""
+
+CHECK_WAREHOUSE_LINKS_SQL = f"WITH {FACT_CTE}, clientes AS ({BUILD_CUSTOMER_DIMENSION_SQL}), " + DIM_CTE.lstrip() + """
+SELECT 'clientes' AS tabela, id_cliente AS id, count(*) AS linhas, count(DISTINCT id_pedido) AS pedidos, max(data_pedido) AS ultimo
+FROM fact WHERE id_cliente IS NULL OR id_cliente NOT IN (SELECT id_cliente FROM clientes) GROUP BY id_cliente
+UNION ALL
+SELECT 'produtos', id_produto, count(*), count(DISTINCT id_pedido), max(data_pedido)
+FROM fact WHERE id_produto IS NULL OR id_produto NOT IN (SELECT id_produto FROM dim) GROUP BY id_produto"""

@@ -25,14 +25,16 @@ def customers_with_address(customers: DataFrame, first_addresses: DataFrame,
 
     With ``null_keys_match`` a customer without CPF takes the address of the
     first order without CPF, as the shop's pandas join did; otherwise a null
-    CPF never matches. The address side has one row per CPF, so the join never
+    CPF never matches, and such customers stay out of the join. The address side has one row per CPF, so the join never
     multiplies customers; a hot CPF (the null one) is a skewed probe key that
     adaptive execution splits.
     """
     a = first_addresses.select(F.col("cpf").alias("_cpf"), F.col("id").alias("id_endereco"),
                                F.col("nome").alias("nome_endereco"), "cep", "cidade", "estado")
-    cond = customers["cpf"].eqNullSafe(a["_cpf"]) if null_keys_match else customers["cpf"] == a["_cpf"]
-    return customers.join(a, cond, "left").drop("_cpf")
+    if null_keys_match:
+        return customers.join(a, F.col("cpf").eqNullSafe(F.col("_cpf")), "left").drop("_cpf")
+    found = customers.where("cpf IS NOT NULL").join(a, F.col("cpf") == F.col("_cpf"), "left").drop("_cpf")
+    return found.unionByName(customers.where("cpf IS NULL"), allowMissingColumns=True)
 
 
 def dim_customers(customers: DataFrame, addresses: DataFrame, null_keys_match: bool = True) -> DataFrame:

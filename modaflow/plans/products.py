@@ -67,15 +67,13 @@ def fill_prices_by_name(df: DataFrame, name_col: str, order: Column,
     common name is reduced before the shuffle), joined back on the name; rows
     with a null name bypass the join.
     """
-    with_ord = df.withColumn("_fill_ord", order)
-    named = with_ord.where(F.col(name_col).isNotNull())
-    donors = first_non_null_by_group(named, [name_col], "_fill_ord", list(price_cols))
-    donors = donors.select(F.col(name_col).alias("_donor_name"),
-                           *[F.col(c).alias(f"_donor_{c}") for c in price_cols])
-    filled = with_ord.join(donors, with_ord[name_col] == donors["_donor_name"], "left")
+    named = df.where(F.col(name_col).isNotNull())
+    donors = first_non_null_by_group(named.withColumn("_fill_ord", order), [name_col], "_fill_ord", list(price_cols))
+    donors = donors.select(F.col(name_col).alias("_donor_name"), *[F.col(c).alias(f"_donor_{c}") for c in price_cols])
+    filled = named.join(donors, F.col(name_col) == F.col("_donor_name"), "left")
     for c in price_cols:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_donor_{c}")))
-    return filled.drop("_donor_name", "_fill_ord", *[f"_donor_{c}" for c in price_cols])
+    return filled.select(df.columns).unionByName(df.where(F.col(name_col).isNull()))
 
 
 def junk_mask(tipo: str = "tipo", sku: str = "sku", nome: str = "nome") -> Column:
