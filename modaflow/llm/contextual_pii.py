@@ -2,6 +2,9 @@
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +15,16 @@ from modaflow.llm.storage import stored
 from modaflow.llm.text import hash_words, lower_words, map_rows, mix, signed
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# An address inside a run of digits would also be found from the run's start, so only starts are tried: a long run takes linear time.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Slots of the filter that tells which contexts are patterns, whatever their number: 2 MB.
 FILTER_SLOTS = 1 << 24
-#: How far a context reaches to each side of an identifier, in characters.
-_REACH = 80
 
 
 def luhn_valid(digits: str) -> bool:
@@ -30,11 +33,22 @@ def luhn_valid(digits: str) -> bool:
     return (sum(values[::2]) + sum(d * 2 - 9 * (d > 4) for d in values[1::2])) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each e-mail address: the mailbox letters before an ``@``, and the domain after it."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_MAILBOX))
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        free = domain.end() if domain else at + 1
+        if domain:
+            yield start, free
+        at = text.find("@", free)
+
+
 def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, place in ``KINDS`` and end of each e-mail, IP address, card and phone number, in order."""
     found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+    found += [(start, 0, end) for start, end in _emails(text)]
     if _DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
                   if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
@@ -58,10 +72,15 @@ def _contexts(hashes: np.ndarray) -> np.ndarray:
                      mix(left * a + right * c + np.uint64(3))])
 
 
-def _around(text: str, start: int, end: int) -> np.ndarray:
-    left = [b"", b""] + lower_words(text[max(0, start - _REACH):start])
-    right = lower_words(text[end:end + _REACH]) + [b"", b""]
-    return _contexts(hash_words([*left[-2:], *right[:2]])[:, None])[:, 0]
+def _around(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    """The three contexts of each span: whole words before the one it starts in, and after the one it ends in."""
+    if not spans:
+        return np.empty((0, 3), np.uint64)
+    starts = [word.start() for word in _WORD.finditer(text)]
+    hashes = hash_words([b"", b"", *lower_words(text), b"", b""])
+    first = np.array([bisect_right(starts, start) - 1 for start, _, _ in spans])
+    last = np.array([bisect_right(starts, end - 1) - 1 for _, _, end in spans])
+    return _contexts(np.stack([hashes[first], hashes[first + 1], hashes[last + 3], hashes[last + 4]])).T
 
 
 def _is_identifier(word: str) -> bool:
@@ -89,9 +108,9 @@ def find_personal_data(docs: DataFrame, min_seeds: int = 3, min_confidence: floa
         found = [fixed_spans(text) for text in texts]
         return {"doc_id": rows["doc_id"], "row": rows["row"],
                 "base": [[{"start": s, "kind": k, "end": e} for s, k, e in each] for each in found],
-                "places": [[{"kind": k, "item": item, "context": int(context)} for s, k, e in each
+                "places": [[{"kind": k, "item": item, "context": int(context)} for (s, k, e), contexts in zip(each, signed(np.ascontiguousarray(_around(text, each))))
                             for item in [int(signed(hash_words([text[s:e].encode("utf-8", "replace")]))[0])]
-                            for context in signed(_around(text, s, e))] for text, each in zip(texts, found)]}
+                            for context in contexts] for text, each in zip(texts, found)]}
 
     base = stored(map_rows(docs, seeds, f"doc_id long, row long, base {spans}, "
                                         "places array<struct<kind: int, item: long, context: long>>"))
