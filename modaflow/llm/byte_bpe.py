@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # Split pattern that goes with the vocabulary files: contractions, letters, digits, other signs, blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 250_000
 _MEMO_LETTERS = 64
 
 
@@ -37,6 +37,7 @@ class PieceEncoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.shorter = {rank: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
                         for token, rank in ranks.items()}
@@ -44,28 +45,57 @@ class PieceEncoder:
         for token in ranks:
             self.automaton.add_word(token.decode("latin-1"), len(token))
         self.automaton.make_automaton()
+        self.made_of: dict[int, list[int]] = {}
         self.fitting: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def merge(self, text: bytes) -> list[int]:
-        """Merges the pair of lowest rank, the first of equals, until none is left. Quadratic, so for short texts."""
+    def merge(self, text: bytes, fewest: int = 1) -> list[int]:
+        """Merges the pair of lowest rank, the first of equals, until no pair is a token or ``fewest`` parts are left.
+        Quadratic, so for short texts."""
         parts = [text[i:i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(pairwise(parts)))
-            if rank == len(self.ranks):
+        none = len(self.ranks)
+        while len(parts) > fewest:
+            found = [self.ranks.get(a + b, none) for a, b in pairwise(parts)]
+            rank = min(found)
+            if rank == none:
                 break
+            at = found.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[part] for part in parts]
 
-    def fits(self, left: int, right: int, text: bytes) -> bool:
-        """Whether merging ``text``, the bytes of both tokens, gives just these two."""
-        known = self.fitting.get((left, right))
+    def halves(self, token: int) -> list[int]:
+        """The two tokens that merge into this one last. A single byte has one part, and more than two mean that merging never makes it."""
+        known = self.made_of.get(token)
         if known is None:
-            if len(self.fitting) >= _MEMO_ENTRIES:
-                self.fitting.clear()
-            known = self.fitting[left, right] = self.merge(text) == [left, right]
+            known = self.made_of[token] = self.merge(self.tokens[token], fewest=2)
         return known
 
+    def fits(self, left: int, right: int) -> bool:
+        """Whether merging the joined bytes of two tokens gives just these two.
+
+        Undoes their merges, the latest first. The parts that then face each other must not have had a merge of their own before
+        the one undone.
+        """
+        known = self.fitting.get((left, right))
+        if known is not None:
+            return known
+        if len(self.fitting) >= _MEMO_ENTRIES:
+            self.fitting.clear()
+        pair, before = (left, right), len(self.ranks)
+        fits = len(self.halves(left)) <= 2 and len(self.halves(right)) <= 2
+        while fits:
+            fits = self.ranks.get(self.tokens[left] + self.tokens[right], before) >= before
+            inner, outer = self.halves(left), self.halves(right)
+            if len(inner) == 2 and (left > right or len(outer) == 1):
+                before, left = left, inner[1]
+            elif len(outer) == 2:
+                before, right = right + 1, outer[0]  # of equal ranks the left one merges first
+            else:
+                break
+        self.fitting[pair] = fits
+        return fits
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece, the same as merging it."""
         longest = array("H", bytes(2 * len(piece)))
@@ -77,7 +107,7 @@ class PieceEncoder:
         while True:
             while token is not None:
                 end = at + self.sizes[token]
-                if not closed[end] and (not path or self.fits(path[-1], token, piece[at - self.sizes[path[-1]]:end])):
+                if not closed[end] and (not path or self.fits(path[-1], token)):
                     break
                 token = self.shorter[token]
             if token is None:  # nothing fits here, on whatever way one comes
@@ -93,10 +123,13 @@ class PieceEncoder:
             token = self.ranks[piece[at:at + longest[at]]]
 
     def packed(self, piece: str) -> bytes:
-        """Ids of a piece as 32-bit integers; short pieces are remembered."""
-        ids = np.array(self.encode(piece.encode("utf-8", "replace")), "<i4").tobytes()
+        """Ids of a piece as 32-bit integers; short pieces are remembered, the latest ones and those used again."""
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(self.encode(piece.encode("utf-8", "replace")), "<i4").tobytes()
         if len(piece) <= _MEMO_LETTERS:
             if len(self.pieces) >= _MEMO_ENTRIES:
+                self.older = dict(self.pieces)
                 self.pieces.clear()
             self.pieces[piece] = ids
         return ids
