@@ -26,3 +26,12 @@ def title_words(title: Column | str) -> Column:
         return titles.map(lambda text: sorted(set(_WORD.findall(plain_text(text or "")))))
 
     return words(title)
+
+
+def plain_words(text: Column | str) -> Column:
+    """A text as :func:`plain_text` gives it, with one space between words and none around. Call it on distinct texts, too."""
+    @F.pandas_udf("string")
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: " ".join(plain_text(value).split()), na_action="ignore")
+
+    return plain(text)

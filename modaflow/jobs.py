@@ -19,6 +19,7 @@ from modaflow.operators import count_rows, first_by_order, multiset_equal, union
 from modaflow.plans import accounts as acc
 from modaflow.plans import baskets as bk
 from modaflow.plans import customers as cust
+from modaflow.plans import dashboard as db
 from modaflow.plans import forecasting as fc
 from modaflow.plans import market as mk
 from modaflow.plans import offers as of
@@ -28,8 +29,11 @@ from modaflow.plans import reconcile as rc
 from modaflow.plans import repeat_purchase as rp
 from modaflow.plans import retention as rt
 from modaflow.plans import sales as sl
+from modaflow.plans.cities import compare_cities
+from modaflow.plans.erasure import erase_stored_customers
 from modaflow.plans.late_orders import merge_late_documents
 from modaflow.plans.links import missing_links
+from modaflow.plans.recommendations import purchased_models, recommend_products as _recommend
 from modaflow.plans.refresh import build_shop_tables, nightly_refresh
 from modaflow.operators.forecast import forecast_components as _components
 from modaflow.operators.forecast import forecast_fit as _fit
@@ -314,6 +318,15 @@ def score_repeat_purchase(spark, tables_dir):
     return scores
 
 
+def recommend_products(spark, tables_dir):
+    """Five products for each customer that they have not bought; ``avaliacao_recomendacoes`` compares such advice with best-sellers."""
+    orders = documents(spark, tables_dir, [od.customer_and_time()[0], purchased_models().alias("modelos")])
+    removed = _products(spark, tables_dir).where("removido").select(F.col("id").alias("modelo"))
+    found, report = _recommend(orders, removed)
+    replace_table(report, "avaliacao_recomendacoes")
+    return found
+
+
 # ---------------------------------------------------------------- products
 
 def split_sku(spark, tables_dir):
@@ -463,8 +476,23 @@ def merge_late_orders(spark, tables_dir, table="itens_pedidos"):
     return merge_late_documents(spark, late, table, _work(spark, tables_dir, "late_orders"))
 
 
+def sales_dashboard_cube(spark, tables_dir):
+    """Builds and replaces ``painel_vendas``: sales by month, delivery state and category, with all subtotals."""
+    return replace_table(db.sales_cube(documents(spark, tables_dir, db.cube_source()), _dim_products(spark, tables_dir)), "painel_vendas")
+
+
 # ---------------------------------------------------------------- warehouse hand-off
 
+def store_order_documents(spark, tables_dir):
+    """Builds and replaces ``documentos``, the reconciled order documents as landed."""
+    return replace_table(documents(spark, tables_dir), "documentos")
+
+
+def erase_customers(spark, requests):
+    """Erases the customers in ``requests`` (``id_cliente``) from ``documentos``, ``clientes`` and ``itens_pedidos``; sales stay as they are."""
+    return erase_stored_customers(spark, requests, f"{warehouse_root(spark)}/_work/erasure")
+
+
 def stage_shop_tables(spark, tables_dir):
     """Stages the three shop tables, reads them back and checks the round trip."""
     def built():
@@ -581,6 +609,12 @@ def price_against_similar_offers(spark, tables_dir):
     return of.price_among_offers(_dim_products(spark, tables_dir), _competitor(spark, tables_dir))
 
 
+def shop_vs_market_by_city(spark, tables_dir):
+    """Orders of the shop and the marketplace per city; an index below 1 shows where the shop is weak."""
+    places = [F.col(f"endereco_entrega.{name}").alias(name) for name in ("estado", "cidade")]
+    return compare_cities(documents(spark, tables_dir, places), _market_orders(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- forecasts
 
 def forecast_series(spark, tables_dir):

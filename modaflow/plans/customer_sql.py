@@ -1,6 +1,9 @@
 """Reference SQL (DuckDB) for jobs on customers, baskets and prices; tests compare each job with its constant."""
+from modaflow.plans.market_sql import LOAD_MARKET_ORDERS_SQL
 from modaflow.plans.products_sql import DIM_CTE
-from modaflow.plans.shop_sql import BUILD_CUSTOMER_DIMENSION_SQL, FACT_CTE, HEADERS_CTE, ORDER_ITEMS_SINGLE_PAYMENT_SQL
+from modaflow.plans.shop_sql import (
+    BUILD_CUSTOMER_DIMENSION_SQL, DELIVERY_ADDRESSES_SQL, FACT_CTE, HEADERS_CTE, ORDER_ITEMS_SINGLE_PAYMENT_SQL,
+)
 
 LIVE_DAILY_SALES_SQL = """
 SELECT CAST(CASE WHEN regexp_full_match(data_criacao, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
@@ -62,3 +65,20 @@ FROM fact WHERE id_cliente IS NULL OR id_cliente NOT IN (SELECT id_cliente FROM
 UNION ALL
 SELECT 'produtos', id_produto, count(*), count(DISTINCT id_pedido), max(data_pedido)
 FROM fact WHERE id_produto IS NULL OR id_produto NOT IN (SELECT id_produto FROM dim) GROUP BY id_produto"""
+
+SALES_DASHBOARD_CUBE_SQL = f"WITH single AS ({ORDER_ITEMS_SINGLE_PAYMENT_SQL}), addressed AS ({DELIVERY_ADDRESSES_SQL}), " + DIM_CTE.lstrip() + """,
+sold AS (SELECT s.*, CAST(date_trunc('month', data_pedido) AS DATE) AS mes, a.estado, d.categoria
+         FROM single s LEFT JOIN addressed a ON a.numero_pedido = s.id_pedido LEFT JOIN dim d ON d.id_produto = s.id_produto)
+SELECT grouping(mes) = 0 AS por_mes, grouping(estado) = 0 AS por_estado, grouping(categoria) = 0 AS por_categoria, mes, estado, categoria,
+       count(DISTINCT id_pedido) AS pedidos, count(DISTINCT id_cliente) AS clientes, CAST(sum(qtd_produto) AS DECIMAL(28,3)) AS unidades,
+       CAST(sum(CAST(preco_produto AS DECIMAL(38,2)) * qtd_produto) AS DECIMAL(38,5)) AS receita
+FROM sold GROUP BY CUBE (mes, estado, categoria)"""
+
+SHOP_VS_MARKET_BY_CITY_SQL = f"WITH shop AS ({DELIVERY_ADDRESSES_SQL}), market AS ({LOAD_MARKET_ORDERS_SQL})" + """,
+places AS (SELECT estado, cidade, 1 AS loja, 0 AS mercado FROM shop UNION ALL SELECT estado, cidade, 0, 1 FROM market),
+plain AS (SELECT * REPLACE (trim(regexp_replace(lower(strip_accents(cidade)), '[\\s\\x{a0}]+', ' ', 'g')) AS cidade) FROM places),
+cities AS (SELECT estado, cidade, CAST(sum(loja) AS BIGINT) AS pedidos_loja, CAST(sum(mercado) AS BIGINT) AS pedidos_mercado
+           FROM plain WHERE estado IS NOT NULL AND cidade != '' GROUP BY ALL),
+shares AS (SELECT *, pedidos_loja / nullif(sum(pedidos_loja) OVER (), 0) AS parte_loja,
+                  pedidos_mercado / nullif(sum(pedidos_mercado) OVER (), 0) AS parte_mercado FROM cities)
+SELECT *, parte_loja / nullif(parte_mercado, 0) AS indice FROM shares"""
