@@ -60,6 +60,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, m
     cover) and ``n_tiles``, for pairs with at least ``min_coverage``. Null and empty texts and items under
     ``min_match`` words match nothing. Equal documents give equal rows only once; rows of one ``item_id`` with
     different texts are items of their own.
+
+    Phrases that very many documents have don't lead to an item: its most frequent seeds are left out of the search as long as
+    they couldn't reach ``min_coverage`` by themselves. A leak thus always has one of the others, and no pair is lost.
     """
     items = stored(map_rows(benchmark.select("item_id", "text").distinct(), lambda rows: _item_seeds(rows, min_match),
                             "item_id long, item_words array<long>, seeds array<long>"))
@@ -83,7 +86,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, m
     suspects = stored(map_rows(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), with_seeds,
                                "doc_id long, text_hash long, words array<long>, found array<long>")
                       .withColumn("key", F.xxhash64("doc_id", "text_hash")))
-    item_seeds = items.select("item_id", F.xxhash64("item_words").alias("item"), F.explode("seeds").alias("seed"))
+    frequency = suspects.select(F.explode("found").alias("seed")).groupBy("seed").agg(F.count("*").alias("n"))
+    keyed = items.withColumn("key", F.xxhash64("item_id", "item_words"))
+    found = (keyed.select("key", F.explode("seeds").alias("seed")).join(frequency, "seed")
+             .groupBy("key").agg(F.collect_list(F.struct("n", "seed")).alias("found")))
+    item_seeds = map_rows(keyed.join(found, "key").select("item_id", F.xxhash64("item_words").alias("item"), "item_words", "found"),
+                          lambda rows: _telling_seeds(rows, min_match, min_coverage), "item_id long, item long, seed long")
     pairs = (suspects.select("key", F.explode("found").alias("seed")).join(item_seeds, "seed")
              .select("key", "item_id", "item").distinct())
     pairs = pairs.join(items.select(F.col("item_id").alias("_id"), "item_words", F.xxhash64("item_words").alias("_item")),
@@ -108,6 +116,35 @@ def _word_hashes(text: str | None) -> np.ndarray:
     return hash_words((text or "").lower().encode("utf-8", "replace").split())
 
 
+def telling_seeds(item: np.ndarray, found: dict[int, int], min_match: int, min_coverage: float) -> list[int]:
+    """Seeds of an item of which every text that covers ``min_coverage`` of it has one, without the most frequent ones.
+
+    ``found`` tells how many texts hold each seed, by signed hash; the others are in none.
+    """
+    places: dict[int, list[int]] = {}
+    for at, seed in enumerate(signed(ngram_hashes(item, min_match)).tolist()):
+        if seed in found:
+            places.setdefault(seed, []).append(at)
+    by_frequency = sorted(places, key=lambda seed: (-found[seed], seed))
+    covered = np.zeros(len(item), bool)
+    for left_out, seed in enumerate(by_frequency):
+        for at in places[seed]:
+            covered[at:at + min_match] = True
+        if covered.sum() / len(item) >= min_coverage:
+            return by_frequency[left_out:]
+    return []
+
+
+def _telling_seeds(rows: pa.RecordBatch, min_match: int, min_coverage: float) -> dict:
+    out: dict[str, list] = {"item_id": [], "item": [], "seed": []}
+    for item_id, item, words, found in zip(*(rows[name].to_pylist() for name in ("item_id", "item", "item_words", "found"))):
+        seeds = telling_seeds(np.array(words, np.int64).view(np.uint64), {row["seed"]: row["n"] for row in found}, min_match, min_coverage)
+        out["item_id"] += [item_id] * len(seeds)
+        out["item"] += [item] * len(seeds)
+        out["seed"] += seeds
+    return out
+
+
 def _item_seeds(rows: pa.RecordBatch, min_match: int) -> dict:
     words = [_word_hashes(text) for text in rows["text"].to_pylist()]
     return {"item_id": rows["item_id"], "item_words": [signed(w) for w in words],
