@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modaflow.llm.storage import stored
-from modaflow.llm.text import hash_words, map_rows, ngram_hashes, row_function
+from modaflow.llm.text import hash_words, keep_names, map_rows, ngram_hashes, row_function
 
 #: Lower case, upper case, digits, blanks, sentence marks, other marks, and characters beyond ASCII.
 CLASSES = 7
+#: Stands for the number of documents among the counts of classes.
+_DOCUMENTS = -1
 _CLASS_OF_BYTE = np.full(256, 5, np.uint8)
 _CLASS_OF_BYTE[97:123], _CLASS_OF_BYTE[65:91], _CLASS_OF_BYTE[48:58], _CLASS_OF_BYTE[128:] = 0, 1, 2, 6
 _CLASS_OF_BYTE[[32, 9, 10, 11, 12, 13]] = 3
@@ -59,30 +61,40 @@ class References:
         return float(((classes + jensen_shannon(counts, self.words)) / 2).min())
 
 
-def language_references(docs: DataFrame, common_words: int = 100) -> References | None:
-    """Histograms of each value of ``lang`` over all its documents; None if there is none.
+def language_references(docs: DataFrame, common_words: int = 100, min_docs: int = 10, min_words: int = 50,
+                        max_repeat_percent: int = 50) -> References | None:
+    """Histograms of each value of ``lang`` over all its sound documents; None if there is none.
 
-    The vocabulary joins the ``common_words`` most frequent words of every language. Rows with a
+    A document is sound if it has ``min_words`` words and at most ``max_repeat_percent`` of them repeat, as in :func:`judge_documents`.
+    A language with under ``min_docs`` of them is no reference: else a few odd documents with a label of their own would vouch
+    for themselves. The vocabulary joins the ``common_words`` most frequent words of every language. Rows with a
     null text or language are left out.
     """
     def count(rows: pa.RecordBatch) -> dict:
         words: dict[str, Counter] = {}
         classes: dict[str, np.ndarray] = {}
+        sound: Counter = Counter()
         for lang, text in zip(rows["lang"].to_pylist(), rows["text"].to_pylist()):
             data = text.encode("utf-8", "replace")
+            spoken = data.split()
+            if _fails(len(spoken), _repeated_words(spoken), min_words, max_repeat_percent):
+                continue
+            sound[lang] += 1
             words.setdefault(lang, Counter()).update(data.lower().split())
             classes[lang] = classes.get(lang, 0) + character_classes(data)
         out: dict[str, list] = {"lang": [], "class": [], "word": [], "n": []}
         for lang, found in words.items():
-            out["lang"] += [lang] * (CLASSES + len(found))
-            out["class"] += [*range(CLASSES), *[None] * len(found)]
-            out["word"] += [*[None] * CLASSES, *found]
-            out["n"] += [*classes[lang].tolist(), *found.values()]
+            out["lang"] += [lang] * (1 + CLASSES + len(found))
+            out["class"] += [_DOCUMENTS, *range(CLASSES), *[None] * len(found)]
+            out["word"] += [None, *[None] * CLASSES, *found]
+            out["n"] += [sound[lang], *classes[lang].tolist(), *found.values()]
         return out
 
     counts = stored(map_rows(docs.where("lang is not null and text is not null").select("lang", "text"), count,
                              "lang string, class int, word binary, n long", slice_rows=10_000)
                     .groupBy("lang", "class", "word").agg(F.sum("n").alias("n")))
+    known_langs = counts.where((F.col("class") == _DOCUMENTS) & (F.col("n") >= min_docs)).select("lang")
+    counts = counts.where(F.coalesce(F.col("class") != _DOCUMENTS, F.lit(True))).join(known_langs, "lang", "left_semi")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     words = counts.where("class is null")
     common = words.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= common_words)
@@ -101,6 +113,7 @@ def language_references(docs: DataFrame, common_words: int = 100) -> References
     return References(share(classes.reindex(columns=range(CLASSES), fill_value=0).to_numpy(float)), vocabulary, share(matrix))
 
 
+@keep_names
 def judge_documents(docs: DataFrame, references: References | None, min_words: int = 50, max_repeat_percent: int = 50,
                     max_distance: float = 0.22, sampling_noise: float = 0.75) -> DataFrame:
     """Adds counts, ``base_failed``, ``distance`` and ``kept`` to each document.
@@ -118,7 +131,7 @@ def judge_documents(docs: DataFrame, references: References | None, min_words: i
         words = data.split()
         n_words, n_repeat = len(words), _repeated_words(words)
         lines = [line for line in data.split(b"\n") if line.strip()]
-        failed = n_words < min_words or 100 * n_repeat > max_repeat_percent * n_words
+        failed = _fails(n_words, n_repeat, min_words, max_repeat_percent)
         distance = references.distance(data) if references and words else None
         limit = max_distance + sampling_noise / max(n_words, 1) ** 0.5
         return (n_words, len(b"".join(words).decode("utf-8")), int(_SYMBOLS[np.frombuffer(data, np.uint8)].sum()),
@@ -132,6 +145,10 @@ def judge_documents(docs: DataFrame, references: References | None, min_words: i
     return rows.select("*", "_judged.*").drop("_judged")
 
 
+def _fails(n_words: int, n_repeat: int, min_words: int, max_repeat_percent: int) -> bool:
+    return n_words < min_words or 100 * n_repeat > max_repeat_percent * n_words
+
+
 def _repeated_words(words: list[bytes]) -> int:
     windows = ngram_hashes(hash_words(words), 3)
     if not len(windows):
