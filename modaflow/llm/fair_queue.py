@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modaflow.llm.storage import stored
+from modaflow.llm.text import keep_names
 
 #: Rows that one window partition holds on average.
 _ROWS_PER_RANGE = 50_000
@@ -31,6 +32,7 @@ def capped_targets(sizes: list[int], weights: list[float], max_repeats: int) ->
     return targets
 
 
+@keep_names
 def fair_mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3,
              seed: int = 17) -> DataFrame:
     """Takes documents so that each source's words come near its target, in an order that mixes them.

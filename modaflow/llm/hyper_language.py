@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modaflow.llm.text import map_rows
+from modaflow.llm.text import keep_names, map_rows
 
 #: Length of the vectors.
 DIMENSIONS = 512
@@ -99,6 +99,7 @@ def _count_trigrams(rows: pa.RecordBatch) -> dict:
     return out
 
 
+@keep_names
 def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` to each document, from its whole text alone.
 

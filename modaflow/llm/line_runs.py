@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modaflow.llm.storage import stored
-from modaflow.llm.text import hash_words, map_rows, row_function, signed
+from modaflow.llm.text import hash_words, keep_names, map_rows, row_function, signed
 
 BLANKS = b" \t\n\v\f\r"
 
@@ -62,6 +62,7 @@ def line_keys(text: str | None) -> list[bytes]:
     return [line.strip(BLANKS) for line in (text or "").encode("utf-8", "replace").lower().split(b"\n")]
 
 
+@keep_names
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) -> DataFrame:
     """Drops every line whose key occurs in at least ``min_docs`` documents, from all of them.
 

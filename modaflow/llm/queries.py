@@ -61,7 +61,7 @@ def draw_good_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 50
     """
     good = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("_good")).distinct()
     good = good.orderBy(F.xxhash64("_good"), "_good").limit(max_labels)
-    marked = docs.join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left")
     return resampling.resample(docs, resampling.importance_weights(
         marked.select("text", F.col("_good").isNotNull().alias("wanted"))))
 

@@ -6,6 +6,7 @@ and change only A-Z, so texts are handled as UTF-8 bytes.
 """
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -83,6 +84,18 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], dict], returns:
     return df.mapInArrow(run, returns)
 
 
+def keep_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Sets columns that start with ``_``, as the helper columns of ``operator`` do, aside under another name while it runs."""
+    @functools.wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        aside = {name: f"own {name}" for name in docs.columns if name.startswith("_")}
+        if not aside:
+            return operator(docs, *args, **options)
+        return operator(docs.withColumnsRenamed(aside), *args, **options).withColumnsRenamed({new: name for name, new in aside.items()})
+
+    return run
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.Table]]:
     """Runs of equal ``key`` in batches sorted by it; only one run is held at a time."""
     held: list[pa.RecordBatch] = []
