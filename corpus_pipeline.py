@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from modaflow.llm import fair_queue, jaccard_tiles, line_runs, queries, string_tiling
 from modaflow.llm.storage import stored
+from modaflow.llm.text import keep_names
 
 
+@keep_names
 def _keep(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows of ``docs`` whose id and text are among ``chosen`` (``doc_id``, ``text_hash``), or the others with ``left_anti``."""
     chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     return docs.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), how)
 
 
+@keep_names
+def _distinct_documents(docs: DataFrame) -> DataFrame:
+    """One row for each id and text."""
+    return docs.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that resemble those labelled good and not toxic; texts without words go."""
     return _keep(docs, queries.draw_good_documents(docs, queries.table(spark, sf_dir, "labels")).where("kept"))
@@ -36,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = jaccard_tiles.near_duplicates(docs, words=5, percent=80)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     first = groups.groupBy("group").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
-    return _keep(docs, first).withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
+    return _distinct_documents(_keep(docs, first))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
