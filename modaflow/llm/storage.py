@@ -1,19 +1,4 @@
 """Intermediate tables in the folder that all executors share."""
-from __future__ import annotations
+from modaflow.sources.sinks import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from modaflow.sources.sinks import checkpoint_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Writes ``df`` once under the session's checkpoint folder and reads it back.
-
-    Later steps start from the files, so a lost executor costs no upstream work,
-    and the planner knows the table's size.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
