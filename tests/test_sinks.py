@@ -5,7 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from modaflow import jobs
 from modaflow.operators import multiset_equal
+from modaflow.plans.orders import fact_order_items, fact_source
 from modaflow.sources import append_table, land_json_blocks, read_json_blocks, replace_table, scan_order_details, stage_tables
 from modaflow.sources.scans import DOCUMENT_SCHEMA
 from tests.shop_fixture import write_shop_tables
@@ -73,3 +75,11 @@ def test_append_keeps_rows_whose_table_left_the_catalog(spark):
     spark.sql("DROP TABLE append_after_restart")  # the files of an external table stay
     append_table(spark.sql("SELECT 'y' AS b, 2 AS a"), "append_after_restart")
     assert sorted(map(tuple, spark.table("append_after_restart").select("a", "b").collect())) == [(1, "x"), (2, "y")]
+
+
+def test_order_line_fact_reads_only_its_fields(spark, scratch_dir):
+    tables = write_shop_tables(spark, scratch_dir)
+    narrow = jobs.documents(spark, tables, fact_source())
+    assert narrow.schema["itens"].dataType.elementType.names == ["produto", "nome", "preco_venda", "quantidade"]
+    for fan_out in (True, False):
+        assert multiset_equal(fact_order_items(narrow, fan_out), fact_order_items(jobs.documents(spark, tables), fan_out))
