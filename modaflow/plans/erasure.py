@@ -10,9 +10,12 @@ from modaflow.sources.sinks import replace_table, scan_table
 
 
 def _marked(rows: DataFrame, key: Column, wanted: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the flag ``name``: whether ``key`` is in the one column of ``wanted``. A null key never is."""
+    """``rows`` with the flag ``name``: whether ``key`` is in the one column of ``wanted``. A null key never is.
+
+    Those who ask are few beside the stored rows, so their keys go to every task and the rows stay where they are.
+    """
     found = wanted.toDF("_key").where("_key IS NOT NULL").distinct().withColumn(name, F.lit(True))
-    joined = rows.join(found, key == F.col("_key"), "left").drop("_key")
+    joined = rows.join(F.broadcast(found), key == F.col("_key"), "left").drop("_key")
     return joined.withColumn(name, F.coalesce(name, F.lit(False)))
 
 

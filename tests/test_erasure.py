@@ -1,6 +1,8 @@
 """Erased customers leave the stored tables, and sales stay as they were. All people are made up for the test."""
+from pyspark.sql import functions as F
+
 from modaflow.operators import multiset_equal
-from modaflow.plans.erasure import erase_stored_customers
+from modaflow.plans.erasure import _marked, erase_stored_customers
 from modaflow.plans.orders import fact_order_items
 from modaflow.sources.scans import DOCUMENT_SCHEMA
 from modaflow.sources.sinks import replace_table
@@ -35,3 +37,16 @@ def test_erases_people_and_keeps_sales(spark, scratch_dir):
     again = erase_stored_customers(spark, requests, f"{scratch_dir}/work", **TABLES).collect()
     assert {r.tabela: (r.linhas, r.alteradas) for r in again} == {
         "erasure_documents": (5, 0), "erasure_fact": (6, 0), "erasure_customers": (2, 0)}
+
+
+def test_stored_rows_stay_in_place_while_they_are_marked(spark):
+    rows, wanted = (spark.range(n).withColumnRenamed("id", "id_cliente") for n in (1000, 10))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = _marked(rows, F.col("id_cliente"), wanted, "changed")
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert marked.where("changed").count() == 10 and marked.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
