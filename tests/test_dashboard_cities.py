@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from modaflow import jobs
 from modaflow.plans.cities import compare_cities
+from modaflow.plans.dashboard import cube_source, sales_cube
 from tests.shop_fixture import write_shop_tables
 
 PLACES = "estado string, cidade string"
@@ -21,6 +22,13 @@ def test_subtotals_count_orders_and_customers_once(spark, scratch_dir):
     assert found[False, True, False, None, None, None] == (1, 1, Decimal(1), Decimal(10))
 
 
+def test_customers_are_not_repeated_for_each_subtotal(spark, scratch_dir):
+    tables = write_shop_tables(spark, scratch_dir)
+    cube = sales_cube(jobs.documents(spark, tables, cube_source()), jobs._dim_products(spark, tables))
+    expands = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expands and not any("id_cliente" in line for line in expands)
+
+
 def test_cities_are_compared_without_case_accents_and_spacing(spark):
     shop = [("SP", "SÃO  PAULO "), ("SP", "sao paulo"), ("SP", "Santos"), ("RJ", "Sao Paulo"), (None, "Santos"), ("SP", " "), ("SP", None)]
     market = [("SP", "São Paulo"), ("MG", "Ibiá"), ("sp", "Santos"), ("SP", "\t")]
