@@ -56,6 +56,13 @@ def picked_seeds(words: np.ndarray, min_words: int) -> list[tuple[np.ndarray, np
     return picked
 
 
+def with_next(seeds: np.ndarray, surroundings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each short seed together with each of the seeds that follow it, as seeds of their own, and the numbers of the short ones."""
+    one, at = np.nonzero(surroundings)
+    pairs, first = np.unique(mix(mix(seeds[one]) + surroundings[one, at]), return_index=True)
+    return pairs, one[first]
+
+
 class PrefixMaximum:
     """Fenwick tree for the best value among all places before a given one."""
 
@@ -173,13 +180,18 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8
 
 
 def _frequent_seeds(docs: DataFrame, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent seeds and runs of ``min_words`` words in order, the first row that has each, and its place there."""
+    """The most frequent seeds, pairs of short seeds and runs of ``min_words`` words in order, the first row that has each, and its place there.
+
+    They only settle where places are paired: what is not among them is paired by seed, with the same documents.
+    """
     def seeds(rows: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"seed": [np.zeros(0, np.uint64)], "row": [np.zeros(0, np.int64)], "place": [np.zeros(0, np.int64)]}
         for row, text in zip(rows["row"].to_pylist(), rows["text"].to_pylist()):
             words = hash_words(lower_words(text))
             runs, at = np.unique(ngram_hashes(words, min_words), return_index=True)
-            for found, places in [(runs, at), *(each[:2] for each in picked_seeds(words, min_words))]:
+            picked = picked_seeds(words, min_words)
+            pairs, which = with_next(picked[0][0], picked[0][2])
+            for found, places in [(runs, at), (pairs, picked[0][1][which]), *(each[:2] for each in picked)]:
                 found, first = np.unique(found, return_index=True)
                 for name, values in zip(out, (found, np.full(len(found), row), places[first])):
                     out[name].append(values)
@@ -197,7 +209,7 @@ def _frequent_seeds(docs: DataFrame, min_words: int) -> tuple[np.ndarray, np.nda
 def _paired_seeds(rows: pa.RecordBatch, frequent: tuple[np.ndarray, np.ndarray, np.ndarray], min_words: int) -> dict:
     """Seeds of each row; frequent ones already have their first row, and are spread by row instead of seed.
 
-    The runs around a frequent long seed become seeds of their own.
+    The runs around a frequent long seed become seeds of their own, and so does a frequent short one with each of the next.
     """
     known, first, first_place = frequent
     parts, around = [], []
@@ -223,7 +235,10 @@ def _paired_seeds(rows: pa.RecordBatch, frequent: tuple[np.ndarray, np.ndarray,
         words = hash_words(lower_words(text))
         for length, (seeds, places, surroundings) in zip(SEED_WORDS, picked_seeds(words, min_words)):
             found = add(seeds, row, places, length, surroundings)
-            if length == SEED_WORDS[1] and found.any():
+            if length == SEED_WORDS[0] and found.any():
+                pairs, which = with_next(seeds[found], surroundings[found])
+                add(pairs, row, places[found][which], length, np.zeros((len(pairs), FOLLOWING), np.uint64))
+            elif found.any():
                 width = surroundings.shape[1]
                 starts = places[found][:, None] - width + 1 + np.arange(width)
                 runs, at = np.unique(surroundings[found], return_index=True)

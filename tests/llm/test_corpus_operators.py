@@ -257,3 +257,21 @@ def test_frequent_seeds_give_the_same_passages(spark, monkeypatch):
         monkeypatch.setattr(passage_chains, "FIRST_SHARE", 4)
         found.append(Counter(map(tuple, passage_chains.shared_passages(docs).collect())))
     assert found[0] == found[1] and len({row[0] for row in found[0]}) >= 88
+
+
+def test_edited_passages_of_frequent_phrases_are_found(spark, monkeypatch):
+    # Made-up texts: every phrase is in many documents, but only two have the same phrases in a row, with other words between them.
+    rng = random.Random(7)
+    phrases = [[f"p{k}_{i}" for i in range(14)] for k in range(30)]
+    other = lambda: [f"q{rng.random()}" for _ in range(25)]
+    rows = [(1000 + i, " ".join(other() + phrases[i % 30] + other())) for i in range(900)]
+    for k in range(6):
+        for side in "ab":
+            passage = [word for phrase in phrases[5 * k:5 * k + 5] for word in [*phrase, f"edit{side}{rng.random()}"]]
+            rows.append((10 * k + (side == "b"), " ".join(other() + passage + other())))
+    docs, found = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for least in (2, 10 ** 9):
+        monkeypatch.setattr(passage_chains, "FREQUENT_FROM", least)
+        monkeypatch.setattr(passage_chains, "FIRST_SHARE", 2)
+        found.append({tuple(sorted((r.doc_id, r.other_id))) for r in passage_chains.shared_passages(docs).collect()})
+    assert found[0] == found[1] and len(found[0]) >= 3
