@@ -7,41 +7,95 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from modaflow.llm.storage import stored
 from modaflow.llm.text import hash_words, lower_words, map_rows, signed
 
 HIDDEN = 8
-#: The model tells CLASSES * MEMBERS frequent tokens apart; the class after them holds all others.
-CLASSES, MEMBERS = 30, 30
-MODELLED = CLASSES * MEMBERS
-#: Tokens whose counts every executor holds at most, and the slots they are looked up in, 24 bytes
-#: each. Counts of all other tokens are joined.
+#: Tokens that the model tells apart at most, and the slots they are looked up in, 24 bytes each. The
+#: others are one class, in which their own counts decide; these are joined.
 FREQUENT, SLOTS = 1 << 17, 1 << 19
+#: Rows of weights in each piece in which the tasks hand on what they learn.
+PIECE = 128
 #: Tokens through which the loss is propagated back at a time; the state runs on from window to window.
 WINDOW = 16
 #: No word can hold a blank, so this stands for the end of a text.
 END = b"\n"
 
 
+class CodeTree:
+    """Binary tree over classes by their counts, so that a class of share p is about -log2(p) decisions deep.
+
+    Classes are ranked by depth. Those below a decision then follow each other, and so do those deeper than any level.
+    """
+
+    def __init__(self, counts: np.ndarray) -> None:
+        order = np.argsort(-counts, kind="stable")
+        depths = np.sort(_code_lengths(counts[order[::-1]].tolist()))
+        self.depth = int(depths[-1])
+        self.ranks = np.empty(len(counts), np.int64)
+        self.ranks[order] = np.arange(len(counts))
+        widths = 1 << (self.depth - depths)
+        self.codes = np.cumsum(widths) - widths
+        #: Per level, the first rank that is deeper, and what turns the start of a code into the number of its decision.
+        self.firsts, self.offsets, self.odds, made = [], [], np.zeros(len(counts) - 1), 0
+        ranked = counts[order]
+        for level in range(self.depth):
+            first = int(np.searchsorted(depths, level, side="right"))
+            least = int(self.codes[first]) >> (self.depth - level)
+            self.firsts.append(first)
+            self.offsets.append(made - least)
+            nodes, right = self.decisions(self.codes[first:], level)
+            count = (1 << level) - least
+            ones, both = np.bincount(nodes - made, ranked[first:] * right), np.bincount(nodes - made, ranked[first:])
+            self.odds[made:made + count] = np.log(ones / (both - ones))
+            made += count
+
+    def decisions(self, codes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Number of the decision that each code takes at ``level``, and 1 where it turns right."""
+        return (codes >> (self.depth - level)) + self.offsets[level], (codes >> (self.depth - 1 - level)) & 1
+
+
+def _code_lengths(counts: list[float]) -> list[int]:
+    """Depth of each class in a Huffman tree over ascending ``counts``."""
+    n, leaf, inner = len(counts), 0, len(counts)
+    weights, above = list(counts), [0] * (2 * n - 1)
+    for new in range(n, 2 * n - 1):
+        total = 0.0
+        for _ in range(2):
+            if leaf < n and (inner == new or weights[leaf] <= weights[inner]):
+                least, leaf = leaf, leaf + 1
+            else:
+                least, inner = inner, inner + 1
+            above[least] = new
+            total += weights[least]
+        weights.append(total)
+    depths = [0] * (2 * n - 1)
+    for node in range(2 * n - 3, -1, -1):
+        depths[node] = depths[above[node]] + 1
+    return depths[:n]
+
+
 class GatedModel:
-    """A GRU over token ids with class-factored softmax, trained by truncated backpropagation."""
+    """A GRU over token ids with a tree-structured softmax, trained by truncated backpropagation."""
 
     def __init__(self, counts: np.ndarray, rare: float, seed: int = 3) -> None:
-        """``counts`` of the modelled tokens by rank and of all ``rare`` ones set the first biases."""
+        """``counts`` of the tokens told apart, by id, and of all ``rare`` ones, whose id follows, shape the tree."""
         rng = np.random.default_rng(seed)
-        mass = np.zeros(MODELLED)
-        mass[:len(counts)] = counts
-        by_class = mass.reshape(CLASSES, MEMBERS) / max(mass.sum() + rare, 1)
-        rare = rare / max(mass.sum() + rare, 1)
+        self.others = len(counts)
+        self.tree = CodeTree(np.maximum(np.append(counts, rare), 0.5))
         normal = lambda *shape: (rng.standard_normal(shape) * 0.15).astype(np.float32)
         self.weights = {
-            "embed": normal(MODELLED + 2, HIDDEN), "input": normal(HIDDEN, 3 * HIDDEN), "gates": normal(HIDDEN, 2 * HIDDEN),
-            "state": normal(HIDDEN, HIDDEN), "bias": np.zeros(3 * HIDDEN, np.float32),
-            "class": normal(HIDDEN, CLASSES + 1) * 0, "class_bias": np.log(np.append(by_class.sum(1), rare) + 1e-9).astype(np.float32),
-            "word": normal(CLASSES, HIDDEN, MEMBERS) * 0, "word_bias": np.where(by_class > 0, np.log(by_class / (by_class.sum(1, keepdims=True) + 1e-30) + 1e-30), -30).astype(np.float32),
+            "embed": normal(self.others + 2, HIDDEN), "input": normal(HIDDEN, 3 * HIDDEN), "gates": normal(HIDDEN, 2 * HIDDEN),
+            "state": normal(HIDDEN, HIDDEN), "bias": np.zeros((1, 3 * HIDDEN), np.float32),
+            # The last column is the bias of each decision.
+            "tree": np.column_stack([np.zeros((self.others, HIDDEN)), self.tree.odds]).astype(np.float32),
         }
-        self.moments = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in self.weights.items()}
+        self.moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        #: How often each row of the weights was updated.
+        self.updates = {name: np.zeros(len(w), np.float32) for name, w in self.weights.items()}
         self.steps = 0
 
     def run(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
@@ -59,40 +113,56 @@ class GatedModel:
             gates[t] = gate
         return states, {"inputs": inputs, "states": states, "gates": gates, "fresh": fresh}
 
-    def predict(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None,
+                touched: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each target, and the loss gradient of its state if ``gradients`` are wanted."""
-        w = self.weights
-        wanted = np.minimum(targets // MEMBERS, CLASSES)
-        scores, rows = states @ w["class"] + w["class_bias"], np.arange(len(targets))
-        logs, shares = _log_softmax(scores, wanted, rows, gradients is not None)
-        back = np.zeros_like(states)
-        if gradients is not None:
-            shares[rows, wanted] -= 1
-            gradients["class"], gradients["class_bias"] = states.T @ shares, shares.sum(0)
-            gradients["word"], gradients["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-            back = shares @ w["class"].T
-        order = np.argsort(wanted, kind="stable")
-        ends = np.searchsorted(wanted[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            own = order[ends[k]:ends[k + 1]]
-            if not len(own):
-                continue
-            some, members, places = states[own], targets[own] % MEMBERS, np.arange(len(own))
-            within, shares = _log_softmax(some @ w["word"][k] + w["word_bias"][k], members, places, gradients is not None)
-            logs[own] += within
+        weights, tree = self.weights["tree"], self.tree
+        ranks = tree.ranks[targets]
+        order = np.argsort(ranks)
+        ranks = ranks[order]
+        codes, some = tree.codes[ranks], np.ones((len(targets), HIDDEN + 1), states.dtype)
+        some[:, :HIDDEN] = states[order]
+        logs, back = np.zeros(len(targets), np.float32), np.zeros_like(some)
+        rows, moves = [np.zeros(0, np.int64)], [np.zeros((0, HIDDEN + 1), some.dtype)]
+        for level, first in enumerate(tree.firsts):
+            at = int(np.searchsorted(ranks, first))
+            if at == len(ranks):
+                break
+            nodes, right = tree.decisions(codes[at:], level)
+            own = weights.take(nodes, 0)
+            scores = np.einsum("ij,ij->i", own, some[at:])
+            signs = (1 - 2 * right).astype(scores.dtype)
+            against = np.exp(np.minimum(scores * signs, 60))
+            logs[at:] -= np.log1p(against)
             if gradients is not None:
-                shares[places, members] -= 1
-                gradients["word"][k], gradients["word_bias"][k] = some.T @ shares, shares.sum(0)
-                back[own] += shares @ w["word"][k].T
-        return logs, back
+                wrong = (signs * against / (1 + against))[:, None]
+                own *= wrong
+                back[at:] += own
+                starts = np.flatnonzero(np.diff(nodes, prepend=-1))
+                rows.append(nodes[starts])
+                moves.append(np.add.reduceat(some[at:] * wrong, starts))
+        if gradients is not None:
+            touched["tree"], gradients["tree"] = np.concatenate(rows), np.concatenate(moves)
+        out, into = np.empty_like(logs), np.empty_like(states)
+        out[order], into[order] = logs, back[:, :HIDDEN]
+        return out, into
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
         """Gradients of the summed loss over one window, the state after it, and its log-likelihood."""
-        w, out = self.weights, {}
+        out, touched, state, total = self.touched_gradients(inputs, targets, state)
+        for name, rows in touched.items():
+            full = np.zeros_like(self.weights[name])
+            full[rows] = out[name]
+            out[name] = full
+        return out, state, total
+
+    def touched_gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[dict, dict, np.ndarray, float]:
+        """As ``gradients``, but of large weights only the rows that the window uses, whose numbers come second."""
+        w, out, touched = self.weights, {}, {}
         states, kept = self.run(inputs, state)
         known = targets >= 0
         after = states[1:][known]
-        logs, back = self.predict(after, targets[known], out)
+        logs, back = self.predict(after, targets[known], out, touched)
         into = np.zeros_like(states[1:])
         into[known] = back
         steps, lanes = inputs.shape
@@ -111,28 +181,39 @@ class GatedModel:
         resets = kept["gates"].reshape(-1, 2 * HIDDEN)[:, HIDDEN:]
         out["gates"], out["state"] = before.T @ flat[:, :2 * HIDDEN], (resets * before).T @ flat[:, 2 * HIDDEN:]
         ids = inputs.ravel()
-        out["input"], out["bias"] = w["embed"][ids].T @ flat, flat.sum(0)
-        order = np.argsort(ids, kind="stable")
+        out["input"], out["bias"] = w["embed"][ids].T @ flat, flat.sum(0, keepdims=True)
+        order = np.argsort(ids)
         starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
-        out["embed"] = np.zeros_like(w["embed"])
-        out["embed"][ids[order][starts]] = np.add.reduceat((flat @ w["input"].T)[order], starts)
-        return out, states[-1], float(logs.sum())
+        touched["embed"] = ids[order][starts]
+        out["embed"] = np.add.reduceat((flat @ w["input"].T)[order], starts)
+        return out, touched, states[-1], float(logs.sum())
 
-    def update(self, gradients: dict, count: int, rate: float) -> None:
-        """One Adam step on the mean gradient of ``count`` tokens."""
+    def update(self, gradients: dict, touched: dict, count: int, rate: float) -> None:
+        """One Adam step on the mean gradient of ``count`` tokens. Of large weights only the ``touched`` rows move."""
         self.steps += 1
+        scale = rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
         for name, gradient in gradients.items():
-            mean, square = self.moments[name]
+            weights = self.weights[name]
+            if name not in self.moments:
+                self.moments[name] = np.zeros_like(weights), np.zeros_like(weights)
+            means, squares = self.moments[name]
+            rows = touched.get(name, np.arange(len(weights)))
             gradient = gradient / count
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            scale = rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
-            self.weights[name] = self.weights[name] - scale * mean / (np.sqrt(square) + 1e-6)
+            mean, square = means.take(rows, 0) * 0.9, squares.take(rows, 0) * 0.99
+            mean += 0.1 * gradient
+            gradient *= gradient
+            square += 0.01 * gradient
+            means[rows], squares[rows] = mean, square
+            np.sqrt(square, out=square)
+            square += 1e-8
+            mean /= square
+            weights[rows] -= scale * mean
+            self.updates[name][rows] += 1
 
     def read(self, texts: list[np.ndarray], rate: float | None = None) -> np.ndarray:
-        """Natural log-likelihood of each text's modelled part; learns from the texts if ``rate`` is set.
+        """Natural log-likelihood of each text, rare tokens as one class; learns from the texts if ``rate`` is set.
 
-        ``texts`` hold token ids, ``MODELLED`` for others. All texts advance together, window by
+        ``texts`` hold token ids. All texts advance together, window by
         window, and each carries its state along, whatever its length. Every window is learned from.
         """
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
@@ -140,7 +221,7 @@ class GatedModel:
         flat = np.concatenate([np.zeros(0, np.int64), *(texts[i] for i in order)])
         starts = np.cumsum(lengths) - lengths
         total, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-        last = np.full(len(texts), MODELLED + 1)
+        last = np.full(len(texts), self.others + 1)
         for at in range(0, int(lengths.max(initial=0)), WINDOW):
             lanes = int(np.searchsorted(-lengths, -at))
             steps = at + np.arange(min(WINDOW, int(lengths[0]) - at))[:, None]
@@ -155,22 +236,13 @@ class GatedModel:
                 total[:lanes] += logs.sum(0)
                 state = states[-1]
             else:
-                gradients, state, _ = self.gradients(inputs, targets, state[:lanes])
-                self.update(gradients, int(inside.sum()), rate * min(1.0, int(inside.sum()) / 2000))
+                gradients, touched, state, _ = self.touched_gradients(inputs, targets, state[:lanes])
+                self.update(gradients, touched, int(inside.sum()), rate * min(1.0, int(inside.sum()) / 2000))
         out = np.zeros(len(texts))
         out[order] = total
         return out
 
 
-def _log_softmax(scores: np.ndarray, wanted: np.ndarray, rows: np.ndarray, normalized: bool) -> tuple[np.ndarray, np.ndarray]:
-    # Scores start as log shares and move little, so they can be exponentiated as they are.
-    np.clip(scores, -60, 60, out=scores)
-    picked = scores[rows, wanted]
-    shares = np.exp(scores, out=scores)
-    sums = shares @ np.ones(shares.shape[1], shares.dtype)
-    return picked - np.log(sums), shares / sums[:, None] if normalized else shares
-
-
 class Vocabulary:
     """Frequent tokens by hash, with their counts and model ids.
 
@@ -180,17 +252,17 @@ class Vocabulary:
     def __init__(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Takes the tokens in descending order of their counts."""
         slots, first = np.unique(hashes & (SLOTS - 1), return_index=True)
-        self.hashes, self.counts, self.ids = np.zeros(SLOTS, np.int64), np.full(SLOTS, -1), np.full(SLOTS, MODELLED)
+        self.hashes, self.counts, self.ids = np.zeros(SLOTS, np.int64), np.full(SLOTS, -1), np.full(SLOTS, len(slots))
         self.hashes[slots], self.counts[slots] = hashes[first], counts[first]
-        self.ids[slots[np.argsort(first)][:MODELLED]] = np.arange(min(MODELLED, len(slots)))
-        self.modelled = counts[np.sort(first)[:MODELLED]].astype(float)
+        self.ids[slots[np.argsort(first)]] = np.arange(len(slots))
+        self.modelled = counts[np.sort(first)].astype(float)
 
     def look_up(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash, model id and count of each token; the count is -1 if it is not held here."""
         hashes = hash_words([*lower_words(text), END]).view(np.int64)
         slots = hashes & (SLOTS - 1)
         found = (self.hashes[slots] == hashes) & (self.counts[slots] > 0)
-        return hashes, np.where(found, self.ids[slots], MODELLED), np.where(found, self.counts[slots], -1)
+        return hashes, np.where(found, self.ids[slots], len(self.modelled)), np.where(found, self.counts[slots], -1)
 
 
 def score_documents(docs: DataFrame, rounds: int = 3, rate: float = 0.02) -> DataFrame:
@@ -203,7 +275,7 @@ def score_documents(docs: DataFrame, rounds: int = 3, rate: float = 0.02) -> Dat
     A null or empty text is one end. With nothing to learn from, all tokens are unknown.
 
     Training reads each learning document once, in ``rounds`` parts. In each part every task trains on its
-    documents from the same start, and the results are averaged by tokens.
+    documents from the same start, and what they learn is averaged by updates.
     """
     docs = docs.select("doc_id", "held_out", "text", F.xxhash64("doc_id", "text").alias("row"))
     learning = docs.where("not held_out")
@@ -223,16 +295,14 @@ def score_documents(docs: DataFrame, rounds: int = 3, rate: float = 0.02) -> Dat
         found = [vocabulary.look_up(text) for text in rows["text"].to_pylist()]
         logs = model.read([ids for _, ids, _ in found]) / np.log(10)
         seen = [np.log10(counts[counts >= 0] + 0.5).sum() for _, _, counts in found]
-        outside = [np.log10(counts[(counts >= 0) & (ids == MODELLED)] + 0.5).sum() - rare_log * (ids == MODELLED).sum()
-                   for _, ids, counts in found]
         return {"doc_id": rows["doc_id"], "held_out": rows["held_out"], "row": rows["row"],
                 "n_tokens": [len(ids) for _, ids, _ in found], "n_known": [int((counts >= 0).sum()) for _, _, counts in found],
                 "base": [float(s - base_log * len(ids)) for s, (_, ids, _) in zip(seen, found)],
-                "model": [float(a + b) for a, b in zip(logs, outside)],
+                "model": [float(a - rare_log * (counts < 0).sum()) for a, (_, _, counts) in zip(logs, found)],
                 "others": [hashes[counts < 0] for hashes, _, counts in found]}
 
     scored = stored(map_rows(docs, score, "doc_id long, held_out boolean, row long, n_tokens long, n_known long, "
-                                          "base double, model double, others array<long>", slice_rows=10_000))
+                                          "base double, model double, others array<long>", slice_rows=4000))
     others = (scored.select("row", F.explode("others").alias("token")).join(counts, "token", "left")
               .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.5))).alias("logs"), F.count("n").alias("known")))
     copies = scored.groupBy("row").agg(F.count("*").alias("copies"))
@@ -251,32 +321,43 @@ def _count_tokens(rows: pa.RecordBatch) -> dict:
 
 
 def _train_round(texts: DataFrame, vocabulary: Vocabulary, model: GatedModel, rate: float) -> None:
-    """Replaces the weights of ``model`` by the mean of what the tasks learn from it."""
-    names, shapes = list(model.weights), [w.shape for w in model.weights.values()]
+    """Moves each row of the weights of ``model`` by the mean of how far the tasks that use it move it, weighted by their updates."""
+    schema = "name string, at long, rows binary, updates binary, moves binary"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
+        before = {name: w.copy() for name, w in model.weights.items()}
         for batch in batches:
-            ids = [vocabulary.look_up(text)[1] for text in batch["text"].to_pylist()]
-            model.read(ids, rate)
-            seen += sum(map(len, ids))
-        if seen:
-            yield weights_row(np.concatenate([w.ravel() for w in model.weights.values()]), seen)
+            model.read([vocabulary.look_up(text)[1] for text in batch["text"].to_pylist()], rate)
+        yield pieces({(name, at): (model.updates[name][at:at + PIECE], w[at:at + PIECE] - before[name][at:at + PIECE])
+                      for name, w in model.weights.items() for at in range(0, len(w), PIECE)})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = 0.0, 0
+        totals: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for weights, n in zip(batch["weights"].to_pylist(), batch["seen"].to_pylist()):
-                total, seen = total + np.frombuffer(weights, np.float32).astype(np.float64) * n, seen + n
-        if seen:
-            yield weights_row((total / seen).astype(np.float32), seen)
-
-    def weights_row(weights: np.ndarray, seen: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([seen], pa.int64())], names=["weights", "seen"])
-
-    learned = texts.mapInArrow(train, "weights binary, seen long")
-    rows = learned.repartition(16).mapInArrow(average, "weights binary, seen long").collect()
-    if rows:
-        mean = sum(np.frombuffer(row.weights, np.float32).astype(np.float64) * row.seen for row in rows) / sum(row.seen for row in rows)
-        ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
-        model.weights = {name: part.reshape(shape).astype(np.float32) for name, shape, part in zip(names, shapes, np.split(mean, ends[:-1]))}
+            for row in batch.to_pylist():
+                rows, updates, moves = read_piece(**row)
+                if (row["name"], row["at"]) not in totals:
+                    totals[row["name"], row["at"]] = np.zeros(PIECE), np.zeros((PIECE, moves.shape[1]))
+                count, total = totals[row["name"], row["at"]]
+                count[rows] += updates
+                total[rows] += moves * updates[:, None]
+        yield pieces({key: (count, total / np.maximum(count, 1)[:, None]) for key, (count, total) in totals.items()})
+
+    def pieces(found: dict[tuple, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        out = []
+        for (name, at), (updates, moves) in found.items():
+            rows = np.flatnonzero(updates)
+            if len(rows):
+                out.append({"name": name, "at": at, "rows": rows.astype(np.uint8).tobytes(), "updates": updates[rows].astype(np.float32).tobytes(),
+                            "moves": moves[rows].astype(np.float16).tobytes()})
+        return pa.RecordBatch.from_pylist(out, arrow_schema)
+
+    def read_piece(rows: bytes, updates: bytes, moves: bytes, **_) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = np.frombuffer(rows, np.uint8).astype(np.int64)
+        return rows, np.frombuffer(updates, np.float32), np.frombuffer(moves, np.float16).reshape(len(rows), -1).astype(np.float32)
+
+    learned = texts.mapInArrow(train, schema).repartition(16, "name", "at").mapInArrow(average, schema)
+    for row in learned.collect():
+        rows, _, moves = read_piece(**row.asDict())
+        model.weights[row.name][row.at + rows] += moves

@@ -230,6 +230,27 @@ def test_every_part_of_a_text_is_learned_from():
     assert (model.weights["embed"][:20] != old[:20]).any(axis=1).all()
 
 
+def test_thousands_of_words_are_told_apart():
+    words = [f"w{i}" for i in range(5000)]
+    hashes = recurrent_lm.hash_words([word.encode() for word in words]).view(np.int64)
+    vocabulary = recurrent_lm.Vocabulary(hashes, np.arange(5000, 0, -1))
+    ids = vocabulary.look_up(" ".join(words))[1]
+    assert len(set(ids.tolist())) > 4900  # a few words share a slot
+    model = recurrent_lm.GatedModel(vocabulary.modelled, 70.0)
+    model.read([ids] * 3, 0.05)
+    every = np.arange(len(vocabulary.modelled) + 1)
+    state = np.full((len(every), recurrent_lm.HIDDEN), 0.4, np.float32)
+    assert np.exp(model.predict(state, every)[0].astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_tells_which_of_many_words_follow(spark):
+    # Made-up texts in two languages of 1,500 equally frequent words each.
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(1500)}" for _ in range(150)), i % 10 > 7) for i in range(1500)]
+    found = recurrent_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in found) > 0.1 * sum(r.n_tokens for r in found)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     model = recurrent_lm.GatedModel(np.arange(900, 0, -1.0), 500.0)
