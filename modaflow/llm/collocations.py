@@ -2,8 +2,8 @@
 
 Every word starts a suffix of its piece of text, cut to the longest phrase length. Suffixes are routed
 by their leading words: a route is a range of the order of suffixes, so all occurrences of a phrase meet in
-one task, but for the few phrases that a border cuts. There a three-way quicksort, one word deeper
-each time, brings equal phrases together; their number is the count. Rare ones are given up at once.
+one task, but for the few phrases that a border cuts. There a sort, one word deeper each time,
+brings equal phrases together; their number is the count. Rare ones are given up at once.
 """
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,57 +22,74 @@ from modaflow.llm.text import hash_words, mix, signed
 MAX_WORDS = 4
 _ROUTE_BYTES = 9_000_000  # of text, about a million and a half suffixes
 _SAMPLE_BYTES = 32_000_000
-_FLUSH_WORDS = 600_000
-_BREAK = b"\xff"  # never part of UTF-8
+_FLUSH_BYTES = 4_000_000
+_BREAK = b"."  # never part of a word
 _PIECES = bytes.maketrans(b".,;:!?\n\v\f\r", _BREAK * 10)
 # How many high bits of each word's hash the order of suffixes looks at, most for the first word.
 _ORDER_BITS = (21, 14, 14, 14)
 
-_ROUTED = "route int, langs array<string>, words array<string>, hashes binary, suffixes binary, times binary"
+_ROUTED = "route int, langs array<string>, shares array<int>, words array<string>, hashes binary, suffixes binary, times binary"
 _COUNTED = "ids array<long>, lang string, word string, n long"
 
 
-def _split(text: str | None) -> list[bytes]:
-    """Words of a text with A-Z lower-cased, and a break after each piece."""
-    pieces = (text or "").encode("utf-8", "replace").lower().translate(_PIECES).replace(_BREAK, b" \xff ")
-    return [*pieces.split(), _BREAK]
+def _split(text: str | None) -> bytes:
+    """Text with A-Z lower-cased, and a full stop as a word of its own after each piece."""
+    pieces = (text or "").encode("utf-8", "replace").lower().translate(_PIECES)
+    return pieces.replace(_BREAK, b" . ") + b" . "
 
 
-def _order_key(words: np.ndarray) -> np.ndarray:
-    """Place of each suffix (a row of word hashes) in the order that the routes cut."""
-    key = np.zeros(len(words), np.uint64)
-    for column, bits in zip(words.T, _ORDER_BITS):
-        key = (key << np.uint64(bits)) | (column >> np.uint64(64 - bits))
+def _order_key(hashes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Place of each suffix in the order that the routes cut. ``columns`` holds the numbers of its words in ``hashes``."""
+    key = np.zeros(columns.shape[1], np.uint64)
+    for column, bits in zip(columns, _ORDER_BITS):
+        key <<= np.uint64(bits)
+        key |= (hashes >> np.uint64(64 - bits))[column]
     return key.view(np.int64)
 
 
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    changes = np.zeros(len(columns[0]), bool)
+    changes[:1] = True
+    for column in columns:
+        changes[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(changes)
+
+
 class _Suffixes:
-    """Words read so far, to be turned into suffixes."""
+    """Texts read so far, by language, to be turned into suffixes."""
 
     def __init__(self) -> None:
-        self.words: list[bytes] = []
-        self.langs: list[str] = []
-        self.lengths: list[int] = []
+        self.texts: dict[str, list[bytes]] = {}
+        self.size = 0
 
     def add(self, text: str | None, lang: str | None) -> None:
-        words = _split(text)
-        self.words += words
-        self.langs.append("und" if lang is None else lang)
-        self.lengths.append(len(words))
-
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """One row of hashes for every word, 0 past the end of its piece; and the places of these words.
-        The hash of a word depends on the language, so phrases of different languages never meet."""
-        salts = np.array([xxhash.xxh3_64_intdigest(lang, 1) for lang in self.langs], np.uint64)  # unlike the hash of any word
-        hashes = mix(hash_words(self.words) ^ np.repeat(salts, self.lengths)) | np.uint64(1)
-        hashes[np.fromiter(map(_BREAK.__eq__, self.words), bool, len(self.words))] = 0
-        padded = np.concatenate([hashes, np.zeros(MAX_WORDS, np.uint64)])
-        rows = np.empty((len(hashes), MAX_WORDS), np.uint64)
-        rows[:, 0] = hashes
+        split = _split(text)
+        self.texts.setdefault("und" if lang is None else lang, []).append(split)
+        self.size += len(split)
+
+    def table(self) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+        """Hashes and texts of all different words, the suffixes as numbers of their words, with 0 past the end of a
+        piece, and the first number of each language. The hash of a word depends on the language, so phrases of
+        different languages never meet."""
+        hashes, spelled, numbers, firsts, made = [np.zeros(1, np.uint64)], [pa.array([""])], [], [], 1
+        for lang, texts in self.texts.items():
+            words = pc.ascii_split_whitespace(pa.array([b"".join(texts).strip()], pa.string())).flatten().dictionary_encode()
+            salt = np.uint64(xxhash.xxh3_64_intdigest(lang, 1))  # unlike the hash of any word
+            own = np.arange(made, made + len(words.dictionary))
+            own[pc.index(words.dictionary, _BREAK.decode()).as_py()] = 0
+            hashes.append(mix(hash_words(words.dictionary.cast(pa.binary()).to_pylist()) ^ salt) | np.uint64(1))
+            spelled.append(words.dictionary)
+            numbers.append(own.astype(np.int32)[words.indices.to_numpy()])
+            firsts.append(made)
+            made += len(own)
+        padded = np.concatenate([*numbers, np.zeros(MAX_WORDS, np.int32)])
+        places = np.flatnonzero(padded)
+        columns = np.empty((MAX_WORDS, len(places)), np.int32)
+        columns[0] = padded[places]
         for k in range(1, MAX_WORDS):
-            rows[:, k] = np.where(rows[:, k - 1] == 0, 0, padded[k:k + len(hashes)])
-        places = np.flatnonzero(hashes)
-        return rows[places], places
+            columns[k] = padded[places + k] * (columns[k - 1] > 0)
+        return np.concatenate(hashes), columns, pa.concat_arrays(spelled), np.array(firsts)
 
 
 def _route_borders(docs: DataFrame) -> np.ndarray:
@@ -88,7 +106,7 @@ def _route_borders(docs: DataFrame) -> np.ndarray:
             found = _Suffixes()
             for text, lang in zip(batch.column("text"), batch.column("lang")):
                 found.add(text.as_py(), lang.as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(_order_key(found.table()[0]))], ["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(_order_key(*found.table()[:2]))], ["key"])
 
     sample = docs.where(F.pmod(F.xxhash64("text", "lang", F.rand(7)), F.lit(1_000_000)) < share).mapInArrow(keys, "key long")
     cuts = [(i + 1) / (routes + 1) for i in range(routes)]
@@ -104,10 +122,10 @@ def _routed(docs: DataFrame, borders: np.ndarray) -> DataFrame:
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang")):
                 held.add(text.as_py(), lang.as_py())
-                if len(held.words) >= _FLUSH_WORDS:
+                if held.size >= _FLUSH_BYTES:
                     yield _packed(held, borders)
                     held = _Suffixes()
-        if held.words:
+        if held.size:
             yield _packed(held, borders)
 
     return docs.mapInArrow(run, _ROUTED)
@@ -119,115 +137,128 @@ def _number_type(words: int) -> type:
 
 
 def _packed(held: _Suffixes, borders: np.ndarray) -> pa.RecordBatch:
-    rows, places = held.table()
-    keys = _order_key(rows)
-    order = np.argsort(keys, kind="stable")
-    rows, keys, places = rows[order], keys[order], places[order]
-    first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])[:len(rows)])
-    times = np.diff(np.append(first, len(rows))).astype(np.uint32)
-    rows, keys, places = rows[first], keys[first], places[first]
-    hashes, suffixes = np.unique(rows, return_inverse=True)
-    suffixes = suffixes.reshape(rows.shape)
-    docs = np.searchsorted(np.cumsum(held.lengths), places, side="right")
+    hashes, columns, spelled, firsts = held.table()
+    keys = _order_key(hashes, columns)
+    order = np.argsort(keys)
+    keys, columns = keys[order], columns[:, order]
+    first = _starts(*columns)
+    times = np.diff(first, append=columns.shape[1]).astype(np.uint32)
+    keys, columns = keys[first], columns[:, first]
     cuts = [0, *np.searchsorted(keys, borders, side="left").tolist(), len(keys)]
+    langs = list(held.texts)
     out: list[list] = [[] for _ in range(6)]
+    leads = [np.zeros(0, np.int64)]
     used = np.zeros(len(hashes), bool)
     number = np.zeros(len(hashes), np.uint32)
     for route, (start, end) in enumerate(zip(cuts, cuts[1:])):
         if start == end:
             continue
-        part = suffixes[start:end]
-        used[:] = False
+        part = columns[:, start:end]
+        # Words that lead suffixes come first, by language. Only their texts are sent.
+        used[part[0]] = True
+        lead = np.flatnonzero(used)
         used[part] = True
-        own = np.flatnonzero(used)
+        used[lead] = False
+        own = np.concatenate([lead, np.flatnonzero(used)])
+        used[own] = False
         number[own] = np.arange(len(own), dtype=np.uint32)
-        # The text of a word goes only where it leads suffixes.
-        lead = np.flatnonzero(np.concatenate([[True], part[1:, 0] != part[:-1, 0]]))
-        texts = dict(zip(number[part[lead, 0]].tolist(), (start + lead).tolist()))
-        words, langs = [None] * len(own), [None] * len(own)
-        for at, row in texts.items():
-            words[at], langs[at] = held.words[places[row]].decode("utf-8", "replace"), held.langs[docs[row]]
-        for column, value in zip(out, (route, langs, words, hashes[own].tobytes(), number[part].T.astype(_number_type(len(own))).tobytes(),
-                                       times[start:end].tobytes())):
+        leads.append(lead)
+        shares = np.diff(np.searchsorted(lead, firsts), append=len(lead))
+        for column, value in zip(out, (route, [langs[i] for i in np.flatnonzero(shares)], shares[shares > 0], hashes[own].tobytes(),
+                                       number[part].astype(_number_type(len(own))).tobytes(), times[start:end].tobytes())):
             column.append(value)
-    texts = pa.list_(pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-        out, (pa.int32(), texts, texts, pa.binary(), pa.binary(), pa.binary()))],
-        ["route", "langs", "words", "hashes", "suffixes", "times"])
+    ends = np.cumsum([len(lead) for lead in leads]).astype(np.int32)
+    words = pa.ListArray.from_arrays(ends, spelled.take(pa.array(np.concatenate(leads))))
+    routes, langs, shares, *packed = (pa.array(column, kind) for column, kind in zip(
+        out, (pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary())))
+    return pa.RecordBatch.from_arrays([routes, langs, shares, words, *packed], ["route", "langs", "shares", "words", "hashes", "suffixes", "times"])
 
 
 def _counted(routed: DataFrame, borders: np.ndarray, min_count: int) -> DataFrame:
     """Count of each phrase with at least ``min_count`` occurrences, and, as the empty phrase, of all words by language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        route, parts, texts = 0, [], {}
+        route, parts, leads, words, langs = 0, [], [], [], []
         for batch in batches:
-            for row in batch.to_pylist():
+            words.append(batch.column("words").flatten())
+            for row in batch.drop_columns("words").to_pylist():
                 route = row["route"]
                 hashes = np.frombuffer(row["hashes"], np.uint64)
                 parts.append((hashes, np.frombuffer(row["suffixes"], _number_type(len(hashes))).reshape(MAX_WORDS, -1), np.frombuffer(row["times"], np.uint32)))
-                texts.update((value, (lang, word)) for value, lang, word in zip(hashes.tolist(), row["langs"], row["words"]) if word is not None)
+                leads.append(hashes[:sum(row["shares"])])
+                langs += zip(row["langs"], row["shares"])
         if parts:
-            yield _route_counts(parts, texts, borders[max(0, route - 1):route + 1], min_count)
+            yield _route_counts(parts, np.concatenate(leads), pa.chunked_array(words), langs, borders[max(0, route - 1):route + 1], min_count)
 
     found = routed.repartitionById(len(borders) + 1, "route").mapInArrow(run, _COUNTED)
     found = found.groupBy("ids", "lang").agg(F.max("word").alias("word"), F.sum("n").alias("n"))
     return found.where((F.col("n") >= min_count) | (F.size("ids") == 0))
 
 
-def _route_counts(parts: list[tuple], texts: dict[int, tuple[str, str]], borders: np.ndarray, min_count: int) -> pa.RecordBatch:
-    hashes = np.unique(np.concatenate([np.zeros(1, np.uint64), *(part[0] for part in parts)]))
+def _route_counts(parts: list[tuple], leads: np.ndarray, words: pa.ChunkedArray, langs: list[tuple[str, int]], borders: np.ndarray,
+                  min_count: int) -> pa.RecordBatch:
+    """Counts in one route. ``leads`` are the hashes of ``words``, and ``langs`` says how many of these in a row have which language."""
+    hashes = np.sort(np.concatenate([np.zeros(1, np.uint64), *(part[0] for part in parts)]))
+    hashes = hashes[_starts(hashes)]
     columns = np.concatenate([np.searchsorted(hashes, own).astype(np.int32)[suffixes] for own, suffixes, _ in parts], axis=1)
     times = np.concatenate([part[2] for part in parts]).astype(np.int64)
     parts.clear()
     # How many leading words of a suffix its route shares with a neighbour: counts of such phrases are added up later.
     shared = np.zeros(columns.shape[1], np.int8)
-    keys = _order_key(hashes[columns].T)
+    keys = _order_key(hashes, columns)
     for length in range(1, MAX_WORDS):
         low = np.int64(sum(_ORDER_BITS[length:]))
         shared[np.isin(keys >> low, borders >> low)] = length
     del keys
 
-    out: list[tuple] = []
-    for row, length, count in frequent_prefixes(columns, times, shared, min_count):
-        ids = hashes[columns[:length, row]]
-        out.append((signed(ids).tolist(), *(texts[int(ids[0])] if length == 1 else (None, None)), count))
-    totals: dict[str, int] = {}
-    for value, count in zip(hashes.tolist(), np.bincount(columns[0], times, len(hashes)).tolist()):
-        if count:
-            lang = texts[value][0]
-            totals[lang] = totals.get(lang, 0) + int(count)
-    out += [([], lang, None, count) for lang, count in totals.items()]
-    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-        zip(*out), (pa.list_(pa.int64()), pa.string(), pa.string(), pa.int64()))], ["ids", "lang", "word", "n"])
-
-
-def frequent_prefixes(columns: np.ndarray, times: np.ndarray, shared: np.ndarray, min_count: int) -> Iterator[tuple[int, int, int]]:
-    """Multikey quicksort of suffix pointers; yields a suffix, a length and the count of the phrase it starts with.
-
-    ``columns`` has a row for each word of the suffixes, 0 past the end, and ``times`` how often each suffix occurs. Parts
-    that hold fewer than ``min_count`` suffixes are not sorted any further, unless ``shared`` says that
-    phrases of this length are also counted elsewhere.
-    """
+    names = list(dict(langs))
+    codes = {lang: code for code, lang in enumerate(names)}
+    spelled, spoken = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+    at = np.searchsorted(hashes, leads)
+    spelled[at] = np.arange(len(leads))
+    spoken[at] = np.repeat([codes[lang] for lang, _ in langs], [share for _, share in langs])
 
-    def matters(pointers: np.ndarray, length: int) -> bool:
-        return len(pointers) >= min_count or len(pointers) and (
-            times[pointers].sum() >= min_count or shared[pointers].max() >= length)
+    names = pa.array(names, pa.string())
+    totals = np.bincount(spoken, np.bincount(columns[0], times, len(hashes)), len(names)).astype(np.int64)
+    out = [_counts(np.zeros((0, len(names)), np.int64), totals, names)]
+    for length, (rows, counts) in enumerate(frequent_prefixes(columns, times, shared, min_count), 1):
+        found = columns[:length, rows]
+        texts = (names.take(pa.array(spoken[found[0]])), words.take(pa.array(spelled[found[0]])).combine_chunks()) if length == 1 else ()
+        out.append(_counts(signed(hashes[found]), counts, *texts))
+    return pa.Table.from_batches(out).combine_chunks().to_batches()[0]
 
-    stack = [(np.arange(columns.shape[1], dtype=np.int32), 0)]
-    while stack:
-        pointers, depth = stack.pop()
-        if not matters(pointers, depth + 1):
-            continue
-        words = columns[depth][pointers]
-        sample = np.sort(words[::len(words) // 9 + 1])
-        pivot = sample[len(sample) // 2]
-        equal = pointers[words == pivot]
-        stack += [(pointers[words < pivot], depth), (pointers[words > pivot], depth)]
-        if pivot and matters(equal, depth + 1):
-            yield int(equal[0]), depth + 1, int(times[equal].sum())
-            if depth + 1 < len(columns):
-                stack.append((equal, depth + 1))
+
+def _counts(ids: np.ndarray, counts: np.ndarray, langs: pa.Array | None = None, words: pa.Array | None = None) -> pa.RecordBatch:
+    """Rows of counted phrases. ``ids`` has a row for each word of them."""
+    ends = np.arange(len(counts) + 1, dtype=np.int32) * len(ids)
+    none = pa.nulls(len(counts), pa.string())
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(ids.T.ravel())), none if langs is None else langs,
+                                       none if words is None else words, pa.array(counts)], ["ids", "lang", "word", "n"])
+
+
+def frequent_prefixes(columns: np.ndarray, times: np.ndarray, shared: np.ndarray, min_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorts suffixes one word deeper each time; yields, for each length, a suffix and the count of every phrase that starts one.
+
+    ``columns`` has a row for each word of the suffixes, 0 past the end, and ``times`` how often each suffix occurs. Those
+    of phrases with fewer than ``min_count`` occurrences are not sorted any further, unless ``shared`` says that
+    phrases of this length are also counted elsewhere.
+    """
+    pointers, phrases = np.arange(columns.shape[1], dtype=np.int32), np.zeros(columns.shape[1], np.int64)
+    for length, column in enumerate(columns, 1):
+        keys = phrases << 32 | column[pointers]
+        inside = np.flatnonzero(keys & 0xFFFFFFFF)
+        keys = keys[inside]
+        order = np.argsort(keys)
+        pointers, keys = pointers[inside[order]], keys[order]
+        starts = _starts(keys)
+        if not len(starts):
+            return
+        counts = np.add.reduceat(times[pointers], starts)
+        frequent = (counts >= min_count) | (np.maximum.reduceat(shared[pointers], starts) >= length)
+        yield pointers[starts[frequent]], counts[frequent]
+        sizes = np.diff(starts, append=len(pointers))
+        pointers = pointers[np.repeat(frequent, sizes)]
+        phrases = np.repeat(np.arange(np.count_nonzero(frequent)), sizes[frequent])
 
 
 def _exact(column: str):

@@ -105,6 +105,25 @@ def test_phrases_equal_a_plain_count_however_they_are_routed(spark, monkeypatch,
     assert sorted(map(tuple, found.collect())) == plain_phrases(rows, 5, 20)
 
 
+def test_phrases_of_a_length_are_counted_together():
+    # One step per phrase length, however many phrases there are.
+    rng = np.random.default_rng(5)
+    columns = np.minimum(rng.geometric(0.3, (4, 20_000)) - 1, 30).astype(np.int32)
+    for k in range(1, 4):
+        columns[k] *= columns[k - 1] > 0
+    times = rng.integers(1, 4, 20_000)
+    shared = np.where(columns[0] == 17, 2, 0).astype(np.int8)
+    steps = list(collocations.frequent_prefixes(columns, times, shared, 45))
+    assert len(steps) == 4
+    for length, (rows, counts) in enumerate(steps, 1):
+        wanted = Counter()
+        for phrase, n in zip(columns[:length].T.tolist(), times.tolist()):
+            if phrase[-1]:
+                wanted[tuple(phrase)] += n
+        wanted = {phrase: n for phrase, n in wanted.items() if n >= 45 or phrase[0] == 17 and length <= 2}
+        assert dict(zip(map(tuple, columns[:length, rows].T.tolist()), counts.tolist())) == wanted and len(rows) == len(wanted)
+
+
 def test_phrases_of_an_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
