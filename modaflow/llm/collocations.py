@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modaflow.llm.storage import stored
-from modaflow.llm.text import hash_words, mix, signed
+from modaflow.llm.text import hash_words, mix, numbered_words, run_starts, signed
 
 MAX_WORDS = 4
 _ROUTE_BYTES = 9_000_000  # of text, about a million and a half suffixes
@@ -47,15 +47,6 @@ def _order_key(hashes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _starts(*columns: np.ndarray) -> np.ndarray:
-    """Where runs of equal values start."""
-    changes = np.zeros(len(columns[0]), bool)
-    changes[:1] = True
-    for column in columns:
-        changes[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(changes)
-
-
 class _Suffixes:
     """Texts read so far, by language, to be turned into suffixes."""
 
@@ -72,15 +63,15 @@ class _Suffixes:
         """Hashes and texts of all different words, the suffixes as numbers of their words, with 0 past the end of a
         piece, and the first number of each language. The hash of a word depends on the language, so phrases of
         different languages never meet."""
-        hashes, spelled, numbers, firsts, made = [np.zeros(1, np.uint64)], [pa.array([""])], [], [], 1
+        hashes, spelled, numbers, firsts, made = [np.zeros(1, np.uint64)], [pa.array([""], pa.large_string())], [], [], 1
         for lang, texts in self.texts.items():
-            words = pc.ascii_split_whitespace(pa.array([b"".join(texts).strip()], pa.string())).flatten().dictionary_encode()
+            words, places = numbered_words(b"".join(texts))
             salt = np.uint64(xxhash.xxh3_64_intdigest(lang, 1))  # unlike the hash of any word
-            own = np.arange(made, made + len(words.dictionary))
-            own[pc.index(words.dictionary, _BREAK.decode()).as_py()] = 0
-            hashes.append(mix(hash_words(words.dictionary.cast(pa.binary()).to_pylist()) ^ salt) | np.uint64(1))
-            spelled.append(words.dictionary)
-            numbers.append(own.astype(np.int32)[words.indices.to_numpy()])
+            own = np.arange(made, made + len(words))
+            own[pc.index(words, _BREAK.decode()).as_py()] = 0
+            hashes.append(mix(hash_words(words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)) ^ salt) | np.uint64(1))
+            spelled.append(words)
+            numbers.append(own.astype(np.int32)[places])
             firsts.append(made)
             made += len(own)
         padded = np.concatenate([*numbers, np.zeros(MAX_WORDS, np.int32)])
@@ -141,7 +132,7 @@ def _packed(held: _Suffixes, borders: np.ndarray) -> pa.RecordBatch:
     keys = _order_key(hashes, columns)
     order = np.argsort(keys)
     keys, columns = keys[order], columns[:, order]
-    first = _starts(*columns)
+    first = run_starts(*columns)
     times = np.diff(first, append=columns.shape[1]).astype(np.uint32)
     keys, columns = keys[first], columns[:, first]
     cuts = [0, *np.searchsorted(keys, borders, side="left").tolist(), len(keys)]
@@ -168,7 +159,7 @@ def _packed(held: _Suffixes, borders: np.ndarray) -> pa.RecordBatch:
                                        number[part].astype(_number_type(len(own))).tobytes(), times[start:end].tobytes())):
             column.append(value)
     ends = np.cumsum([len(lead) for lead in leads]).astype(np.int32)
-    words = pa.ListArray.from_arrays(ends, spelled.take(pa.array(np.concatenate(leads))))
+    words = pa.ListArray.from_arrays(ends, spelled.take(pa.array(np.concatenate(leads))).cast(pa.string()))
     routes, langs, shares, *packed = (pa.array(column, kind) for column, kind in zip(
         out, (pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary())))
     return pa.RecordBatch.from_arrays([routes, langs, shares, words, *packed], ["route", "langs", "shares", "words", "hashes", "suffixes", "times"])
@@ -199,7 +190,7 @@ def _route_counts(parts: list[tuple], leads: np.ndarray, words: pa.ChunkedArray,
                   min_count: int) -> pa.RecordBatch:
     """Counts in one route. ``leads`` are the hashes of ``words``, and ``langs`` says how many of these in a row have which language."""
     hashes = np.sort(np.concatenate([np.zeros(1, np.uint64), *(part[0] for part in parts)]))
-    hashes = hashes[_starts(hashes)]
+    hashes = hashes[run_starts(hashes)]
     columns = np.concatenate([np.searchsorted(hashes, own).astype(np.int32)[suffixes] for own, suffixes, _ in parts], axis=1)
     times = np.concatenate([part[2] for part in parts]).astype(np.int64)
     parts.clear()
@@ -250,7 +241,7 @@ def frequent_prefixes(columns: np.ndarray, times: np.ndarray, shared: np.ndarray
         keys = keys[inside]
         order = np.argsort(keys)
         pointers, keys = pointers[inside[order]], keys[order]
-        starts = _starts(keys)
+        starts = run_starts(keys)
         if not len(starts):
             return
         counts = np.add.reduceat(times[pointers], starts)

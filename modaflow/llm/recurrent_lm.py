@@ -5,13 +5,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modaflow.llm.storage import stored
-from modaflow.llm.text import hash_words, lower_words, map_rows, signed
+from modaflow.llm.text import hash_words, map_rows, numbered_words, run_starts, signed
 
 HIDDEN = 8
 #: Tokens that the model tells apart at most, and the slots they are looked up in, 24 bytes each. The
@@ -21,6 +22,8 @@ FREQUENT, SLOTS = 1 << 17, 1 << 19
 PIECE = 128
 #: Tokens through which the loss is propagated back at a time; the state runs on from window to window.
 WINDOW = 16
+#: Decisions of the tree that are computed at a time, so that they stay in the processor's cache.
+BLOCK = 1 << 16
 #: No word can hold a blank, so this stands for the end of a text.
 END = b"\n"
 
@@ -47,15 +50,17 @@ class CodeTree:
             least = int(self.codes[first]) >> (self.depth - level)
             self.firsts.append(first)
             self.offsets.append(made - least)
-            nodes, right = self.decisions(self.codes[first:], level)
+            nodes, right = self.decisions(self.codes[first:], level, made - least)
             count = (1 << level) - least
             ones, both = np.bincount(nodes - made, ranked[first:] * right), np.bincount(nodes - made, ranked[first:])
             self.odds[made:made + count] = np.log(ones / (both - ones))
             made += count
+        self.firsts, self.offsets = np.array(self.firsts, np.int64), np.array(self.offsets, np.int64)
 
-    def decisions(self, codes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """Number of the decision that each code takes at ``level``, and 1 where it turns right."""
-        return (codes >> (self.depth - level)) + self.offsets[level], (codes >> (self.depth - 1 - level)) & 1
+    def decisions(self, codes: np.ndarray, levels: np.ndarray | int, offsets: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Number of the decision that each code takes at its level, which has this offset, and 1 where it turns right."""
+        turns = codes >> (self.depth - 1 - levels)
+        return (turns >> 1) + offsets, turns & 1
 
 
 def _code_lengths(counts: list[float]) -> list[int]:
@@ -99,48 +104,70 @@ class GatedModel:
         self.steps = 0
 
     def run(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
-        """States after each input, and what backpropagation needs. ``inputs`` has a row per step."""
+        """States after each input, and what backpropagation needs. ``inputs`` has a row per step, and the results a column per text."""
         w, (steps, lanes) = self.weights, inputs.shape
-        driven = w["embed"][inputs.ravel()] @ w["input"] + w["bias"]
-        driven = driven.reshape(steps, lanes, 3 * HIDDEN)
-        states = np.empty((steps + 1, lanes, HIDDEN), np.float32)
-        gates, fresh = np.empty((steps, lanes, 2 * HIDDEN), np.float32), np.empty((steps, lanes, HIDDEN), np.float32)
-        states[0] = state
-        for t in range(steps):
-            gate = 1 / (1 + np.exp(-(driven[t, :, :2 * HIDDEN] + states[t] @ w["gates"])))
-            fresh[t] = np.tanh(driven[t, :, 2 * HIDDEN:] + (gate[:, HIDDEN:] * states[t]) @ w["state"])
-            states[t + 1] = fresh[t] + gate[:, :HIDDEN] * (states[t] - fresh[t])
-            gates[t] = gate
-        return states, {"inputs": inputs, "states": states, "gates": gates, "fresh": fresh}
+        embedded = w["embed"].take(inputs, 0).transpose(0, 2, 1).copy()
+        driven = w["input"].T @ embedded
+        driven += w["bias"].T
+        states = np.empty((steps + 1, HIDDEN, lanes), np.float32)
+        gates, fresh = np.empty((steps, 2 * HIDDEN, lanes), np.float32), np.empty((steps, HIDDEN, lanes), np.float32)
+        states[0] = state.T
+        to_gates, to_state = w["gates"].T.copy(), w["state"].T.copy()
+        for before, after, drive, gate, new in zip(states, states[1:], driven, gates, fresh):
+            turned = to_gates @ before
+            turned += drive[:2 * HIDDEN]
+            np.exp(np.negative(turned, out=turned), out=turned)
+            turned += 1
+            gate[:] = np.reciprocal(turned, out=turned)
+            turned = to_state @ (gate[HIDDEN:] * before)
+            turned += drive[2 * HIDDEN:]
+            new[:] = np.tanh(turned, out=turned)
+            np.subtract(before, new, out=after)
+            after *= gate[:HIDDEN]
+            after += new
+        return states, {"embedded": embedded, "gates": gates, "fresh": fresh}
 
     def predict(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None,
                 touched: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each target, and the loss gradient of its state if ``gradients`` are wanted."""
-        weights, tree = self.weights["tree"], self.tree
+        weights, tree, count = self.weights["tree"], self.tree, len(targets)
         ranks = tree.ranks[targets]
         order = np.argsort(ranks)
         ranks = ranks[order]
-        codes, some = tree.codes[ranks], np.ones((len(targets), HIDDEN + 1), states.dtype)
+        codes, some = tree.codes[ranks], np.ones((count, HIDDEN + 1), states.dtype)
         some[:, :HIDDEN] = states[order]
-        logs, back = np.zeros(len(targets), np.float32), np.zeros_like(some)
+        logs, back = np.zeros(count, np.float32), np.zeros_like(some)
         rows, moves = [np.zeros(0, np.int64)], [np.zeros((0, HIDDEN + 1), some.dtype)]
-        for level, first in enumerate(tree.firsts):
-            at = int(np.searchsorted(ranks, first))
-            if at == len(ranks):
-                break
-            nodes, right = tree.decisions(codes[at:], level)
-            own = weights.take(nodes, 0)
-            scores = np.einsum("ij,ij->i", own, some[at:])
-            signs = (1 - 2 * right).astype(scores.dtype)
-            against = np.exp(np.minimum(scores * signs, 60))
-            logs[at:] -= np.log1p(against)
+        firsts = np.searchsorted(ranks, tree.firsts)
+        firsts = firsts[firsts < count]
+        together = BLOCK // max(count, 1) + 1
+        for level in range(0, len(firsts), together):
+            # The targets that are deeper than each of these levels, level by level, so that equal decisions follow each other.
+            starts = firsts[level:level + together]
+            sizes = count - starts
+            ends = np.cumsum(sizes)
+            at = np.arange(ends[-1]) + np.repeat(count - ends, sizes)
+            levels = np.arange(level, level + len(starts))
+            nodes, right = tree.decisions(codes[at], np.repeat(levels, sizes), np.repeat(tree.offsets[levels], sizes))
+            own, here = weights.take(nodes, 0), some.take(at, 0)
+            scores = np.einsum("ij,ij->i", own, here)
+            right = right.astype(bool)
+            np.negative(scores, out=scores, where=right)
+            against = np.exp(np.minimum(scores, 60, out=scores), out=scores)
+            either = 1 + against
+            lost = np.log(either)
             if gradients is not None:
-                wrong = (signs * against / (1 + against))[:, None]
-                own *= wrong
-                back[at:] += own
-                starts = np.flatnonzero(np.diff(nodes, prepend=-1))
-                rows.append(nodes[starts])
-                moves.append(np.add.reduceat(some[at:] * wrong, starts))
+                wrong = np.divide(against, either, out=against)
+                np.negative(wrong, out=wrong, where=right)
+                own *= wrong[:, None]
+                here *= wrong[:, None]
+                runs = run_starts(nodes)
+                rows.append(nodes[runs])
+                moves.append(np.add.reduceat(here, runs))
+            for start, size, end in zip(starts.tolist(), sizes.tolist(), ends.tolist()):
+                logs[start:] -= lost[end - size:end]
+                if gradients is not None:
+                    back[start:] += own[end - size:end]
         if gradients is not None:
             touched["tree"], gradients["tree"] = np.concatenate(rows), np.concatenate(moves)
         out, into = np.empty_like(logs), np.empty_like(states)
@@ -161,32 +188,40 @@ class GatedModel:
         w, out, touched = self.weights, {}, {}
         states, kept = self.run(inputs, state)
         known = targets >= 0
-        after = states[1:][known]
-        logs, back = self.predict(after, targets[known], out, touched)
-        into = np.zeros_like(states[1:])
-        into[known] = back
+        logs, back = self.predict(states[1:].transpose(0, 2, 1)[known], targets[known], out, touched)
         steps, lanes = inputs.shape
-        driven, d_state = np.empty((steps, lanes, 3 * HIDDEN), np.float32), np.zeros((lanes, HIDDEN), np.float32)
+        into = np.zeros((steps, lanes, HIDDEN), np.float32)
+        into[known] = back
+        into = into.transpose(0, 2, 1).copy()
+        before, fresh, gates = states[:-1], kept["fresh"], kept["gates"]
+        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+        # How far each part of a step moves with the state after it.
+        by_fresh = (1 - update) * (1 - fresh * fresh)
+        by_gates = gates * (1 - gates)
+        by_gates[:, :HIDDEN] *= before - fresh
+        by_gates[:, HIDDEN:] *= before
+        driven, d_state = np.empty((steps, 3 * HIDDEN, lanes), np.float32), np.zeros((HIDDEN, lanes), np.float32)
         for t in range(steps - 1, -1, -1):
-            d_state = d_state + into[t]
-            before, fresh = states[t], kept["fresh"][t]
-            update, reset = kept["gates"][t][:, :HIDDEN], kept["gates"][t][:, HIDDEN:]
-            d_fresh = d_state * (1 - update) * (1 - fresh * fresh)
-            d_reset = d_fresh @ w["state"].T
-            driven[t, :, :HIDDEN] = d_state * (before - fresh) * update * (1 - update)
-            driven[t, :, HIDDEN:2 * HIDDEN] = d_reset * before * reset * (1 - reset)
-            driven[t, :, 2 * HIDDEN:] = d_fresh
-            d_state = d_state * update + d_reset * reset + driven[t, :, :2 * HIDDEN] @ w["gates"].T
-        flat, before = driven.reshape(-1, 3 * HIDDEN), states[:-1].reshape(-1, HIDDEN)
-        resets = kept["gates"].reshape(-1, 2 * HIDDEN)[:, HIDDEN:]
-        out["gates"], out["state"] = before.T @ flat[:, :2 * HIDDEN], (resets * before).T @ flat[:, 2 * HIDDEN:]
+            drive = driven[t]
+            d_state += into[t]
+            np.multiply(d_state, by_fresh[t], out=drive[2 * HIDDEN:])
+            d_reset = w["state"] @ drive[2 * HIDDEN:]
+            np.multiply(d_state, by_gates[t, :HIDDEN], out=drive[:HIDDEN])
+            drive[HIDDEN:2 * HIDDEN] = d_reset * by_gates[t, HIDDEN:]
+            d_state *= update[t]
+            d_reset *= reset[t]
+            d_state += d_reset
+            d_state += (w["gates"] @ drive[:2 * HIDDEN]).astype(np.float32, copy=False)
+        across = lambda values, gradients: (values @ gradients.transpose(0, 2, 1)).sum(0)
+        out["gates"], out["state"] = across(before, driven[:, :2 * HIDDEN]), across(reset * before, driven[:, 2 * HIDDEN:])
+        out["input"], out["bias"] = across(kept["embedded"], driven), driven.sum((0, 2))[None]
         ids = inputs.ravel()
-        out["input"], out["bias"] = w["embed"][ids].T @ flat, flat.sum(0, keepdims=True)
         order = np.argsort(ids)
-        starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
-        touched["embed"] = ids[order][starts]
-        out["embed"] = np.add.reduceat((flat @ w["input"].T)[order], starts)
-        return out, touched, states[-1], float(logs.sum())
+        ids = ids[order]
+        starts = run_starts(ids)
+        touched["embed"] = ids[starts]
+        out["embed"] = np.add.reduceat((w["input"] @ driven).transpose(0, 2, 1).reshape(-1, HIDDEN).take(order, 0), starts)
+        return out, touched, states[-1].T, float(logs.sum())
 
     def update(self, gradients: dict, touched: dict, count: int, rate: float) -> None:
         """One Adam step on the mean gradient of ``count`` tokens. Of large weights only the ``touched`` rows move."""
@@ -197,7 +232,7 @@ class GatedModel:
             if name not in self.moments:
                 self.moments[name] = np.zeros_like(weights), np.zeros_like(weights)
             means, squares = self.moments[name]
-            rows = touched.get(name, np.arange(len(weights)))
+            rows = touched[name] if name in touched else np.arange(len(weights))
             gradient = gradient / count
             mean, square = means.take(rows, 0) * 0.9, squares.take(rows, 0) * 0.99
             mean += 0.1 * gradient
@@ -232,9 +267,9 @@ class GatedModel:
             if rate is None:
                 states, _ = self.run(inputs, state[:lanes])
                 logs = np.zeros(targets.shape)
-                logs[inside] = self.predict(states[1:][inside], targets[inside])[0]
+                logs[inside] = self.predict(states[1:].transpose(0, 2, 1)[inside], targets[inside])[0]
                 total[:lanes] += logs.sum(0)
-                state = states[-1]
+                state = states[-1].T
             else:
                 gradients, touched, state, _ = self.touched_gradients(inputs, targets, state[:lanes])
                 self.update(gradients, touched, int(inside.sum()), rate * min(1.0, int(inside.sum()) / 2000))
@@ -259,10 +294,30 @@ class Vocabulary:
 
     def look_up(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash, model id and count of each token; the count is -1 if it is not held here."""
-        hashes = hash_words([*lower_words(text), END]).view(np.int64)
-        slots = hashes & (SLOTS - 1)
-        found = (self.hashes[slots] == hashes) & (self.counts[slots] > 0)
-        return hashes, np.where(found, self.ids[slots], len(self.modelled)), np.where(found, self.counts[slots], -1)
+        return self.look_up_all([text])[0]
+
+    def look_up_all(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """As ``look_up``, for each text."""
+        out = []
+        for hashes, tokens, ends in _tokens(texts):
+            slots = hashes & (SLOTS - 1)
+            found = (self.hashes[slots] == hashes) & (self.counts[slots] > 0)
+            ids, counts = np.where(found, self.ids[slots], len(self.modelled)), np.where(found, self.counts[slots], -1)
+            hashes, ids, counts = hashes[tokens], ids[tokens], counts[tokens]
+            out += [(hashes[start:end], ids[start:end], counts[start:end]) for start, end in zip([0, *ends], ends)]
+        return out
+
+
+def _tokens(texts: list[str | None], together: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """For some texts at a time: hashes of their different tokens, the number of each token among these, and where each text ends."""
+    for start in range(0, len(texts), together):
+        # As words are in lower case, a capital letter can stand for the end of a text.
+        some = [(text or "").encode("utf-8", "replace").lower() for text in texts[start:start + together]]
+        words, tokens = numbered_words(b" E ".join([*some, b""]))
+        end = pc.index(words, "E").as_py()
+        hashes = hash_words(words.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        hashes[end] = hash_words([END])[0]
+        yield signed(hashes), tokens, (np.flatnonzero(tokens == end) + 1).tolist()
 
 
 def score_documents(docs: DataFrame, rounds: int = 3, rate: float = 0.02) -> DataFrame:
@@ -292,7 +347,7 @@ def score_documents(docs: DataFrame, rounds: int = 3, rate: float = 0.02) -> Dat
     base_log, rare_log = np.log10(tokens + 0.5 * (distinct + 1)), np.log10(rare + 0.5 * (distinct - len(vocabulary.modelled) + 1))
 
     def score(rows: pa.RecordBatch) -> dict:
-        found = [vocabulary.look_up(text) for text in rows["text"].to_pylist()]
+        found = vocabulary.look_up_all(rows["text"].to_pylist())
         logs = model.read([ids for _, ids, _ in found]) / np.log(10)
         seen = [np.log10(counts[counts >= 0] + 0.5).sum() for _, _, counts in found]
         return {"doc_id": rows["doc_id"], "held_out": rows["held_out"], "row": rows["row"],
@@ -315,9 +370,11 @@ def score_documents(docs: DataFrame, rounds: int = 3, rate: float = 0.02) -> Dat
 
 
 def _count_tokens(rows: pa.RecordBatch) -> dict:
-    tokens = [hash_words([*lower_words(text), END]) for text in rows["text"].to_pylist()]
-    tokens, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *tokens]), return_counts=True)
-    return {"token": signed(tokens), "n": counts}
+    found = [(hashes, np.bincount(tokens)) for hashes, tokens, _ in _tokens(rows["text"].to_pylist())]
+    tokens, counts = (np.concatenate(values) for values in zip((np.zeros(0, np.int64), np.zeros(0, np.int64)), *found))
+    order = np.argsort(tokens)
+    starts = run_starts(tokens[order])
+    return {"token": tokens[order][starts], "n": np.add.reduceat(counts[order], starts) if len(starts) else counts}
 
 
 def _train_round(texts: DataFrame, vocabulary: Vocabulary, model: GatedModel, rate: float) -> None:
@@ -328,7 +385,7 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, model: GatedModel, ra
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = {name: w.copy() for name, w in model.weights.items()}
         for batch in batches:
-            model.read([vocabulary.look_up(text)[1] for text in batch["text"].to_pylist()], rate)
+            model.read([ids for _, ids, _ in vocabulary.look_up_all(batch["text"].to_pylist())], rate)
         yield pieces({(name, at): (model.updates[name][at:at + PIECE], w[at:at + PIECE] - before[name][at:at + PIECE])
                       for name, w in model.weights.items() for at in range(0, len(w), PIECE)})
 

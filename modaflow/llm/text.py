@@ -7,11 +7,12 @@ and change only A-Z, so texts are handled as UTF-8 bytes.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,26 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
+def hash_words(words: Sequence[bytes]) -> np.ndarray:
     """One 64-bit hash per word, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def numbered_words(text: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The different words of a UTF-8 text, and for each word of the text its number among them."""
+    words = pc.ascii_split_whitespace(pa.array([text.strip()], pa.large_string())).flatten().dictionary_encode()
+    return words.dictionary, words.indices.to_numpy()
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    changes = np.zeros(len(columns[0]), bool)
+    changes[:1] = True
+    for column in columns:
+        changes[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(changes)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(31))) * _MIXER

@@ -243,6 +243,29 @@ def test_thousands_of_words_are_told_apart():
     assert np.exp(model.predict(state, every)[0].astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_texts_are_looked_up_together(monkeypatch):
+    texts = [None, "", "  E e\tÉ \x1c end\n", "a b a E " * 300, "\n", "a b"] * 200
+    words = recurrent_lm.hash_words([b"a", b"b", recurrent_lm.END]).view(np.int64)
+    vocabulary, hashed = recurrent_lm.Vocabulary(words, np.array([9, 5, 3])), []
+    plain = recurrent_lm.hash_words
+    monkeypatch.setattr(recurrent_lm, "hash_words", lambda some: hashed.extend(some) or plain(some))
+    found = vocabulary.look_up_all(texts)
+    assert len(hashed) < 50  # each different word once for many texts
+    for text, (hashes, ids, counts) in zip(texts, found, strict=True):
+        tokens = [*words_of(text), recurrent_lm.END]
+        assert hashes.tolist() == plain(tokens).view(np.int64).tolist()
+        assert counts.tolist() == [{b"a": 9, b"b": 5, recurrent_lm.END: 3}.get(token, -1) for token in tokens]
+        assert ids.tolist() == [{b"a": 0, b"b": 1, recurrent_lm.END: 2}.get(token, 3) for token in tokens]
+
+
+def test_few_tokens_take_all_decisions_at_once(monkeypatch):
+    model, calls = recurrent_lm.GatedModel(np.arange(900, 0, -1.0), 500.0), []
+    plain = recurrent_lm.CodeTree.decisions
+    monkeypatch.setattr(recurrent_lm.CodeTree, "decisions", lambda *args: calls.append(1) or plain(*args))
+    model.predict(np.zeros((20, recurrent_lm.HIDDEN), np.float32), np.arange(20) * 40)
+    assert len(calls) == 1 and model.tree.depth > 5
+
+
 def test_context_tells_which_of_many_words_follow(spark):
     # Made-up texts in two languages of 1,500 equally frequent words each.
     rng = random.Random(8)
